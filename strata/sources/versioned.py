@@ -1,0 +1,138 @@
+"""A versioned table over plain Parquet: current state plus an append-only change log.
+
+Layout under the table's folder::
+
+    state/v=<n>/              the table's rows after version n
+    changes/_commit_version=<n>/  change rows written by version n
+    log/v=<n>/                one audit row: version, time, operation, rows left
+
+Each commit writes its state and its change rows to staging folders and then
+renames them into place, so a reader (or a file stream on ``changes/``) sees
+a version wholly or not at all.  A commit never overwrites the folder it
+reads, which Spark refuses anyway.  An optional base change log (for
+instance a change feed received from elsewhere) holds the versions before
+this table's own first commit.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from strata.operators import changes as ch
+from strata.sources import fs
+
+
+class ExpiredVersionError(ValueError):
+    """The requested version lies before the retention horizon."""
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, base_changes: DataFrame | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.base = base_changes
+
+    # -- reading -----------------------------------------------------------------
+    def _own_versions(self) -> list[int]:
+        return sorted(int(d.split("=", 1)[1]) for d in fs.list_dirs(self.spark, f"{self.root}/log") if d.startswith("v="))
+
+    def latest_version(self) -> int:
+        own = self._own_versions()
+        if own:
+            return own[-1]
+        if self.base is not None:
+            v = self.base.agg(F.max(ch.VERSION)).first()[0]
+            return int(v) if v is not None else 0
+        return 0
+
+    def horizon(self) -> int | None:
+        marker = f"{self.root}/horizon"
+        if not fs.exists(self.spark, marker):
+            return None
+        return int(self.spark.read.parquet(marker).first()["horizon"])
+
+    def changes(self) -> DataFrame:
+        """All change rows, base first, as one frame partition-pruned by version."""
+        path = f"{self.root}/changes"
+        own = self.spark.read.option("basePath", path).parquet(path) if self._own_versions() else None
+        if own is not None:
+            own = own.select(*self._change_columns(own))
+        if self.base is None:
+            return own
+        base = self.base.select(*self._change_columns(self.base))
+        return base if own is None else base.unionByName(own)
+
+    def _change_columns(self, df: DataFrame) -> list[str]:
+        payload = [c for c in df.columns if c not in ch.META]
+        return payload + [ch.CHANGE, ch.VERSION, ch.TIMESTAMP]
+
+    def current(self) -> DataFrame:
+        own = self._own_versions()
+        if own:
+            return self.spark.read.parquet(f"{self.root}/state/v={own[-1]}")
+        return ch.snapshot(self.changes())
+
+    def as_of(self, version: int) -> DataFrame:
+        h = self.horizon()
+        if h is not None and version < h:
+            raise ExpiredVersionError(f"version {version} is before the retention horizon {h}")
+        return ch.snapshot(self.changes(), version)
+
+    def history(self) -> DataFrame:
+        return ch.history(self.changes())
+
+    # -- writing -----------------------------------------------------------------
+    def commit(self, state: DataFrame, changes: DataFrame, operation: str, when: dt.datetime | None = None) -> int:
+        """Write a new version: its state, its change rows and one audit row."""
+        version = self.latest_version() + 1
+        when = when or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        stage = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        stamped = changes.select(
+            *[c for c in changes.columns],
+            F.lit(version).cast("bigint").alias(ch.VERSION),
+            F.lit(when).cast("timestamp").alias(ch.TIMESTAMP),
+        )
+        state.write.parquet(f"{stage}/state")
+        stamped.drop(ch.VERSION).write.parquet(f"{stage}/changes")
+        rows = self.spark.read.parquet(f"{stage}/state").count()
+        self.spark.createDataFrame(
+            [(version, when, operation, rows)], "version bigint, commit_timestamp timestamp, operation string, live_rows bigint"
+        ).coalesce(1).write.parquet(f"{stage}/log")
+        fs.rename(self.spark, f"{stage}/state", f"{self.root}/state/v={version}")
+        fs.rename(self.spark, f"{stage}/changes", f"{self.root}/changes/{ch.VERSION}={version}")
+        fs.rename(self.spark, f"{stage}/log", f"{self.root}/log/v={version}")
+        fs.remove_own(self.spark, stage)
+        return version
+
+    def audit(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/log")
+
+    # -- retention ---------------------------------------------------------------
+    def expire(self, horizon: int, safety: dt.timedelta = dt.timedelta(hours=168), override: bool = False) -> DataFrame:
+        """Fold every change at or before ``horizon`` into a base snapshot.
+
+        The table as of any version at or after the horizon reads the same;
+        versions before it can no longer be read.  A horizon whose commit is
+        younger than ``safety`` before the latest commit needs ``override``.
+        """
+        log = self.changes()
+        stamps = log.agg(
+            F.max(F.when(F.col(ch.VERSION) <= horizon, F.col(ch.TIMESTAMP))).alias("h_ts"),
+            F.max(ch.TIMESTAMP).alias("last_ts"),
+        ).first()
+        if not override and stamps["h_ts"] is not None and stamps["last_ts"] - stamps["h_ts"] < safety:
+            raise ValueError(
+                f"horizon {horizon} keeps less than {safety} of history; pass override=True to expire it anyway"
+            )
+        folded = ch.retain(log, horizon)
+        target = f"{self.root}/retained/{uuid.uuid4().hex}"
+        folded.write.partitionBy(ch.VERSION).parquet(target)
+        self.spark.createDataFrame([(horizon,)], "horizon bigint").coalesce(1).write.mode("overwrite").parquet(
+            f"{self.root}/horizon"
+        )
+        self.base = self.spark.read.parquet(target)
+        return self.base
