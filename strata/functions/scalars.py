@@ -51,16 +51,20 @@ def clean_country(c: Column | str) -> Column:
     return F.when(up.isin("NONE", ""), F.lit(None).cast("string")).otherwise(up)
 
 
+def strip_space(c: Column | str) -> Column:
+    """Text without surrounding white space (spaces, tabs, line breaks)."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.regexp_replace(c.cast("string"), r"^\s+|\s+$", "")
+
+
 def text_to_long(c: Column | str) -> Column:
     """Whole number from text, ignoring surrounding white space; anything else is null."""
-    c = F.col(c) if isinstance(c, str) else c
-    t = F.trim(c)
+    t = strip_space(c)
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
 
 
 def text_to_decimal(c: Column | str, precision: int = 18, scale: int = 2) -> Column:
     """Exact decimal from text such as '150', ' 150.0 ' or '1e2'; anything else is null."""
-    c = F.col(c) if isinstance(c, str) else c
-    t = F.trim(c)
+    t = strip_space(c)
     ok = t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
     return F.when(ok, t.try_cast(f"decimal({precision},{scale})"))

@@ -320,3 +320,35 @@ FROM ({_STATE_AT.format(w=_WEIGHT, v=300)}) s
 UNION ALL
 SELECT * FROM order_feed WHERE _commit_version > 300
 """
+
+
+# -- table definition -------------------------------------------------------------------------
+ORDERS_TABLE_COLUMNS = [
+    ("order_id", "string", "Unique identifier for the order"),
+    ("client_id", "string", "Identifier of the client who placed the order"),
+    ("order_value", "decimal(18,2)", "Total value of the order in the local currency"),
+    ("order_date", "timestamp", "Timestamp when the order was placed"),
+    ("country_code", "string", "Country in ISO 3166 Alpha-2 code"),
+]
+
+
+def orders_table_define(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Define the empty, typed, documented orders table (replacing any earlier one) and describe it.
+
+    The table's change feed is the raw ``order_feed``; its schema is checked
+    against the definition, none of its rows are read.
+    """
+    from strata.session import run_id, shared_root
+    from strata.sources import catalog
+
+    feed = _feed(spark, tables_dir)
+    declared = {n: t for n, t, _ in ORDERS_TABLE_COLUMNS}
+    have = {f.name: f.dataType.simpleString() for f in feed.schema.fields if f.name in declared}
+    if have != declared:
+        raise ValueError(f"order feed columns {have} differ from the orders table {declared}")
+    ns = f"strata_orders_{run_id()[:10]}"
+    catalog.ensure_namespace(spark, ns, f"{shared_root(spark)}/strata/warehouse/{ns}.db")
+    table = f"{ns}.orders"
+    for _ in range(2):
+        catalog.define(spark, table, ORDERS_TABLE_COLUMNS, comment="orders table", properties={"strata.changeRecording": "true"})
+    return catalog.describe(spark, table)
