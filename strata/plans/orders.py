@@ -352,3 +352,6 @@ def orders_table_define(spark: SparkSession, tables_dir: str) -> DataFrame:
     for _ in range(2):
         catalog.define(spark, table, ORDERS_TABLE_COLUMNS, comment="orders table", properties={"strata.changeRecording": "true"})
     return catalog.describe(spark, table)
+
+# A streamed rollup keeps every group that ever received a change row, at 0 once emptied.
+ORDER_ROLLUP_STREAM_SQL = _ROLLUP.format(w=_WEIGHT, cond="TRUE")

@@ -217,3 +217,31 @@ def rename_by_mapping(spark: SparkSession, tables_dir: str, mapping: Mapping[str
     """Rename people's columns pair by pair; report the resulting names by position."""
     renamed = names.rename_by_mapping(_people(spark, tables_dir), mapping or DEFAULT_MAPPING)
     return names.column_listing(spark, renamed)
+
+
+# -- reference SQL (DuckDB dialect, raw tables as views under their names) ----------------------
+VISIBLE_ROWS_PER_LOGIN_SQL = """
+SELECT l.login,
+       CAST((SELECT COUNT(*) FROM people p
+             WHERE EXISTS (SELECT 1 FROM group_members m JOIN group_countries g ON m.group_name = g.group_name
+                           WHERE m.login = l.login AND (g.sees_all OR g.country_code = p.pais))) AS BIGINT) AS visible_rows
+FROM (SELECT DISTINCT login FROM group_members) l
+"""
+
+# The session user of a batch job belongs to no group, so every id is masked.
+PURCHASES_MASKED_VIEW_SQL = """
+SELECT compra_id, CASE WHEN id_pessoa IS NULL THEN NULL ELSE sha256('sal' || CAST(id_pessoa AS VARCHAR)) END AS user_ref,
+       id_product, compra_ts, valor, pais, loaded_at
+FROM purchase_lines
+"""
+
+USER_SCHEMA_NAMES_SQL = """
+SELECT id_pessoa,
+       CASE WHEN strpos(login, '@') > 1 AND NOT regexp_matches(split_part(login, '@', 1), '\\s')
+            THEN split_part(login, '@', 1) || '_schema' END AS schema_name
+FROM people
+"""
+
+PEOPLE_SQL = "SELECT * FROM people"
+PEOPLE_TWICE_SQL = "SELECT * FROM people UNION ALL SELECT * FROM people"
+PEOPLE_UPDATES_SQL = "SELECT * FROM people_updates"

@@ -32,9 +32,9 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_files(files_df: DataFrame) -> DataFrame:
-    """One row per file path (a re-landed path counts once), keeping its first landing."""
+    """One row per file path (a re-landed path counts once): its latest text, its first landing time."""
     return files_df.groupBy("file_path").agg(
-        F.min_by("payload", "landed_at").alias("payload"),
+        F.max_by("payload", "landed_at").alias("payload"),
         F.min("landed_at").alias("landed_at"),
         F.min_by("data_source", "landed_at").alias("data_source"),
     )
@@ -228,3 +228,90 @@ def read_daily_documents(spark: SparkSession, root: str) -> DataFrame:
         F.size("d.compras").cast("bigint").alias("item_count"),
         valor.alias("valor_total"),
     )
+
+
+# -- reference SQL (DuckDB dialect, raw tables as views under their names) ----------------------
+def _dec(expr: str, p: int, s: int) -> str:
+    t = f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+    pattern = "[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?"
+    return f"CASE WHEN regexp_full_match({t}, '{pattern}') THEN TRY_CAST({t} AS DECIMAL({p},{s})) END"
+
+
+_PURCHASES = """
+WITH f AS ({files}),
+p AS (
+  SELECT file_path, unnest(CAST(CAST(payload AS JSON) AS JSON[])) AS pj
+  FROM f WHERE json_valid(payload) AND json_type(CAST(payload AS JSON)) = 'ARRAY'
+),
+i AS (
+  SELECT file_path, pj,
+         unnest(CAST(pj->'compras' AS JSON[])) AS ij,
+         unnest(generate_series(0, CAST(json_array_length(pj->'compras') AS BIGINT) - 1)) AS item_position
+  FROM p WHERE json_type(pj->'compras') = 'ARRAY'
+)
+"""
+
+PRICE_FIELD = "ij->>'preço'"
+WEIGHT_FIELD = "ij->>'peso'"
+_DISTINCT_FILES = "SELECT file_path, arg_max(payload, landed_at) AS payload FROM purchase_files GROUP BY file_path"
+
+
+def _item_cols(p: int, s: int, weight_scale: int) -> str:
+    return (
+        "ij->>'id_product' AS id_product, ij->>'nome_do_produto' AS nome_do_produto, "
+        f"{_dec(PRICE_FIELD, p, s)} AS preco, "
+        f"{_dec(WEIGHT_FIELD, p, weight_scale)} AS peso"
+    )
+
+
+EXPLODE_PURCHASE_ITEMS_SQL = _PURCHASES.format(files="SELECT file_path, payload FROM purchase_files") + f"""
+SELECT file_path, pj->>'compra_id' AS compra_id, pj->>'id_pessoa' AS id_pessoa, pj->>'nome' AS nome,
+       pj->>'endereço' AS endereco, {_item_cols(16, 2, 2)}
+FROM i
+"""
+
+FLATTEN_PURCHASES_BY_VARIANT_SQL = _PURCHASES.format(files=_DISTINCT_FILES) + f"""
+SELECT file_path, pj->>'compra_id' AS compra_id, pj->>'id_pessoa' AS id_pessoa, pj->>'nome' AS nome,
+       pj->>'endereço' AS endereco, CAST(item_position AS INTEGER) AS item_position, {_item_cols(18, 2, 3)}
+FROM i
+"""
+
+PURCHASE_ITEMS_KEEP_EMPTY_SQL = _PURCHASES.format(files=_DISTINCT_FILES) + f"""
+SELECT file_path, pj->>'compra_id' AS compra_id, pj->>'id_pessoa' AS id_pessoa,
+       CAST(item_position AS INTEGER) AS item_position, {_item_cols(16, 2, 2)}
+FROM i
+UNION ALL
+SELECT file_path, pj->>'compra_id', pj->>'id_pessoa', NULL, NULL, NULL, NULL, NULL
+FROM p WHERE json_type(pj->'compras') IS DISTINCT FROM 'ARRAY' OR json_array_length(pj->'compras') = 0
+"""
+
+GOLD_PURCHASE_PROFILE_SQL = _PURCHASES.format(files=_DISTINCT_FILES) + f"""
+, items AS (
+  SELECT pj->>'compra_id' AS compra_id, pj->>'id_pessoa' AS id_pessoa, ij->>'id_product' AS id_product,
+         {_dec("ij->>'preço'", 16, 2)} AS preco
+  FROM i
+)
+SELECT id_pessoa, COUNT(DISTINCT compra_id) AS distinct_purchases, COUNT(*) AS item_count,
+       COUNT(DISTINCT id_product) AS distinct_products, MAX(preco) AS max_item_price
+FROM items GROUP BY id_pessoa
+"""
+
+STREAM_PURCHASES_TO_SILVER_SQL = _PURCHASES.format(files=_DISTINCT_FILES) + f"""
+, items AS (
+  SELECT pj->>'compra_id' AS compra_id, pj->>'id_pessoa' AS id_pessoa, pj->>'nome' AS nome,
+         pj->>'endereço' AS endereco, CAST(item_position AS INTEGER) AS item_position, {_item_cols(16, 2, 2)}
+  FROM i
+)
+SELECT items.*, s.id_fornecedor
+FROM items LEFT JOIN product_suppliers s
+  ON s.id_product = CASE WHEN regexp_full_match(regexp_replace(items.id_product, '^\\s+|\\s+$', '', 'g'), '[+-]?[0-9]+')
+                         THEN TRY_CAST(regexp_replace(items.id_product, '^\\s+|\\s+$', '', 'g') AS BIGINT) END
+"""
+
+PURCHASE_TEXT_READ_SQL = "SELECT file_path, arg_max(payload, landed_at) AS value FROM purchase_files GROUP BY file_path"
+
+PURCHASE_JSON_LANDING_SQL = """
+SELECT strftime(MIN(compra_ts) AT TIME ZONE 'UTC', '%Y-%m-%d') AS day, compra_id, MAX(id_pessoa) AS id_pessoa,
+       COUNT(*) AS item_count, SUM(valor) AS valor_total
+FROM purchase_lines GROUP BY compra_id
+"""

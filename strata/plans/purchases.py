@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.scalars import clean_country, month_key, utc_day
 from strata.operators import relational as rel
-from strata.session import prepare, read_table, shared_root
+from strata.session import prepare, read_table, work_dir
 
 LINE_COLUMNS = ["compra_id", "id_pessoa", "id_product", "compra_ts", "valor", "pais", "loaded_at"]
 
@@ -102,7 +102,7 @@ def daily_totals_to_named_table(spark: SparkSession, tables_dir: str, table: str
     )
     parts = table.split(".")
     if len(parts) > 1:
-        catalog.ensure_namespace(spark, parts[-2], f"{shared_root(spark)}/strata/warehouse/{parts[-2]}.db")
+        catalog.ensure_namespace(spark, parts[-2], f"{work_dir(spark, 'warehouse')}/{parts[-2]}.db")
     daily.write.mode("overwrite").format("parquet").saveAsTable(table)
     return spark.table(table)
 
@@ -280,3 +280,108 @@ def purchase_format_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame
             ).select(F.lit(fmt).alias("format"), "*")
         )
     return rel.union_by_name(profiles)
+
+
+# -- reference SQL (DuckDB dialect, raw tables as views under their names) ----------------------
+_UTC_MONTH = "strftime(compra_ts AT TIME ZONE 'UTC', '%Y_%m')"
+
+PURCHASES_BY_COUNTRY_SQL = "SELECT * FROM purchase_lines WHERE pais = 'BR'"
+
+PURCHASES_IN_DATE_RANGE_SQL = """
+SELECT * FROM purchase_lines
+WHERE compra_ts >= TIMESTAMPTZ '2022-01-01 00:00:00+00' AND compra_ts < TIMESTAMPTZ '2022-01-03 00:00:00+00'
+"""
+
+PURCHASES_IN_COUNTRIES_SQL = "SELECT compra_id, valor, pais FROM purchase_lines WHERE pais IN ('BR', 'PE')"
+
+REVENUE_BY_COUNTRY_SQL = """
+SELECT pais, COUNT(*) AS line_count, SUM(valor) AS total_valor
+FROM purchase_lines
+WHERE compra_ts >= TIMESTAMPTZ '2023-01-01 00:00:00+00' AND compra_ts < TIMESTAMPTZ '2024-01-01 00:00:00+00'
+GROUP BY pais
+"""
+
+DAILY_TOTALS_SQL = """
+SELECT strftime(compra_ts AT TIME ZONE 'UTC', '%Y-%m-%d') AS day, COUNT(*) AS line_count, SUM(valor) AS total_valor
+FROM purchase_lines WHERE compra_ts IS NOT NULL GROUP BY 1
+"""
+
+PURCHASES_IN_DOLLARS_SQL = """
+SELECT id_pessoa AS id_user, valor * 0.2 AS valor_em_dolar, 'loja_querida' AS unidade FROM purchase_lines
+"""
+
+LINES_WITH_BUYER_SQL = """
+SELECT l.*, p.nome, p.pais AS pais_cadastro
+FROM purchase_lines l LEFT JOIN people p ON l.id_pessoa = p.id_pessoa
+"""
+
+LINES_WITH_SUPPLIER_SQL = """
+SELECT l.*, s.id_fornecedor, s.fornecedor_nome
+FROM purchase_lines l LEFT JOIN product_suppliers s ON l.id_product = s.id_product
+"""
+
+CUSTOMER_NATION_SQL = """
+SELECT c.c_custkey, c.c_name, c.c_nationkey, n.n_name AS country
+FROM customer c JOIN nation n ON c.c_nationkey = n.n_nationkey
+"""
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}"
+    for t in [
+        "people", "people_updates", "products", "product_suppliers", "purchase_lines",
+        "purchase_files", "sale_csv", "order_feed", "group_members", "group_countries",
+    ]
+)
+
+TOTAL_BY_USER_COUNTRY_SQL = """
+SELECT id_pessoa AS user_id, pais AS country, SUM(valor) AS total_value FROM purchase_lines GROUP BY 1, 2
+"""
+
+CUSTOMER_TOTALS_SQL = """
+SELECT id_pessoa, COUNT(*) AS compras_qt, SUM(valor) AS valor_total FROM purchase_lines GROUP BY 1
+"""
+
+PURCHASE_PROFILE_SQL = """
+SELECT id_pessoa, COUNT(DISTINCT compra_id) AS purchases, COUNT(*) AS items,
+       COUNT(DISTINCT id_product) AS distinct_products, MAX(valor) AS max_item_valor
+FROM purchase_lines GROUP BY 1
+"""
+
+PERSON_VALUE_SUMMARY_SQL = """
+SELECT id_pessoa, COUNT(DISTINCT id_product) AS distinct_products, MAX(valor) AS max_valor, MIN(valor) AS min_valor,
+       SUM(valor) AS sum_valor, COUNT(valor) AS count_valor, AVG(valor) AS avg_valor
+FROM purchase_lines GROUP BY 1
+"""
+
+MONTHLY_REVENUE_BY_COUNTRY_SQL = f"""
+SELECT {_UTC_MONTH} AS year_month,
+       CASE WHEN upper(regexp_replace(pais, '^\\s+|\\s+$', '', 'g')) IN ('NONE', '') THEN NULL
+            ELSE upper(regexp_replace(pais, '^\\s+|\\s+$', '', 'g')) END AS country,
+       COUNT(*) AS lines, COUNT(DISTINCT id_pessoa) AS buyers, SUM(valor) AS revenue
+FROM purchase_lines GROUP BY 1, 2
+"""
+
+SUPPLIER_MONTHLY_REVENUE_SQL = f"""
+SELECT s.id_fornecedor, {_UTC_MONTH} AS year_month, COUNT(*) AS lines, SUM(valor) AS revenue
+FROM purchase_lines l LEFT JOIN product_suppliers s ON l.id_product = s.id_product
+GROUP BY 1, 2
+"""
+
+LATE_LINES_BY_MONTH_SQL = f"""
+SELECT {_UTC_MONTH} AS year_month, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(compra_ts) > CAST(2592000000000 AS BIGINT)) AS late_lines,
+       CAST(floor(MAX(epoch_us(loaded_at) - epoch_us(compra_ts)) / 86400000000) AS BIGINT) AS max_delay_days
+FROM purchase_lines GROUP BY 1
+"""
+
+PURCHASE_LINES_SQL = "SELECT * FROM purchase_lines"
+
+PURCHASE_FORMAT_ROUNDTRIP_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{fmt}' AS format, COUNT(*) AS row_count,
+       CAST(SUM((compra_id IS NULL)::INT + (id_pessoa IS NULL)::INT + (id_product IS NULL)::INT + (compra_ts IS NULL)::INT
+            + (valor IS NULL)::INT + (pais IS NULL)::INT + (loaded_at IS NULL)::INT) AS BIGINT) AS null_count,
+       SUM(valor) AS valor_sum, COUNT(DISTINCT compra_id) AS distinct_compra_ids,
+       MIN(compra_ts) AS min_compra_ts, MAX(loaded_at) AS max_loaded_at
+FROM purchase_lines"""
+    for fmt in FORMATS
+)

@@ -150,3 +150,47 @@ def csv_sales_to_silver(spark: SparkSession, tables_dir: str, data_source: str =
     load_sales_bronze(spark, f"{root}/landing/*/*.csv", f"{ns}.sales_bronze", data_source, batch, now)
     publish_sales_silver(spark, f"{ns}.sales_bronze", f"{ns}.sales_silver", batch, now)
     return spark.table(f"{ns}.sales_silver")
+
+
+# -- reference SQL (DuckDB dialect, raw tables as views under their names) ----------------------
+def _whole(col: str, typ: str = "BIGINT") -> str:
+    t = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS {typ}) END"
+
+
+def _money(col: str) -> str:
+    t = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    pattern = "[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?"
+    return f"CASE WHEN regexp_full_match({t}, '{pattern}') THEN TRY_CAST({t} AS DECIMAL(18,2)) END"
+
+
+SALE_SENTINEL_TO_NULL_SQL = """
+SELECT file_name, line_no, id, user_id, product_id, product_qt,
+       CASE WHEN value = 'None' THEN NULL ELSE value END AS value,
+       CASE WHEN country = 'None' THEN NULL ELSE country END AS country
+FROM sale_csv
+"""
+
+SALE_LOAD_DATE_SQL = "SELECT *, strftime(now() AT TIME ZONE 'UTC', '%Y-%m-%d') AS load_date FROM sale_csv"
+
+SALE_COUNTRY_PRODUCT_TOTALS_SQL = f"""
+SELECT CASE WHEN country = 'None' THEN NULL ELSE country END AS country, {_whole('product_id')} AS product_id,
+       COUNT(*) AS sales, CAST(COALESCE(SUM({_whole('product_qt')}), 0) AS BIGINT) AS quantity,
+       CAST(SUM({_money('value')}) AS DECIMAL(38,2)) AS total_value
+FROM sale_csv GROUP BY 1, 2
+"""
+
+SALE_CSV_TYPED_READ_SQL = f"""
+SELECT {_whole('id')} AS id, {_whole('user_id')} AS user_id, {_whole('product_id', 'INTEGER')} AS product_id,
+       {_whole('product_qt', 'INTEGER')} AS product_qt, {_money('value')} AS value, country
+FROM sale_csv
+"""
+
+# An empty text field reads back from CSV as null.
+SALE_CSV_RAW_SQL = """
+SELECT NULLIF(id, '') AS id, NULLIF(user_id, '') AS user_id, NULLIF(product_id, '') AS product_id,
+       NULLIF(product_qt, '') AS product_qt, NULLIF(value, '') AS value, NULLIF(country, '') AS country
+FROM sale_csv
+"""
+
+SALE_CSV_SQL = "SELECT * FROM sale_csv"
