@@ -123,13 +123,9 @@ def rollup(
 
 
 def per_version_counts(changes: DataFrame, value: str = "order_value", client: str = "client_id") -> DataFrame:
-    """Per version: change-type counts, net rows, net missing clients and net value."""
+    """Per version: net rows, net missing clients and net value."""
     sign = change_sign(CHANGE)
     return changes.groupBy(F.col(VERSION).alias("version")).agg(
-        F.max(TIMESTAMP).alias("commit_timestamp"),
-        F.count_if(F.col(CHANGE) == INSERT).cast("bigint").alias("inserts"),
-        F.count_if(F.col(CHANGE) == DELETE).cast("bigint").alias("deletes"),
-        F.count_if(F.col(CHANGE) == POSTIMAGE).cast("bigint").alias("updates"),
         F.coalesce(F.sum(sign), F.lit(0)).cast("bigint").alias("net_rows"),
         F.coalesce(F.sum(sign * null_flag(client)), F.lit(0)).cast("bigint").alias("net_client_nulls"),
         F.coalesce(F.sum(sign * F.col(value)), F.lit(0)).cast("decimal(38,2)").alias("net_value"),
@@ -145,7 +141,14 @@ def _running(col: str) -> Column:
 
 def history(changes: DataFrame) -> DataFrame:
     """One row per version: commit time, inserts, deletes, updates and live rows after it."""
-    pv = per_version_counts(changes)
+    sign = change_sign(CHANGE)
+    pv = changes.groupBy(F.col(VERSION).alias("version")).agg(
+        F.max(TIMESTAMP).alias("commit_timestamp"),
+        F.count_if(F.col(CHANGE) == INSERT).cast("bigint").alias("inserts"),
+        F.count_if(F.col(CHANGE) == DELETE).cast("bigint").alias("deletes"),
+        F.count_if(F.col(CHANGE) == POSTIMAGE).cast("bigint").alias("updates"),
+        F.coalesce(F.sum(sign), F.lit(0)).cast("bigint").alias("net_rows"),
+    )
     return pv.select(
         "version",
         "commit_timestamp",
