@@ -27,15 +27,25 @@ def bag(rows):
     return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)
 
 
+def _key(row, digits):
+    return repr(tuple(float(f"{x:.{digits}g}") if isinstance(x, float) else norm(x) for x in row))
+
+
 def close_rows(a, b) -> bool:
-    a, b = bag(a), bag(b)
+    """Equal as multisets, floats compared with a relative tolerance."""
     if len(a) != len(b):
         return False
-    for ra, rb in zip(a, b):
-        for x, y in zip(ra, rb):
-            if isinstance(x, float) and isinstance(y, float):
-                if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6):
-                    return False
-            elif x != y:
-                return False
-    return True
+    for digits in (12, 6, 3):
+        ra = sorted(a, key=lambda r: _key(r, digits))
+        rb = sorted(b, key=lambda r: _key(r, digits))
+        ok = True
+        for x_row, y_row in zip(ra, rb):
+            for x, y in zip(x_row, y_row):
+                if isinstance(x, float) and isinstance(y, float):
+                    if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                        ok = False
+                elif norm(x) != norm(y):
+                    ok = False
+        if ok:
+            return True
+    return False
