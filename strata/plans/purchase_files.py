@@ -94,7 +94,7 @@ def flatten_purchases_by_variant(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 # -- landing and reading files ----------------------------------------------------------------
-def land_purchase_files(files_df: DataFrame, root: str) -> list[str]:
+def land_purchase_files(files_df: DataFrame, root: str) -> int:
     """Write each distinct path's text as a file under root (latest landing wins)."""
     return files.land_named_text(files_df, root, "file_path", "payload", latest_by="landed_at")
 

@@ -74,7 +74,7 @@ def sale_country_product_totals(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 # -- landing and reading CSV files ------------------------------------------------------------
-def land_sales(sales: DataFrame, root: str) -> list[str]:
+def land_sales(sales: DataFrame, root: str) -> int:
     """Write sales rows as headered CSV files, one per file_name, in line order."""
     return files.land_named_csv(sales, root, "file_name", DATA_COLUMNS, order_by=["line_no"])
 

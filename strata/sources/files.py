@@ -1,16 +1,13 @@
 """Landing, reading and exporting files: CSV, JSON text, Parquet, ORC.
 
 Spark's writers name their own files.  Where a file's name is part of the
-data (a landed CSV named ``compras/compras_000_00000.csv``), rows are
-written by Spark into one folder per name and each single file is then
-renamed into place -- a metadata call per file; the rows themselves never
-pass through the Python process.
+data (a landed CSV named ``compras/compras_000_00000.csv``), Spark groups
+the rows per file and each task writes its files under their names, so
+nothing per file passes through the driver.
 """
 
 from __future__ import annotations
 
-import urllib.parse
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,54 +36,89 @@ def all_text(columns: Sequence[str]) -> StructType:
     return StructType([StructField(c, StringType(), True) for c in columns])
 
 
-def _place_named_files(spark: SparkSession, stage: str, root: str, name_col: str) -> list[str]:
-    """Move each ``<stage>/<name_col>=<name>/part-*`` file to ``<root>/<name>``."""
-    placed = []
-    for d in fs.list_dirs(spark, stage):
-        if not d.startswith(f"{name_col}="):
-            continue
-        name = urllib.parse.unquote(d.split("=", 1)[1])
-        parts = fs.list_files(spark, f"{stage}/{d}")
-        if len(parts) != 1:
-            raise OSError(f"expected one file for {name}, found {len(parts)}")
-        dst = f"{root.rstrip('/')}/{name.lstrip('/')}"
-        fs.rename(spark, parts[0], dst)
-        placed.append(dst)
-    fs.remove_own(spark, stage)
-    return placed
-
-
 def land_named_csv(
     df: DataFrame, root: str, name_col: str, columns: Sequence[str], order_by: Sequence[str] = ()
-) -> list[str]:
-    """Write rows as headered CSV files, one per value of ``name_col``, named by that value.
-
-    Earlier files in ``root`` are kept: landing only adds files.
+) -> int:
+    """Write rows as headered CSV files at ``<root>/<name>``, one per value of ``name_col``.
+
+    Rows are grouped per file by Spark (one group is one landed file) and
+    each group is written by its task: values are turned into text by Spark,
+    laid out as RFC 4180 CSV by pandas, written under a hidden temporary name
+    and renamed into place.  Earlier files in ``root`` are kept.  Returns the
+    number of files written.
     """
-    spark = df.sparkSession
-    stage = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    out = df.repartition(name_col)
-    if order_by:
-        out = out.sortWithinPartitions(name_col, *order_by)
-    out.select(name_col, *columns).write.options(**CSV_WRITE).partitionBy(name_col).csv(stage)
-    return _place_named_files(spark, stage, root, name_col)
+    base = fs.qualified(df.sparkSession, root).rstrip("/")
+    cols = list(columns)
+    text = df.select(
+        F.col(name_col).cast("string").alias("_name"),
+        *[F.col(c).cast("long").alias(f"_o{i}") for i, c in enumerate(order_by)],
+        *[F.col(c).cast("string").alias(c) for c in cols],
+    )
+
+    def write(pdf):
+        import io
+        import uuid as _uuid
+
+        import pandas as pd
+        from pyarrow import fs as pafs
 
+        name = pdf["_name"].iloc[0]
+        keys = [c for c in pdf.columns if c.startswith("_o")]
+        if keys:
+            pdf = pdf.sort_values(keys, kind="stable")
+        buf = io.StringIO()
+        pdf[cols].to_csv(buf, index=False, lineterminator="\n")
+        f, path = pafs.FileSystem.from_uri(f"{base}/{name.lstrip('/')}")
+        folder, leaf = path.rsplit("/", 1)
+        f.create_dir(folder, recursive=True)
+        tmp = f"{folder}/.{leaf}.{_uuid.uuid4().hex}.tmp"
+        with f.open_output_stream(tmp) as out:
+            out.write(buf.getvalue().encode("utf-8"))
+        f.move(tmp, path)
+        return pd.DataFrame({"written": [1]})
 
-def land_named_text(df: DataFrame, root: str, name_col: str, text_col: str, latest_by: str | None = None) -> list[str]:
-    """Write one text file per distinct ``name_col`` holding ``text_col``.
+    done = text.where(F.col("_name").isNotNull()).groupBy("_name").applyInPandas(write, "written long")
+    return int(done.agg(F.sum("written")).first()[0] or 0)
+
+
+def land_named_text(df: DataFrame, root: str, name_col: str, text_col: str, latest_by: str | None = None) -> int:
+    """Write one UTF-8 file per distinct ``name_col`` at ``<root>/<name>``, holding exactly ``text_col``.
 
     A name landed more than once is one file; with ``latest_by`` the text of
-    its latest landing wins.  The text writer ends the file with one line
-    separator, which ``read_whole_text`` removes again.
+    its latest landing wins.  Files are written by Spark tasks (pyarrow file
+    system), each first under a hidden temporary name and then renamed, so a
+    reader never sees half a file.  Returns the number of files written.
     """
-    spark = df.sparkSession
-    stage = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    base = fs.qualified(df.sparkSession, root).rstrip("/")
     if latest_by:
         one = df.groupBy(name_col).agg(F.max_by(text_col, latest_by).alias(text_col))
     else:
         one = df.dropDuplicates([name_col])
-    one.select(name_col, text_col).repartition(name_col).write.partitionBy(name_col).text(stage)
-    return _place_named_files(spark, stage, root, name_col)
+
+    def write(batches):
+        import uuid as _uuid
+
+        import pandas as pd
+        from pyarrow import fs as pafs
+
+        n = 0
+        for pdf in batches:
+            for name, text in zip(pdf[name_col], pdf[text_col]):
+                if name is None:
+                    continue
+                f, path = pafs.FileSystem.from_uri(f"{base}/{str(name).lstrip('/')}")
+                folder, leaf = path.rsplit("/", 1)
+                f.create_dir(folder, recursive=True)
+                tmp = f"{folder}/.{leaf}.{_uuid.uuid4().hex}.tmp"
+                with f.open_output_stream(tmp) as out:
+                    out.write((text or "").encode("utf-8"))
+                f.move(tmp, path)
+                n += 1
+        yield pd.DataFrame({"written": [n]})
+
+    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    done = one.select(name_col, text_col).repartition(parts, name_col).mapInPandas(write, "written long")
+    return int(done.agg(F.sum("written")).first()[0] or 0)
 
 
 def read_whole_text(spark: SparkSession, root: str, pattern: str = "") -> DataFrame:
@@ -97,8 +129,7 @@ def read_whole_text(spark: SparkSession, root: str, pattern: str = "") -> DataFr
         F.col("_metadata.file_path").alias("_p"), "value"
     )
     rel = F.expr(f"substring(_p, {len(base) + 1})")
-    text = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
-    return df.select(rel.alias("file_path"), text.alias("value"))
+    return df.select(rel.alias("file_path"), "value")
 
 
 def read_csv_raw(spark: SparkSession, path_or_glob: str) -> DataFrame:
