@@ -18,7 +18,7 @@ ORDER_COLUMNS = ["order_id", "client_id", "order_value", "order_date", "country_
 FEED_COLUMNS = ORDER_COLUMNS + ["_change_type", "_commit_version", "_commit_timestamp"]
 
 
-def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     return read_table(spark, tables_dir, "order_feed").select(*FEED_COLUMNS)
 
@@ -30,49 +30,49 @@ def _latest(feed: DataFrame) -> int:
 # -- reading the feed ---------------------------------------------------------------
 def order_changes_in_range(spark: SparkSession, tables_dir: str, start: int = 101, end: int = 200) -> DataFrame:
     """Change rows of versions start..end, both included."""
-    return ch.in_range(_feed(spark, tables_dir), start, end)
+    return ch.in_range(read_feed(spark, tables_dir), start, end)
 
 
 def order_signed_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each change row with +1/-1 sign, signed value and signed missing-client flag."""
-    s = ch.with_signed_measures(_feed(spark, tables_dir))
+    s = ch.with_signed_measures(read_feed(spark, tables_dir))
     return s.select("order_id", "_commit_version", "_change_type", "row_sign", "signed_value", "signed_client_null")
 
 
 def order_fill_null_client(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change rows with a missing client shown as 'IS_NULL'."""
-    return _feed(spark, tables_dir).fillna("IS_NULL", subset=["client_id"])
+    return read_feed(spark, tables_dir).fillna("IS_NULL", subset=["client_id"])
 
 
 def orders_as_of_version(spark: SparkSession, tables_dir: str, version: int = 200) -> DataFrame:
     """The orders table as it was at a version, from its change rows alone."""
-    return ch.snapshot(_feed(spark, tables_dir), version, ORDER_COLUMNS)
+    return ch.snapshot(read_feed(spark, tables_dir), version, ORDER_COLUMNS)
 
 
 def order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per version: what it changed and how many rows it left."""
-    return ch.history(_feed(spark, tables_dir))
+    return ch.history(read_feed(spark, tables_dir))
 
 
 def order_quality_profile(spark: SparkSession, tables_dir: str, start: int = 0, end: int | None = None) -> DataFrame:
     """Null counts, row count and value total over a version range."""
-    feed = ch.in_range(_feed(spark, tables_dir), start, end)
+    feed = ch.in_range(read_feed(spark, tables_dir), start, end)
     return ch.quality_profile(feed, "orders", columns=ORDER_COLUMNS)
 
 
 def order_quality_by_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count, missing clients and value total after every version."""
-    return ch.quality_by_version(_feed(spark, tables_dir))
+    return ch.quality_by_version(read_feed(spark, tables_dir))
 
 
 def order_monthly_rollup(spark: SparkSession, tables_dir: str, version: int | None = None) -> DataFrame:
     """Net orders and value per month, country and client as of a version."""
-    return ch.rollup(ch.in_range(_feed(spark, tables_dir), None, version))
+    return ch.rollup(ch.in_range(read_feed(spark, tables_dir), None, version))
 
 
 def rollup_merge_additive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add the rollup of versions 201-400 into the stored rollup of 1-200."""
-    feed = _feed(spark, tables_dir)
+    feed = read_feed(spark, tables_dir)
     target = ch.rollup(ch.in_range(feed, 1, 200), keep_empty=True)
     source = ch.rollup(ch.in_range(feed, 201, 400), keep_empty=True)
     return mu.merge_additive(
@@ -85,7 +85,7 @@ def rollup_merge_additive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_net_changes_between(spark: SparkSession, tables_dir: str, a: int = 100, b: int = 300) -> DataFrame:
     """Orders whose row differs between versions a and b."""
-    return ch.net_changes_between(_feed(spark, tables_dir), a, b)
+    return ch.net_changes_between(read_feed(spark, tables_dir), a, b)
 
 
 # -- writing the table --------------------------------------------------------------
@@ -95,7 +95,7 @@ def _table(spark: SparkSession, feed: DataFrame, label: str) -> VersionedTable:
 
 def order_delete_where(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delete US orders under 50 from the current table, logging a delete per row."""
-    feed = _feed(spark, tables_dir)
+    feed = read_feed(spark, tables_dir)
     table = _table(spark, feed, "orders-delete")
     pred = (F.col("country_code") == F.lit("US")) & (F.col("order_value") < F.lit(50))
     state, changes = mu.delete_where(table.current(), pred)
@@ -105,7 +105,7 @@ def order_delete_where(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_update_where(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add 10.00 to orders whose id ends with '1', logging image pairs."""
-    feed = _feed(spark, tables_dir)
+    feed = read_feed(spark, tables_dir)
     table = _table(spark, feed, "orders-update")
     pred = F.col("order_id").endswith(F.lit("1"))
     state, changes = mu.update_where(table.current(), {"order_value": F.col("order_value") + F.lit(10)}, pred)
@@ -114,7 +114,7 @@ def order_update_where(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _merge_inputs(spark: SparkSession, tables_dir: str):
-    feed = _feed(spark, tables_dir)
+    feed = read_feed(spark, tables_dir)
     target = ch.snapshot(feed, 200, ORDER_COLUMNS)
     later = feed.where(F.col("_commit_version").between(201, 400)).select("order_id").distinct()
     source_all = ch.snapshot(feed, 400, ORDER_COLUMNS)
@@ -149,7 +149,7 @@ def order_change_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
     order); the change rows are then written as one folder per version and
     the final state is written beside them.
     """
-    feed = _feed(spark, tables_dir)
+    feed = read_feed(spark, tables_dir)
     produced = ch.replay_writes(feed)
     root = work_dir(spark, "orders-capture")
     produced.repartition("_commit_version").write.partitionBy("_commit_version").parquet(f"{root}/changes")
@@ -160,7 +160,7 @@ def order_change_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_retention(spark: SparkSession, tables_dir: str, horizon: int = 300, override: bool = False) -> DataFrame:
     """Expire history before a horizon version; the kept change rows."""
-    feed = _feed(spark, tables_dir)
+    feed = read_feed(spark, tables_dir)
     table = _table(spark, feed, "orders-retention")
     return table.expire(horizon, override=override).select(*FEED_COLUMNS)
 
@@ -338,16 +338,14 @@ def orders_table_define(spark: SparkSession, tables_dir: str) -> DataFrame:
     The table's change feed is the raw ``order_feed``; its schema is checked
     against the definition, none of its rows are read.
     """
-    from strata.session import run_id, shared_root
     from strata.sources import catalog
 
-    feed = _feed(spark, tables_dir)
+    feed = read_feed(spark, tables_dir)
     declared = {n: t for n, t, _ in ORDERS_TABLE_COLUMNS}
     have = {f.name: f.dataType.simpleString() for f in feed.schema.fields if f.name in declared}
     if have != declared:
         raise ValueError(f"order feed columns {have} differ from the orders table {declared}")
-    ns = f"strata_orders_{run_id()[:10]}"
-    catalog.ensure_namespace(spark, ns, f"{shared_root(spark)}/strata/warehouse/{ns}.db")
+    ns = catalog.scratch_namespace(spark, "orders")
     table = f"{ns}.orders"
     for _ in range(2):
         catalog.define(spark, table, ORDERS_TABLE_COLUMNS, comment="orders table", properties={"strata.changeRecording": "true"})

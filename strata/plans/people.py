@@ -6,13 +6,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.operators import access
 from strata.operators import mutations as mu
 from strata.operators import relational as rel
 from strata.functions import names
-from strata.session import prepare, read_table, run_id, shared_root, work_dir
+from strata.session import prepare, read_table, work_dir
 from strata.sources import catalog, fs
 
 PEOPLE_COLUMNS = [
@@ -21,27 +20,20 @@ PEOPLE_COLUMNS = [
 UPDATE_COLUMNS = ["id_pessoa", "nome", "sobrenome", "telefone", "pais", "update_date", "source_file"]
 
 
-def _people(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_people(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     return read_table(spark, tables_dir, "people").select(*PEOPLE_COLUMNS)
 
 
-def _updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     return read_table(spark, tables_dir, "people_updates").select(*UPDATE_COLUMNS)
 
 
-def _scratch_namespace(spark: SparkSession, label: str) -> str:
-    """A fresh namespace stored under the shared root, for one run's tables."""
-    ns = f"strata_{label}_{run_id()[:10]}"
-    catalog.ensure_namespace(spark, ns, f"{shared_root(spark)}/strata/warehouse/{ns}.db")
-    return ns
-
-
 # -- update batches ---------------------------------------------------------------------
 def latest_person_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest update row per person (update_date as text, null oldest)."""
-    return rel.latest_per_key(_updates(spark, tables_dir), ["id_pessoa"], "update_date")
+    return rel.latest_per_key(read_updates(spark, tables_dir), ["id_pessoa"], "update_date")
 
 
 def people_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,9 +42,9 @@ def people_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     The target table is created on the first run and merged after; merging
     the same batch again leaves it as it is.
     """
-    ns = _scratch_namespace(spark, "people")
+    ns = catalog.scratch_namespace(spark, "people")
     table = f"{ns}.people"
-    upsert_people(spark, _people(spark, tables_dir), _updates(spark, tables_dir), table)
+    upsert_people(spark, read_people(spark, tables_dir), read_updates(spark, tables_dir), table)
     return spark.table(table)
 
 
@@ -76,8 +68,8 @@ def upsert_people(spark: SparkSession, people: DataFrame, updates: DataFrame, ta
 # -- catalog tables ---------------------------------------------------------------------
 def people_table_create_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create a people table once (a second create fails), then append a second load."""
-    people = _people(spark, tables_dir)
-    table = f"{_scratch_namespace(spark, 'create')}.people"
+    people = read_people(spark, tables_dir)
+    table = f"{catalog.scratch_namespace(spark, 'create')}.people"
     catalog.create(people, table)
     try:
         catalog.create(people, table)
@@ -91,8 +83,8 @@ def people_table_create_append(spark: SparkSession, tables_dir: str) -> DataFram
 
 def people_table_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overwrite under the same schema, refuse a schema change, then replace rows and schema."""
-    people, updates = _people(spark, tables_dir), _updates(spark, tables_dir)
-    table = f"{_scratch_namespace(spark, 'overwrite')}.people"
+    people, updates = read_people(spark, tables_dir), read_updates(spark, tables_dir)
+    table = f"{catalog.scratch_namespace(spark, 'overwrite')}.people"
     catalog.create(people, table)
     catalog.overwrite(catalog.conform(updates, people.schema), table)
     try:
@@ -107,16 +99,16 @@ def people_table_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def people_table_write_ignore(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write people to a missing table, then an ignore-mode write of updates changes nothing."""
-    table = f"{_scratch_namespace(spark, 'ignore')}.people"
-    catalog.write_ignore(_people(spark, tables_dir), table)
-    catalog.write_ignore(_updates(spark, tables_dir), table)
+    table = f"{catalog.scratch_namespace(spark, 'ignore')}.people"
+    catalog.write_ignore(read_people(spark, tables_dir), table)
+    catalog.write_ignore(read_updates(spark, tables_dir), table)
     return spark.table(table)
 
 
 def people_table_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save people as a table, document it, and describe its columns as rows."""
-    table = f"{_scratch_namespace(spark, 'describe')}.people"
-    catalog.create(_people(spark, tables_dir), table)
+    table = f"{catalog.scratch_namespace(spark, 'describe')}.people"
+    catalog.create(read_people(spark, tables_dir), table)
     catalog.comment_column(spark, table, "id_pessoa", "Unique person id")
     catalog.comment_column(spark, table, "pais", "Country code")
     catalog.comment_table(spark, table, "Customer master, one row per person")
@@ -126,8 +118,8 @@ def people_table_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
 def people_external_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register people files at a folder as an external table; dropping it keeps the files."""
     folder = work_dir(spark, "people-files")
-    _people(spark, tables_dir).write.parquet(folder)
-    table = f"{_scratch_namespace(spark, 'external')}.people"
+    read_people(spark, tables_dir).write.parquet(folder)
+    table = f"{catalog.scratch_namespace(spark, 'external')}.people"
     catalog.register_external(spark, table, folder)
     through_table = spark.table(table)
     through_table.count()
@@ -143,9 +135,9 @@ def managed_table_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns one row: rows written, whether the data sat under the namespace's
     folder, and whether the files were gone after the drop.
     """
-    ns = _scratch_namespace(spark, "managed")
+    ns = catalog.scratch_namespace(spark, "managed")
     table = f"{ns}.people"
-    catalog.create(_people(spark, tables_dir), table)
+    catalog.create(read_people(spark, tables_dir), table)
     location = catalog.table_location(spark, table)
     under = location.rstrip("/").startswith(catalog.namespace_location(spark, ns).rstrip("/"))
     rows = spark.table(table).count()
@@ -158,7 +150,7 @@ def managed_table_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _register_sources(spark: SparkSession, tables_dir: str, names_: list[str]) -> str:
     """Register raw tables as external catalog tables so stored views can read them."""
     prepare(spark)
-    ns = _scratch_namespace(spark, "access")
+    ns = catalog.scratch_namespace(spark, "access")
     for n in names_:
         catalog.register_external(spark, f"{ns}.{n}", f"{tables_dir.rstrip('/')}/{n}.parquet")
     return ns
@@ -182,7 +174,7 @@ def visible_rows_per_login(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many people rows each login with a group may see."""
     prepare(spark)
     return access.visible_rows_per_login(
-        _people(spark, tables_dir),
+        read_people(spark, tables_dir),
         read_table(spark, tables_dir, "group_members"),
         read_table(spark, tables_dir, "group_countries"),
     )
@@ -206,7 +198,7 @@ def _sql_text(value: str) -> str:
 # -- names ------------------------------------------------------------------------------
 def user_schema_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each person's private namespace name: the login before '@' plus '_schema'."""
-    people = _people(spark, tables_dir)
+    people = read_people(spark, tables_dir)
     return people.select("id_pessoa", names.schema_name("login").alias("schema_name"))
 
 
@@ -215,7 +207,7 @@ DEFAULT_MAPPING = {"id_pessoa": "id", "nome": "first_name", "id": "person_id", "
 
 def rename_by_mapping(spark: SparkSession, tables_dir: str, mapping: Mapping[str, str] | None = None) -> DataFrame:
     """Rename people's columns pair by pair; report the resulting names by position."""
-    renamed = names.rename_by_mapping(_people(spark, tables_dir), mapping or DEFAULT_MAPPING)
+    renamed = names.rename_by_mapping(read_people(spark, tables_dir), mapping or DEFAULT_MAPPING)
     return names.column_listing(spark, renamed)
 
 

@@ -17,7 +17,7 @@ from strata.operators import cleaning
 from strata.operators import mutations as mu
 from strata.operators import nested
 from strata.operators import relational as rel
-from strata.session import prepare, read_table, run_id, shared_root, work_dir
+from strata.session import prepare, read_table, run_id, work_dir
 from strata.sources import catalog, files
 
 SILVER_COLUMNS = [
@@ -26,7 +26,7 @@ SILVER_COLUMNS = [
 LINEAGE = ["input_file_path", "ingestion_ts", "batch_id", "data_source"]
 
 
-def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     return read_table(spark, tables_dir, "purchase_files").select("file_path", "payload", "landed_at", "data_source")
 
@@ -55,7 +55,7 @@ def silver_items(files_df: DataFrame, path_col: str = "file_path") -> DataFrame:
 # -- parsing and flattening ---------------------------------------------------------------------
 def parse_purchase_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each landing's text parsed into typed nested purchases (malformed text gives null)."""
-    df = _files(spark, tables_dir)
+    df = read_files(spark, tables_dir)
     return df.select("file_path", "landed_at", nested.parse_purchases("payload").alias("purchases"))
 
 
@@ -69,7 +69,7 @@ def explode_purchase_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def purchase_items_keep_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item rows with positions; a purchase without items stays as one row of nulls."""
-    df = distinct_files(_files(spark, tables_dir))
+    df = distinct_files(read_files(spark, tables_dir))
     parsed = df.select("file_path", nested.parse_purchases("payload").alias("purchases"))
     purchases = nested.explode_purchases(parsed, keep=["file_path"])
     items = nested.explode_items(
@@ -86,7 +86,7 @@ def item_rows_from_text(texts: DataFrame, text_col: str) -> DataFrame:
 
 def flatten_purchases_by_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item rows from schemaless values, fields chosen by JSON path and type."""
-    df = distinct_files(_files(spark, tables_dir))
+    df = distinct_files(read_files(spark, tables_dir))
     text = [(f, "string") for f in nested.PURCHASE_FIELDS]
     item = [("id_product", "string"), ("nome_do_produto", "string"), ("preço", "decimal(18,2)"), ("peso", "decimal(18,3)")]
     out = nested.flatten_by_paths(df, "payload", ["file_path"], text, "compras", item)
@@ -102,7 +102,7 @@ def land_purchase_files(files_df: DataFrame, root: str) -> int:
 def purchase_text_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed files read back whole, with paths relative to the landing root."""
     root = work_dir(spark, "purchase-landing")
-    land_purchase_files(_files(spark, tables_dir), root)
+    land_purchase_files(read_files(spark, tables_dir), root)
     return files.read_whole_text(spark, root)
 
 
@@ -113,7 +113,7 @@ def schema_rows(spark: SparkSession, schema) -> DataFrame:
 def purchase_json_schema_infer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leaf field paths and types of all landed purchase files, inferred by Spark."""
     root = work_dir(spark, "purchase-infer")
-    land_purchase_files(_files(spark, tables_dir), root)
+    land_purchase_files(read_files(spark, tables_dir), root)
     return schema_rows(spark, nested.infer_json_schema(spark, root))
 
 
@@ -149,11 +149,10 @@ def merge_silver(spark: SparkSession, bronze_table: str, silver_table: str) -> N
 
 def json_purchases_to_silver(spark: SparkSession, tables_dir: str, data_source: str = "purchase_json") -> DataFrame:
     """Land purchase files, load new ones raw to bronze, flatten and merge into silver."""
-    df = _files(spark, tables_dir)
+    df = read_files(spark, tables_dir)
     root = work_dir(spark, "purchase-pipeline")
     land_purchase_files(df, f"{root}/landing")
-    ns = f"strata_purchases_{run_id()[:10]}"
-    catalog.ensure_namespace(spark, ns, f"{shared_root(spark)}/strata/warehouse/{ns}.db")
+    ns = catalog.scratch_namespace(spark, "purchases")
     batch, now = run_id(), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     load_bronze(spark, f"{root}/landing", f"{ns}.purchases_bronze", data_source, batch, now)
     merge_silver(spark, f"{ns}.purchases_bronze", f"{ns}.purchases_silver")
@@ -172,9 +171,8 @@ def buyer_profile(silver: DataFrame) -> DataFrame:
 
 def gold_purchase_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the gold buyer profile from silver item rows by a full, schema-checked overwrite."""
-    silver = silver_items(distinct_files(_files(spark, tables_dir)))
-    ns = f"strata_gold_{run_id()[:10]}"
-    catalog.ensure_namespace(spark, ns, f"{shared_root(spark)}/strata/warehouse/{ns}.db")
+    silver = silver_items(distinct_files(read_files(spark, tables_dir)))
+    ns = catalog.scratch_namespace(spark, "gold")
     table = f"{ns}.purchase_profile"
     catalog.overwrite(buyer_profile(silver), table)
     return spark.table(table)
@@ -183,10 +181,10 @@ def gold_purchase_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- landing purchases from the purchase lines -------------------------------------------------
 def purchase_json_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land purchases from the purchase lines as daily one-line JSON array files; read them back."""
-    from strata.plans.purchases import _lines
+    from strata.plans.purchases import read_lines
 
     root = work_dir(spark, "purchase-json-landing")
-    land_daily_documents(_lines(spark, tables_dir), root)
+    land_daily_documents(read_lines(spark, tables_dir), root)
     return read_daily_documents(spark, root)
 
 

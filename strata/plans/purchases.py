@@ -21,7 +21,7 @@ from strata.session import prepare, read_table, work_dir
 LINE_COLUMNS = ["compra_id", "id_pessoa", "id_product", "compra_ts", "valor", "pais", "loaded_at"]
 
 
-def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     return read_table(spark, tables_dir, "purchase_lines").select(*LINE_COLUMNS)
 
@@ -29,19 +29,19 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- parameterised reads -------------------------------------------------------------
 def purchases_by_country(spark: SparkSession, tables_dir: str, country: str = "BR") -> DataFrame:
     """Lines of one country, the parameter bound as a value."""
-    return rel.where_equals(_lines(spark, tables_dir), "pais", country)
+    return rel.where_equals(read_lines(spark, tables_dir), "pais", country)
 
 
 def purchases_in_date_range(spark: SparkSession, tables_dir: str, start: str = "2022-01-01", end: str = "2022-01-02") -> DataFrame:
     """Lines bought on a day from start to end, both included."""
-    return rel.where_day_between(_lines(spark, tables_dir), "compra_ts", start, end)
+    return rel.where_day_between(read_lines(spark, tables_dir), "compra_ts", start, end)
 
 
 def purchases_in_countries(
     spark: SparkSession, tables_dir: str, countries: str = "BR,PE", columns: str = "compra_id,valor,pais"
 ) -> DataFrame:
     """Chosen columns of lines whose country is in a list; both are comma-joined text."""
-    df = rel.where_in(_lines(spark, tables_dir), "pais", rel.split_list(countries))
+    df = rel.where_in(read_lines(spark, tables_dir), "pais", rel.split_list(countries))
     return df.select(*rel.split_list(columns))
 
 
@@ -67,7 +67,7 @@ def revenue_by_country_sql(
     ``{"start": ..., "end": ...}``; either way it is bound, never pasted.
     """
     view = "purchase_lines_v"
-    _lines(spark, tables_dir).createOrReplaceTempView(view)
+    read_lines(spark, tables_dir).createOrReplaceTempView(view)
     if params_json is not None:
         query = REVENUE_BY_COUNTRY_QUERY.format(
             view=view, start="get_json_object(:params, '$.start')", end="get_json_object(:params, '$.end')"
@@ -79,12 +79,12 @@ def revenue_by_country_sql(
 
 def first_purchase_lines(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """A preview of n lines; which ones is open."""
-    return _lines(spark, tables_dir).limit(n)
+    return read_lines(spark, tables_dir).limit(n)
 
 
 def purchases_in_dollars(spark: SparkSession, tables_dir: str, rate: float = 1 / 5) -> DataFrame:
     """Buyer and amount converted to dollars at a fixed rate, tagged with the store unit."""
-    df = _lines(spark, tables_dir)
+    df = read_lines(spark, tables_dir)
     return df.select(
         F.col("id_pessoa").alias("id_user"),
         (F.col("valor") * F.lit(rate)).alias("valor_em_dolar"),
@@ -96,7 +96,7 @@ def daily_totals_to_named_table(spark: SparkSession, tables_dir: str, table: str
     """Write daily line counts and totals to a table named at run time; read it back."""
     from strata.sources import catalog
 
-    df = _lines(spark, tables_dir).where(F.col("compra_ts").isNotNull())
+    df = read_lines(spark, tables_dir).where(F.col("compra_ts").isNotNull())
     daily = df.groupBy(utc_day("compra_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("valor").alias("total_valor")
     )
@@ -116,12 +116,12 @@ def lines_with_buyer(spark: SparkSession, tables_dir: str) -> DataFrame:
     sort-merge join whose skewed buyer partition AQE splits.
     """
     people = read_table(spark, tables_dir, "people").select("id_pessoa", "nome", F.col("pais").alias("pais_cadastro"))
-    return _lines(spark, tables_dir).join(people, "id_pessoa", "left").select(*LINE_COLUMNS, "nome", "pais_cadastro")
+    return read_lines(spark, tables_dir).join(people, "id_pessoa", "left").select(*LINE_COLUMNS, "nome", "pais_cadastro")
 
 
 def _with_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
     dim = read_table(spark, tables_dir, "product_suppliers").select("id_product", "id_fornecedor", "fornecedor_nome")
-    return rel.lookup(_lines(spark, tables_dir), dim, "id_product", "left")
+    return rel.lookup(read_lines(spark, tables_dir), dim, "id_product", "left")
 
 
 def lines_with_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,7 +141,7 @@ def customer_nation(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- aggregates -------------------------------------------------------------------------
 def total_by_user_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Value per (user, country); a user id is unique only within a country."""
-    df = _lines(spark, tables_dir)
+    df = read_lines(spark, tables_dir)
     return df.groupBy(F.col("id_pessoa").alias("user_id"), F.col("pais").alias("country")).agg(
         F.sum("valor").alias("total_value")
     )
@@ -149,14 +149,14 @@ def total_by_user_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per buyer: number of lines and their total value."""
-    return _lines(spark, tables_dir).groupBy("id_pessoa").agg(
+    return read_lines(spark, tables_dir).groupBy("id_pessoa").agg(
         F.count(F.lit(1)).alias("compras_qt"), F.sum("valor").alias("valor_total")
     )
 
 
 def purchase_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per buyer: distinct purchases, items, distinct products, dearest item."""
-    return _lines(spark, tables_dir).groupBy("id_pessoa").agg(
+    return read_lines(spark, tables_dir).groupBy("id_pessoa").agg(
         F.count_distinct("compra_id").alias("purchases"),
         F.count(F.lit(1)).alias("items"),
         F.count_distinct("id_product").alias("distinct_products"),
@@ -166,7 +166,7 @@ def purchase_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def person_value_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per buyer: distinct products and max, min, sum, count and mean of amounts."""
-    return _lines(spark, tables_dir).groupBy("id_pessoa").agg(
+    return read_lines(spark, tables_dir).groupBy("id_pessoa").agg(
         F.count_distinct("id_product").alias("distinct_products"),
         F.max("valor").alias("max_valor"),
         F.min("valor").alias("min_valor"),
@@ -182,14 +182,14 @@ def approx_distinct_products_per_person(spark: SparkSession, tables_dir: str, rs
     Sketches merge map-side, so no (buyer, product) pair is shuffled and a hot
     buyer costs one fixed-size sketch per task.
     """
-    return _lines(spark, tables_dir).groupBy("id_pessoa").agg(
+    return read_lines(spark, tables_dir).groupBy("id_pessoa").agg(
         F.approx_count_distinct("id_product", rsd).cast("bigint").alias("approx_products")
     )
 
 
 def monthly_revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold: lines, buyers and revenue per purchase month and cleaned country."""
-    df = _lines(spark, tables_dir)
+    df = read_lines(spark, tables_dir)
     return df.groupBy(month_key("compra_ts").alias("year_month"), clean_country("pais").alias("country")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("id_pessoa").alias("buyers"),
@@ -207,7 +207,7 @@ def supplier_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_lines_by_month(spark: SparkSession, tables_dir: str, late_days: int = 30) -> DataFrame:
     """Per purchase month: lines, lines landing over 30 days late, and the worst delay in days."""
-    df = _lines(spark, tables_dir)
+    df = read_lines(spark, tables_dir)
     delay = F.unix_micros("loaded_at") - F.unix_micros("compra_ts")
     day_us = 86_400 * 1_000_000
     return df.groupBy(month_key("compra_ts").alias("year_month")).agg(
@@ -240,7 +240,7 @@ def purchase_lines_path_roundtrip(spark: SparkSession, tables_dir: str) -> DataF
     from strata.sources import files
 
     folder = work_dir(spark, "lines-path")
-    files.write_path(_lines(spark, tables_dir), folder, mode="overwrite")
+    files.write_path(read_lines(spark, tables_dir), folder, mode="overwrite")
     return files.read_path(spark, folder)
 
 
@@ -249,7 +249,7 @@ def purchase_lines_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame
     from strata.session import work_dir
     from strata.sources import files
 
-    lines = _lines(spark, tables_dir)
+    lines = read_lines(spark, tables_dir)
     folder = work_dir(spark, "lines-csv")
     files.export_csv(lines, folder)
     return files.read_csv_as(spark, folder, lines.schema)
@@ -263,7 +263,7 @@ def purchase_format_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame
     from strata.session import work_dir
     from strata.sources import files
 
-    lines = _lines(spark, tables_dir)
+    lines = read_lines(spark, tables_dir)
     root = work_dir(spark, "lines-formats")
     nulls = sum((F.col(c).isNull().cast("bigint") for c in LINE_COLUMNS), F.lit(0).cast("bigint"))
     profiles = []

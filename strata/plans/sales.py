@@ -34,7 +34,7 @@ SILVER_COMMENTS = {
 }
 
 
-def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     return read_table(spark, tables_dir, "sale_csv").select(*RAW_COLUMNS)
 
@@ -44,17 +44,17 @@ def sale_sentinel_to_null(
     spark: SparkSession, tables_dir: str, sentinel: str = "None", columns: tuple[str, ...] = ("country", "value")
 ) -> DataFrame:
     """Raw sales with the sentinel text turned into null in chosen columns."""
-    return cleaning.sentinel_to_null(_sales(spark, tables_dir), sentinel, columns)
+    return cleaning.sentinel_to_null(read_sales(spark, tables_dir), sentinel, columns)
 
 
 def sale_load_date(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
     """Raw sales stamped with the load day."""
-    return cleaning.with_load_date(_sales(spark, tables_dir), day)
+    return cleaning.with_load_date(read_sales(spark, tables_dir), day)
 
 
 def sale_dedup_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One arbitrary whole raw row per sale id."""
-    return rel.one_per_key(_sales(spark, tables_dir), ["id"])
+    return rel.one_per_key(read_sales(spark, tables_dir), ["id"])
 
 
 def silver_rows(bronze: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def silver_rows(bronze: DataFrame) -> DataFrame:
 
 def sale_country_product_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold: sales, quantity and value per country and product from the silver rows."""
-    silver = silver_rows(_sales(spark, tables_dir).select(*DATA_COLUMNS))
+    silver = silver_rows(read_sales(spark, tables_dir).select(*DATA_COLUMNS))
     return silver.groupBy("country", "product_id").agg(
         F.count(F.lit(1)).alias("sales"),
         F.coalesce(F.sum("product_qt"), F.lit(0)).cast("bigint").alias("quantity"),
@@ -93,7 +93,7 @@ def file_batches(sales: DataFrame, batches: int) -> DataFrame:
 
 def sale_csv_landing(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:
     """Land sales files batch after batch into one folder; read the folder back as text."""
-    sales = _sales(spark, tables_dir)
+    sales = read_sales(spark, tables_dir)
     root = work_dir(spark, "sales-landing")
     tagged = sales.join(file_batches(sales, batches), "file_name")
     for b in range(batches):
@@ -103,7 +103,7 @@ def sale_csv_landing(spark: SparkSession, tables_dir: str, batches: int = 4) ->
 
 def _landed(spark: SparkSession, tables_dir: str) -> str:
     root = work_dir(spark, "sales-files")
-    land_sales(_sales(spark, tables_dir), root)
+    land_sales(read_sales(spark, tables_dir), root)
     return root
 
 
@@ -141,11 +141,10 @@ def publish_sales_silver(spark: SparkSession, bronze_table: str, silver_table: s
 
 def csv_sales_to_silver(spark: SparkSession, tables_dir: str, data_source: str = "sales_csv") -> DataFrame:
     """Land sales CSV files, append them raw to bronze with lineage, publish typed silver."""
-    sales = _sales(spark, tables_dir)
+    sales = read_sales(spark, tables_dir)
     root = work_dir(spark, "sales-pipeline")
     land_sales(sales, f"{root}/landing")
-    ns = f"strata_sales_{run_id()[:10]}"
-    catalog.ensure_namespace(spark, ns, f"{shared_root(spark)}/strata/warehouse/{ns}.db")
+    ns = catalog.scratch_namespace(spark, "sales")
     batch, now = run_id(), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     load_sales_bronze(spark, f"{root}/landing/*/*.csv", f"{ns}.sales_bronze", data_source, batch, now)
     publish_sales_silver(spark, f"{ns}.sales_bronze", f"{ns}.sales_silver", batch, now)

@@ -192,3 +192,12 @@ def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, partiti
     for v in values:
         if str(v) not in filled:
             spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS PARTITION (`{partition_col}` = '{_esc(str(v))}')")
+
+
+def scratch_namespace(spark: SparkSession, label: str) -> str:
+    """A new namespace for one run's tables, stored under the session's shared folder."""
+    from strata.session import run_id, shared_root
+
+    ns = f"strata_{label}_{run_id()[:10]}"
+    ensure_namespace(spark, ns, f"{shared_root(spark)}/strata/warehouse/{ns}.db")
+    return ns

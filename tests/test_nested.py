@@ -156,6 +156,6 @@ def test_gold_profile_and_schema_check(spark, landed):
     from strata.sources import catalog
 
     with pytest.raises(catalog.SchemaMismatchError):
-        t = f"{streams._namespace(spark, 'goldcheck')}.g"
+        t = f"{catalog.scratch_namespace(spark, 'goldcheck')}.g"
         catalog.overwrite(spark.range(1), t)
         catalog.overwrite(spark.range(1).selectExpr("id", "1 AS x"), t)

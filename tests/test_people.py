@@ -70,7 +70,7 @@ def test_upsert_is_idempotent(spark, town):
     assert (rows[7]["nome"], rows[7]["idade"], rows[7]["login"]) == ("Gil", None, None)
     from strata.session import read_table
 
-    t = f"{people._scratch_namespace(spark, 'idem')}.people"
+    t = f"{catalog.scratch_namespace(spark, 'idem')}.people"
     ppl, upd = read_table(spark, town, "people"), read_table(spark, town, "people_updates")
     people.upsert_people(spark, ppl, upd, t)
     first = bag(spark.table(t).collect())
@@ -149,7 +149,7 @@ def test_catalog_save_modes(spark, town):
 def test_append_with_other_columns_fails(spark, town):
     from strata.session import read_table
 
-    t = f"{people._scratch_namespace(spark, 'app')}.people"
+    t = f"{catalog.scratch_namespace(spark, 'app')}.people"
     catalog.create(read_table(spark, town, "people"), t)
     with pytest.raises(catalog.SchemaMismatchError):
         catalog.append(read_table(spark, town, "people_updates"), t)
