@@ -51,13 +51,21 @@ def in_range(changes: DataFrame, start: int | None = None, end: int | None = Non
     return changes.where(cond)
 
 
+def _signed_type(df: DataFrame, value: str) -> str:
+    """A measure's type widened by two digits for its sign: decimal(18,2) -> decimal(20,2)."""
+    t = df.schema[value].dataType
+    if t.typeName() == "decimal":
+        return f"decimal({min(38, t.precision + 2)},{t.scale})"
+    return t.simpleString()
+
+
 def with_signed_measures(changes: DataFrame, value: str = "order_value", client: str = "client_id") -> DataFrame:
     """Each change row with its sign, signed value and signed missing-client flag."""
     sign = change_sign(CHANGE)
     return changes.select(
         *changes.columns,
         sign.alias("row_sign"),
-        (sign * F.col(value)).alias("signed_value"),
+        (sign * F.col(value)).cast(_signed_type(changes, value)).alias("signed_value"),
         (sign * null_flag(client)).alias("signed_client_null"),
     )
 

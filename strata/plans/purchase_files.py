@@ -80,7 +80,7 @@ def purchase_items_keep_empty(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def item_rows_from_text(texts: DataFrame, text_col: str) -> DataFrame:
     """Rows of a one-level JSON item array held as text; order and repeats kept."""
-    one = texts.select(F.explode(nested.items_from_json_array(text_col)).alias("_i"))
+    one = nested.explode_parsed(texts, [], nested.items_from_json_array(text_col), "_i")
     return _ascii_names(one.select(*[F.col("_i")[f].alias(f) for f in nested.ITEM_FIELDS]))
 
 

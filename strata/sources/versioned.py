@@ -66,9 +66,10 @@ class VersionedTable:
         base = self.base.select(*self._change_columns(self.base))
         return base if own is None else base.unionByName(own)
 
-    def _change_columns(self, df: DataFrame) -> list[str]:
+    def _change_columns(self, df: DataFrame) -> list:
         payload = [c for c in df.columns if c not in ch.META]
-        return payload + [ch.CHANGE, ch.VERSION, ch.TIMESTAMP]
+        # A version read back from a folder name is typed by inference; pin it.
+        return payload + [ch.CHANGE, F.col(ch.VERSION).cast("bigint").alias(ch.VERSION), ch.TIMESTAMP]
 
     def current(self) -> DataFrame:
         own = self._own_versions()
@@ -134,5 +135,5 @@ class VersionedTable:
         self.spark.createDataFrame([(horizon,)], "horizon bigint").coalesce(1).write.mode("overwrite").parquet(
             f"{self.root}/horizon"
         )
-        self.base = self.spark.read.parquet(target)
+        self.base = self.spark.read.parquet(target).select(*self._change_columns(folded))
         return self.base
