@@ -127,13 +127,17 @@ def load_bronze(spark: SparkSession, landing: str, table: str, data_source: str,
     catalog.append(stamped.select("value", *LINEAGE), table)
 
 
-def merge_silver(spark: SparkSession, bronze_table: str, silver_table: str) -> None:
-    """Flatten bronze into item rows and merge them on (compra_id, item_position).
+def merge_silver(spark: SparkSession, bronze_table: str, silver_table: str, batch_id: str | None = None) -> None:
+    """Flatten bronze rows (those of one load run when ``batch_id`` is given) and merge
+    them into silver on (compra_id, item_position).
 
     The first run creates silver; later runs upsert, so files loaded again add
     and change nothing.
     """
-    bronze = spark.table(bronze_table).dropDuplicates(["input_file_path"])
+    bronze = spark.table(bronze_table)
+    if batch_id is not None:
+        bronze = bronze.where(F.col("batch_id") == F.lit(batch_id))
+    bronze = bronze.dropDuplicates(["input_file_path"])
     items = silver_items(bronze.withColumnRenamed("value", "payload"), path_col="input_file_path")
     lineage = bronze.select(*LINEAGE)
     rows = items.join(lineage, "input_file_path").select(*SILVER_COLUMNS, *LINEAGE)
@@ -141,6 +145,13 @@ def merge_silver(spark: SparkSession, bronze_table: str, silver_table: str) -> N
     if not spark.catalog.tableExists(silver_table):
         catalog.create(rows, silver_table)
         return
+    # Usually every key is new (bronze drops files loaded before): then the
+    # merge is an append, found by a semi join on the two key columns alone.
+    keys = spark.table(silver_table).select(F.col("compra_id").alias("_c"), F.col("item_position").alias("_p"))
+    hits = rows.join(keys, F.col("compra_id").eqNullSafe(F.col("_c")) & (F.col("item_position") == F.col("_p")), "left_semi")
+    if not hits.limit(1).collect():
+        catalog.append(rows, silver_table)
+        return
     state, _ = mu.merge_upsert(spark.table(silver_table), rows, ["compra_id", "item_position"], null_safe=True)
     stage = work_dir(spark, "silver-merge")
     state.write.parquet(stage)
@@ -155,7 +166,7 @@ def json_purchases_to_silver(spark: SparkSession, tables_dir: str, data_source:
     ns = catalog.scratch_namespace(spark, "purchases")
     batch, now = run_id(), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     load_bronze(spark, f"{root}/landing", f"{ns}.purchases_bronze", data_source, batch, now)
-    merge_silver(spark, f"{ns}.purchases_bronze", f"{ns}.purchases_silver")
+    merge_silver(spark, f"{ns}.purchases_bronze", f"{ns}.purchases_silver", batch)
     return spark.table(f"{ns}.purchases_silver")
 
 

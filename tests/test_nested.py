@@ -142,11 +142,15 @@ def test_silver_merge_is_repeatable(spark, landed):
     ns = f"t_silver_{run_id()[:8]}"
     catalog.ensure_namespace(spark, ns, f"{root}/wh")
     now = _dt.datetime(2024, 1, 9)
-    for _ in range(2):
-        pf.load_bronze(spark, f"{root}/landing", f"{ns}.bronze", "app", "run", now)
-        pf.merge_silver(spark, f"{ns}.bronze", f"{ns}.silver")
+    for run in ("run1", "run2"):
+        pf.load_bronze(spark, f"{root}/landing", f"{ns}.bronze", "app", run, now)
+        pf.merge_silver(spark, f"{ns}.bronze", f"{ns}.silver", run)
     assert spark.table(f"{ns}.bronze").count() == 3
-    assert spark.table(f"{ns}.silver").count() == len(expected_items(ROWS[:3]))
+    want = len(expected_items(ROWS[:3]))
+    assert spark.table(f"{ns}.silver").count() == want
+    # reloading the whole bronze table merges on the keys and still adds nothing
+    pf.merge_silver(spark, f"{ns}.bronze", f"{ns}.silver")
+    assert spark.table(f"{ns}.silver").count() == want
 
 
 def test_gold_profile_and_schema_check(spark, landed):

@@ -143,3 +143,16 @@ def test_csv_export_survives_awkward_text(spark, tables):
     back = purchases.purchase_lines_csv_export(spark, d).collect()
     assert bag(back) == bag([rows[0], (None, None, None, None, None, None, None)]) or bag(back) == bag(rows)
     assert close_rows(purchases.purchase_lines_path_roundtrip(spark, d).collect(), rows)
+
+
+def test_path_table_overwrite_and_append(spark, shop):
+    from strata.session import read_table, work_dir
+    from strata.sources import files
+
+    lines = read_table(spark, shop, "purchase_lines")
+    folder = work_dir(spark, "test-path")
+    for _ in range(2):
+        files.write_path(lines, folder, mode="overwrite")
+        assert bag(files.read_path(spark, folder).collect()) == bag(lines.collect())
+    files.write_path(lines, folder, mode="append")
+    assert bag(files.read_path(spark, folder).collect()) == bag(lines.collect() * 2)

@@ -115,3 +115,16 @@ def test_stream_bronze_same_for_any_split(spark, sold):
     for runs in (1, 3):
         rows = streams.stream_sale_csv_bronze(spark, sold, runs=runs).collect()
         assert bag(r[:6] for r in rows) == bag(tuple(None if v == "" else v for v in s[2:]) for s in SALES)
+
+
+def test_each_landing_batch_adds_files(spark, sold):
+    from strata.session import read_table, work_dir
+
+    sales_df = read_table(spark, sold, "sale_csv")
+    root = work_dir(spark, "test-landing")
+    seen = 0
+    for name in ["compras/f1.csv", "compras/f2.csv", "compras/f3.csv"]:
+        batch = sales_df.where(sales_df.file_name == name)
+        assert sales.land_sales(batch, root) == 1
+        seen += batch.count()
+        assert files.read_csv_raw(spark, f"{root}/*/*.csv").count() == seen
