@@ -205,12 +205,13 @@ DOC_SCHEMA = (
 )
 
 
-def land_daily_documents(lines: DataFrame, root: str) -> None:
-    """One file per UTC day of purchase, holding one line: a JSON array of purchase documents.
+def land_daily_documents(lines: DataFrame, root: str) -> int:
+    """One file per UTC day of purchase, ``<root>/<yyyy-MM-dd>.json``: one line, a JSON array
+    of purchase documents, each with its lines (repeats included) as ``compras``.
 
-    Documents are built per purchase (a shuffle on compra_id), serialised to
-    JSON, then gathered per day; the one-line-per-day file format is what
-    requires a day's documents to meet in one writer task.
+    Documents are built per purchase (a shuffle on compra_id, so a purchase's
+    lines meet once), serialised to JSON text, then streamed per day into the
+    day's file in sorted order.
     """
     docs = lines.groupBy("compra_id").agg(
         F.max("id_pessoa").alias("id_pessoa"),
@@ -222,14 +223,20 @@ def land_daily_documents(lines: DataFrame, root: str) -> None:
         F.date_format("compra_ts", "yyyy-MM-dd").alias("day"),
         F.to_json(F.struct("compra_id", "id_pessoa", "compra_ts", "pais", "compras"), {"ignoreNullFields": "false"}).alias("doc"),
     )
-    daily = docs.groupBy("day").agg(F.concat(F.lit("["), F.array_join(F.collect_list("doc"), ","), F.lit("]")).alias("value"))
-    daily.repartition("day").write.partitionBy("day").text(root)
+    return files.land_json_arrays(docs.where(F.col("day").isNotNull()), root, "day", "doc")
 
 
 def read_daily_documents(spark: SparkSession, root: str) -> DataFrame:
-    text = spark.read.text(root).select(F.col("day").cast("string").alias("day"), "value")
-    docs = text.select("day", F.explode(F.from_json("value", DOC_SCHEMA)).alias("d"))
-    valor = F.aggregate(F.col("d.compras"), F.lit(None).cast("double"), lambda acc, x: F.when(x["valor"].isNull(), acc).otherwise(F.coalesce(acc, F.lit(0.0)) + x["valor"]))
+    """The landed daily files read back: one row per purchase document with its day."""
+    text = spark.read.text(f"{root}/*.json").select(
+        F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.json$", 1).alias("day"), "value"
+    )
+    docs = nested.explode_parsed(text, ["day"], F.from_json("value", DOC_SCHEMA), "d")
+    valor = F.aggregate(
+        F.col("d.compras"),
+        F.lit(None).cast("double"),
+        lambda acc, x: F.when(x["valor"].isNull(), acc).otherwise(F.coalesce(acc, F.lit(0.0)) + x["valor"]),
+    )
     return docs.select(
         "day",
         F.col("d.compra_id").alias("compra_id"),

@@ -121,6 +121,58 @@ def land_named_text(df: DataFrame, root: str, name_col: str, text_col: str, late
     return int(done.agg(F.sum("written")).first()[0] or 0)
 
 
+def land_json_arrays(docs: DataFrame, root: str, file_col: str, doc_col: str) -> int:
+    """Write one file ``<root>/<file>.json`` per value of ``file_col``: a single line holding
+    the JSON array of that file's ``doc_col`` texts (each already a JSON document).
+
+    Rows are range-partitioned and sorted by file, and each task streams the
+    documents of its files straight into their output streams, so a file's
+    documents are never gathered in memory, however many there are.
+    Returns the number of files written.
+    """
+    base = fs.qualified(docs.sparkSession, root).rstrip("/")
+
+    def write(batches):
+        import uuid as _uuid
+
+        import pandas as pd
+        from pyarrow import fs as pafs
+
+        current, out, tmp, final, f = None, None, None, None, None
+        files_done = 0
+
+        def close():
+            nonlocal out, files_done
+            if out is not None:
+                out.write(b"]")
+                out.close()
+                f.move(tmp, final)
+                files_done += 1
+                out = None
+
+        for pdf in batches:
+            for name, doc in zip(pdf[file_col], pdf[doc_col]):
+                if name != current:
+                    close()
+                    current = name
+                    f, final = pafs.FileSystem.from_uri(f"{base}/{name}.json")
+                    folder, leaf = final.rsplit("/", 1)
+                    f.create_dir(folder, recursive=True)
+                    tmp = f"{folder}/.{leaf}.{_uuid.uuid4().hex}.tmp"
+                    out = f.open_output_stream(tmp)
+                    out.write(b"[")
+                else:
+                    out.write(b",")
+                out.write(doc.encode("utf-8"))
+        close()
+        yield pd.DataFrame({"written": [files_done]})
+
+    parts = max(1, docs.sparkSession.sparkContext.defaultParallelism)
+    ordered = docs.select(file_col, doc_col).repartitionByRange(parts, file_col).sortWithinPartitions(file_col)
+    done = ordered.mapInPandas(write, "written long")
+    return int(done.agg(F.sum("written")).first()[0] or 0)
+
+
 def read_whole_text(spark: SparkSession, root: str, pattern: str = "") -> DataFrame:
     """Every file under root as one row: its path relative to root and its whole text."""
     base = fs.qualified(spark, root).rstrip("/")
