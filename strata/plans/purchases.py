@@ -111,12 +111,12 @@ def daily_totals_to_named_table(spark: SparkSession, tables_dir: str, table: str
 def lines_with_buyer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line with its buyer's name and registered country (left join on the id).
 
-    ``people`` grows with the data, so it is not forced into a broadcast: the
-    planner picks a broadcast when statistics prove it small, otherwise a
-    sort-merge join whose skewed buyer partition AQE splits.
+    ``people`` grows with the data: it is broadcast only when a bounded count
+    proves it small; otherwise the buyers holding a large share of the lines
+    are split off and joined through a broadcast of just their rows.
     """
     people = read_table(spark, tables_dir, "people").select("id_pessoa", "nome", F.col("pais").alias("pais_cadastro"))
-    return read_lines(spark, tables_dir).join(people, "id_pessoa", "left").select(*LINE_COLUMNS, "nome", "pais_cadastro")
+    return rel.lookup(read_lines(spark, tables_dir), people, "id_pessoa", "left").select(*LINE_COLUMNS, "nome", "pais_cadastro")
 
 
 def _with_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:

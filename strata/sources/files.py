@@ -41,43 +41,61 @@ def land_named_csv(
 ) -> int:
     """Write rows as headered CSV files at ``<root>/<name>``, one per value of ``name_col``.
 
-    Rows are grouped per file by Spark (one group is one landed file) and
-    each group is written by its task: values are turned into text by Spark,
-    laid out as RFC 4180 CSV by pandas, written under a hidden temporary name
-    and renamed into place.  Earlier files in ``root`` are kept.  Returns the
-    number of files written.
+    Rows are range-partitioned by file name and sorted (file, then
+    ``order_by``); each task streams its files batch by batch -- values turned
+    into text by Spark, laid out as RFC 4180 CSV by pandas -- under a hidden
+    temporary name, renamed into place when complete.  A file is never held
+    in memory whole, however many rows it has.  Earlier files in ``root`` are
+    kept.  Returns the number of files written.
     """
     base = fs.qualified(df.sparkSession, root).rstrip("/")
     cols = list(columns)
-    text = df.select(
+    text = df.where(F.col(name_col).isNotNull()).select(
         F.col(name_col).cast("string").alias("_name"),
-        *[F.col(c).cast("long").alias(f"_o{i}") for i, c in enumerate(order_by)],
+        *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)],
         *[F.col(c).cast("string").alias(c) for c in cols],
     )
+    header = ",".join(cols)
 
-    def write(pdf):
+    def write(batches):
         import io
         import uuid as _uuid
 
         import pandas as pd
         from pyarrow import fs as pafs
 
-        name = pdf["_name"].iloc[0]
-        keys = [c for c in pdf.columns if c.startswith("_o")]
-        if keys:
-            pdf = pdf.sort_values(keys, kind="stable")
-        buf = io.StringIO()
-        pdf[cols].to_csv(buf, index=False, lineterminator="\n")
-        f, path = pafs.FileSystem.from_uri(f"{base}/{name.lstrip('/')}")
-        folder, leaf = path.rsplit("/", 1)
-        f.create_dir(folder, recursive=True)
-        tmp = f"{folder}/.{leaf}.{_uuid.uuid4().hex}.tmp"
-        with f.open_output_stream(tmp) as out:
-            out.write(buf.getvalue().encode("utf-8"))
-        f.move(tmp, path)
-        return pd.DataFrame({"written": [1]})
-
-    done = text.where(F.col("_name").isNotNull()).groupBy("_name").applyInPandas(write, "written long")
+        state = {"name": None, "out": None, "tmp": None, "final": None, "fs": None, "done": 0}
+
+        def close():
+            if state["out"] is not None:
+                state["out"].close()
+                state["fs"].move(state["tmp"], state["final"])
+                state["done"] += 1
+                state["out"] = None
+
+        def open_file(name):
+            f, final = pafs.FileSystem.from_uri(f"{base}/{name.lstrip('/')}")
+            folder, leaf = final.rsplit("/", 1)
+            f.create_dir(folder, recursive=True)
+            tmp = f"{folder}/.{leaf}.{_uuid.uuid4().hex}.tmp"
+            state.update(name=name, fs=f, final=final, tmp=tmp, out=f.open_output_stream(tmp))
+            state["out"].write((header + "\n").encode("utf-8"))
+
+        for pdf in batches:
+            for name, part in pdf.groupby("_name", sort=False):
+                if name != state["name"]:
+                    close()
+                    open_file(name)
+                buf = io.StringIO()
+                part[cols].to_csv(buf, index=False, header=False, lineterminator="\n")
+                state["out"].write(buf.getvalue().encode("utf-8"))
+        close()
+        yield pd.DataFrame({"written": [state["done"]]})
+
+    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    keys = ["_name", *[f"_o{i}" for i in range(len(order_by))]]
+    ordered = text.repartitionByRange(parts, "_name").sortWithinPartitions(*keys)
+    done = ordered.mapInPandas(write, "written long")
     return int(done.agg(F.sum("written")).first()[0] or 0)
 
 

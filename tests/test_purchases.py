@@ -156,3 +156,16 @@ def test_path_table_overwrite_and_append(spark, shop):
         assert bag(files.read_path(spark, folder).collect()) == bag(lines.collect())
     files.write_path(lines, folder, mode="append")
     assert bag(files.read_path(spark, folder).collect()) == bag(lines.collect() * 2)
+
+
+def test_skew_aware_join_equals_plain_join(spark):
+    from strata.operators import relational as rel
+
+    facts = spark.createDataFrame(
+        [(1 if i % 3 else i, float(i)) for i in range(3000)] + [(None, -1.0)], "k bigint, v double"
+    )
+    dim = spark.createDataFrame([(1, "hot"), (3, "three"), (None, "null key")] + [(i, f"d{i}") for i in range(6, 90, 3)], "k bigint, name string")
+    assert rel.hot_keys(facts, "k", share=0.2, fraction=0.5) == [1]
+    for how in ("left", "inner"):
+        got = rel.skew_aware_join(facts, dim, "k", how, share=0.2)
+        assert bag(got.collect()) == bag(facts.join(dim, "k", how).collect())
