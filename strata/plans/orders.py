@@ -89,27 +89,27 @@ def order_net_changes_between(spark: SparkSession, tables_dir: str, a: int = 100
 
 
 # -- writing the table --------------------------------------------------------------
-def _table(spark: SparkSession, feed: DataFrame, label: str) -> VersionedTable:
-    return VersionedTable(spark, work_dir(spark, label), base_changes=feed)
+def _table(spark: SparkSession, label: str, base: DataFrame | None = None, rows: int | None = None) -> VersionedTable:
+    """A new orders table under the shared folder, its bucket count sized from the rows."""
+    if rows is None:
+        rows = base.count() if base is not None else 0
+    buckets = VersionedTable.buckets_for(rows)
+    return VersionedTable(spark, work_dir(spark, label), key="order_id", base_changes=base, buckets=buckets)
 
 
 def order_delete_where(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delete US orders under 50 from the current table, logging a delete per row."""
-    feed = read_feed(spark, tables_dir)
-    table = _table(spark, feed, "orders-delete")
+    table = _table(spark, "orders-delete", read_feed(spark, tables_dir))
     pred = (F.col("country_code") == F.lit("US")) & (F.col("order_value") < F.lit(50))
-    state, changes = mu.delete_where(table.current(), pred)
-    table.commit(state, changes, "DELETE")
+    table.apply(lambda state: mu.delete_where(state, pred), "DELETE")
     return table.current()
 
 
 def order_update_where(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add 10.00 to orders whose id ends with '1', logging image pairs."""
-    feed = read_feed(spark, tables_dir)
-    table = _table(spark, feed, "orders-update")
+    table = _table(spark, "orders-update", read_feed(spark, tables_dir))
     pred = F.col("order_id").endswith(F.lit("1"))
-    state, changes = mu.update_where(table.current(), {"order_value": F.col("order_value") + F.lit(10)}, pred)
-    table.commit(state, changes, "UPDATE")
+    table.apply(lambda state: mu.update_where(state, {"order_value": F.col("order_value") + F.lit(10)}, pred), "UPDATE")
     return table.current()
 
 
@@ -118,27 +118,33 @@ def _merge_inputs(spark: SparkSession, tables_dir: str):
     target = ch.snapshot(feed, 200, ORDER_COLUMNS)
     later = feed.where(F.col("_commit_version").between(201, 400)).select("order_id").distinct()
     source_all = ch.snapshot(feed, 400, ORDER_COLUMNS)
-    return feed, target, source_all, later
+    return target, source_all, later
+
+
+def _created(spark: SparkSession, label: str, target: DataFrame) -> VersionedTable:
+    table = _table(spark, label, rows=target.count())
+    table.commit(target, target.withColumn("_change_type", F.lit("insert")), "CREATE")
+    return table
 
 
 def order_merge_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the orders changed in versions 201-400 into the table as of 200."""
-    feed, target, source_all, later = _merge_inputs(spark, tables_dir)
+    """Upsert the orders changed in versions 201-400 into the table as of 200.
+
+    Only the buckets holding source keys are read and rewritten.
+    """
+    target, source_all, later = _merge_inputs(spark, tables_dir)
     source = source_all.join(later, "order_id", "left_semi")
-    table = VersionedTable(spark, work_dir(spark, "orders-merge"))
-    table.commit(target, target.withColumn("_change_type", F.lit("insert")), "CREATE")
-    state, changes = mu.merge_upsert(table.current(), source, ["order_id"])
-    table.commit(state, changes, "MERGE")
+    table = _created(spark, "orders-merge", target)
+    scope = [r[0] for r in source.select(table.bucket()).distinct().collect()]
+    table.apply(lambda t: mu.merge_upsert(t, source, ["order_id"]), "MERGE", scope=scope)
     return table.current()
 
 
 def order_merge_full_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sync the table as of 200 to the full extract as of 400; return the change rows."""
-    feed, target, source, _ = _merge_inputs(spark, tables_dir)
-    table = VersionedTable(spark, work_dir(spark, "orders-sync"))
-    table.commit(target, target.withColumn("_change_type", F.lit("insert")), "CREATE")
-    state, changes = mu.merge_upsert(table.current(), source, ["order_id"], delete_missing=True)
-    version = table.commit(state, changes, "MERGE")
+    target, source, _ = _merge_inputs(spark, tables_dir)
+    table = _created(spark, "orders-sync", target)
+    version = table.apply(lambda t: mu.merge_upsert(t, source, ["order_id"], delete_missing=True), "MERGE")
     return table.changes().where(F.col("_commit_version") == version).select(*ORDER_COLUMNS, "_change_type")
 
 
@@ -160,8 +166,7 @@ def order_change_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_retention(spark: SparkSession, tables_dir: str, horizon: int = 300, override: bool = False) -> DataFrame:
     """Expire history before a horizon version; the kept change rows."""
-    feed = read_feed(spark, tables_dir)
-    table = _table(spark, feed, "orders-retention")
+    table = _table(spark, "orders-retention", read_feed(spark, tables_dir))
     return table.expire(horizon, override=override).select(*FEED_COLUMNS)
 
 

@@ -1,45 +1,85 @@
-"""A versioned table over plain Parquet: current state plus an append-only change log.
+"""A versioned table over plain Parquet: bucketed state plus an append-only change log.
 
 Layout under the table's folder::
 
-    state/v=<n>/              the table's rows after version n
-    changes/_commit_version=<n>/  change rows written by version n
-    log/v=<n>/                one audit row: version, time, operation, rows left
-
-Each commit writes its state and its change rows to staging folders and then
-renames them into place, so a reader (or a file stream on ``changes/``) sees
-a version wholly or not at all.  A commit never overwrites the folder it
-reads, which Spark refuses anyway.  An optional base change log (for
-instance a change feed received from elsewhere) holds the versions before
-this table's own first commit.
+    state/v=<n>/_bucket=<b>/       rows of bucket b rewritten by version n
+    manifest/v=<n>/                (bucket, folder) of every non-empty bucket after version n
+    changes/_commit_version=<n>/   change rows written by version n
+    log/v=<n>/                     one audit row: version, time, operation, schema
+
+Rows are spread over a fixed number of buckets by a hash of the key.  A
+commit rewrites only the buckets its change rows touch; the manifest of the
+new version points untouched buckets at the folders of earlier versions, so
+a small merge into a large table writes a small share of it, and every
+version's state stays readable.  Each commit writes to staging folders and
+renames them into place; the change rows of a version appear wholly or not
+at all.  A commit never overwrites a folder it reads.  An optional base
+change log (a change feed received from elsewhere) holds the versions
+before this table's own first commit.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.operators import changes as ch
 from strata.sources import fs
 
+Operation = Callable[[DataFrame], "tuple[DataFrame, DataFrame]"]
+
 
 class ExpiredVersionError(ValueError):
     """The requested version lies before the retention horizon."""
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, base_changes: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        key: str,
+        base_changes: DataFrame | None = None,
+        buckets: int = 64,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.key = key
+        self.buckets = buckets
         self.base = base_changes
+        marker = self._retention()
+        if marker is not None:
+            self.base = self.spark.read.parquet(marker["path"]).select(*self._change_columns_of(marker["path"]))
+
+    @staticmethod
+    def buckets_for(rows: int, rows_per_bucket: int = 2_000_000, most: int = 4096) -> int:
+        """A bucket count giving a few hundred MB of state per bucket folder."""
+        return max(1, min(most, -(-rows // rows_per_bucket)))
+
+    # -- layout ------------------------------------------------------------------
+    def bucket(self, key: Column | None = None) -> Column:
+        """The bucket of a row: a hash of its key, stable across engines' partitioning."""
+        k = F.col(self.key) if key is None else key
+        return F.pmod(F.xxhash64(k), F.lit(self.buckets)).cast("int")
 
-    # -- reading -----------------------------------------------------------------
     def _own_versions(self) -> list[int]:
         return sorted(int(d.split("=", 1)[1]) for d in fs.list_dirs(self.spark, f"{self.root}/log") if d.startswith("v="))
 
+    def _manifest(self, version: int) -> dict[int, str]:
+        rows = self.spark.read.parquet(f"{self.root}/manifest/v={version}").collect()
+        return {int(r["bucket"]): r["path"] for r in rows}
+
+    def _schema(self, version: int) -> StructType:
+        row = self.spark.read.parquet(f"{self.root}/log/v={version}").first()
+        return StructType.fromJson(json.loads(row["schema"]))
+
+    # -- reading -----------------------------------------------------------------
     def latest_version(self) -> int:
         own = self._own_versions()
         if own:
@@ -49,11 +89,19 @@ class VersionedTable:
             return int(v) if v is not None else 0
         return 0
 
-    def horizon(self) -> int | None:
+    def _retention(self) -> dict | None:
+        """The last expiry: horizon, last own version folded, folder of the folded log."""
         marker = f"{self.root}/horizon"
         if not fs.exists(self.spark, marker):
             return None
-        return int(self.spark.read.parquet(marker).first()["horizon"])
+        return self.spark.read.parquet(marker).first().asDict()
+
+    def _change_columns_of(self, path: str) -> list:
+        return self._change_columns(self.spark.read.parquet(path))
+
+    def horizon(self) -> int | None:
+        marker = self._retention()
+        return None if marker is None else int(marker["horizon"])
 
     def changes(self) -> DataFrame:
         """All change rows, base first, as one frame partition-pruned by version."""
@@ -61,6 +109,9 @@ class VersionedTable:
         own = self.spark.read.option("basePath", path).parquet(path) if self._own_versions() else None
         if own is not None:
             own = own.select(*self._change_columns(own))
+            marker = self._retention()
+            if marker is not None:
+                own = own.where(F.col(ch.VERSION) > F.lit(marker["through"]))
         if self.base is None:
             return own
         base = self.base.select(*self._change_columns(self.base))
@@ -71,11 +122,18 @@ class VersionedTable:
         # A version read back from a folder name is typed by inference; pin it.
         return payload + [ch.CHANGE, F.col(ch.VERSION).cast("bigint").alias(ch.VERSION), ch.TIMESTAMP]
 
-    def current(self) -> DataFrame:
+    def current(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The latest state, optionally only the given buckets (only their folders are read)."""
         own = self._own_versions()
-        if own:
-            return self.spark.read.parquet(f"{self.root}/state/v={own[-1]}")
-        return ch.snapshot(self.changes())
+        if not own:
+            state = ch.snapshot(self.changes())
+            return state if buckets is None else state.where(self.bucket().isin(list(buckets)))
+        manifest = self._manifest(own[-1])
+        wanted = sorted(manifest) if buckets is None else sorted(b for b in set(buckets) if b in manifest)
+        schema = self._schema(own[-1])
+        if not wanted:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[manifest[b] for b in wanted])
 
     def as_of(self, version: int) -> DataFrame:
         h = self.horizon()
@@ -86,32 +144,71 @@ class VersionedTable:
     def history(self) -> DataFrame:
         return ch.history(self.changes())
 
+    def audit(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/log")
+
     # -- writing -----------------------------------------------------------------
-    def commit(self, state: DataFrame, changes: DataFrame, operation: str, when: dt.datetime | None = None) -> int:
-        """Write a new version: its state, its change rows and one audit row."""
-        version = self.latest_version() + 1
-        when = when or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    def apply(self, op: Operation, operation: str, scope: Sequence[int] | None = None) -> int:
+        """Run a row-level operator on the current state and commit its result.
+
+        ``op`` maps a state to ``(new_state, change_rows)`` and must act key by
+        key (deletes, updates and merges do).  It first runs over ``scope`` --
+        the buckets the caller knows can change, such as a merge source's --
+        or over everything; its change rows, staged, name the buckets that do
+        change; it then runs again over just those buckets to write them.
+        """
         stage = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        stamped = changes.select(
-            *[c for c in changes.columns],
-            F.lit(version).cast("bigint").alias(ch.VERSION),
+        _, changes = op(self.current(scope))
+        changes.write.parquet(f"{stage}/changes")
+        staged = self.spark.read.parquet(f"{stage}/changes")
+        touched = [r[0] for r in staged.select(self.bucket()).distinct().collect()]
+        if not self._own_versions():
+            touched = list(range(self.buckets))
+        new_state, _ = op(self.current(touched))
+        return self._commit(new_state, stage, touched, operation)
+
+    def commit(self, state: DataFrame, changes: DataFrame, operation: str) -> int:
+        """Commit a whole new state with its change rows (the buckets they touch are rewritten)."""
+        stage = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        changes.write.parquet(f"{stage}/changes")
+        staged = self.spark.read.parquet(f"{stage}/changes")
+        touched = [r[0] for r in staged.select(self.bucket()).distinct().collect()]
+        if not self._own_versions():
+            touched = list(range(self.buckets))
+        return self._commit(state.where(self.bucket().isin(touched)), stage, touched, operation)
+
+    def _commit(self, state: DataFrame, stage: str, touched: Sequence[int], operation: str) -> int:
+        version = self.latest_version() + 1
+        when = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        own = self._own_versions()
+        manifest = self._manifest(own[-1]) if own else {}
+        schema = state.schema
+        state.withColumn("_bucket", self.bucket()).write.partitionBy("_bucket").parquet(f"{stage}/state")
+        staged_changes = self.spark.read.parquet(f"{stage}/changes")
+        staged_changes.select(
+            *staged_changes.columns,
             F.lit(when).cast("timestamp").alias(ch.TIMESTAMP),
-        )
-        state.write.parquet(f"{stage}/state")
-        stamped.drop(ch.VERSION).write.parquet(f"{stage}/changes")
-        rows = self.spark.read.parquet(f"{stage}/state").count()
+        ).write.parquet(f"{stage}/changes_stamped")
+        written = {
+            int(d.split("=", 1)[1]) for d in fs.list_dirs(self.spark, f"{stage}/state") if d.startswith("_bucket=")
+        }
+        state_dir = f"{self.root}/state/v={version}"
+        for b in touched:
+            manifest.pop(b, None)
+        for b in written:
+            manifest[b] = f"{state_dir}/_bucket={b}"
+        self.spark.createDataFrame(sorted(manifest.items()), "bucket int, path string").coalesce(1).write.parquet(f"{stage}/manifest")
         self.spark.createDataFrame(
-            [(version, when, operation, rows)], "version bigint, commit_timestamp timestamp, operation string, live_rows bigint"
+            [(version, when, operation, schema.json())],
+            "version bigint, commit_timestamp timestamp, operation string, schema string",
         ).coalesce(1).write.parquet(f"{stage}/log")
-        fs.rename(self.spark, f"{stage}/state", f"{self.root}/state/v={version}")
-        fs.rename(self.spark, f"{stage}/changes", f"{self.root}/changes/{ch.VERSION}={version}")
+        fs.rename(self.spark, f"{stage}/state", state_dir)
+        fs.rename(self.spark, f"{stage}/manifest", f"{self.root}/manifest/v={version}")
+        fs.rename(self.spark, f"{stage}/changes_stamped", f"{self.root}/changes/{ch.VERSION}={version}")
         fs.rename(self.spark, f"{stage}/log", f"{self.root}/log/v={version}")
         fs.remove_own(self.spark, stage)
         return version
 
-    def audit(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/log")
-
     # -- retention ---------------------------------------------------------------
     def expire(self, horizon: int, safety: dt.timedelta = dt.timedelta(hours=168), override: bool = False) -> DataFrame:
         """Fold every change at or before ``horizon`` into a base snapshot.
@@ -132,8 +229,13 @@ class VersionedTable:
         folded = ch.retain(log, horizon)
         target = f"{self.root}/retained/{uuid.uuid4().hex}"
         folded.write.partitionBy(ch.VERSION).parquet(target)
-        self.spark.createDataFrame([(horizon,)], "horizon bigint").coalesce(1).write.mode("overwrite").parquet(
-            f"{self.root}/horizon"
+        own = self._own_versions()
+        marker = self.spark.createDataFrame(
+            [(horizon, own[-1] if own else -1, target)], "horizon bigint, through bigint, path string"
         )
+        stage = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        marker.coalesce(1).write.parquet(stage)
+        fs.remove_own(self.spark, f"{self.root}/horizon")
+        fs.rename(self.spark, stage, f"{self.root}/horizon")
         self.base = self.spark.read.parquet(target).select(*self._change_columns(folded))
         return self.base

@@ -105,7 +105,7 @@ def test_signed_measures_sum_to_current_counts(feed):
 
 
 def test_retention_keeps_later_states_and_expires_earlier(spark, feed):
-    table = VersionedTable(spark, work_dir(spark, "test-retention"), base_changes=feed)
+    table = VersionedTable(spark, work_dir(spark, "test-retention"), key="order_id", base_changes=feed)
     with pytest.raises(ValueError):
         table.expire(LAST - 1)  # younger than the safety period
     table.expire(6, override=True)

@@ -116,11 +116,10 @@ def test_additive_merge_matches_null_keys_and_keeps_types(spark):
 
 
 def test_versioned_table_commits_state_changes_and_history(spark):
-    table = VersionedTable(spark, work_dir(spark, "test-versioned"))
+    table = VersionedTable(spark, work_dir(spark, "test-versioned"), key="order_id", buckets=4)
     df = spark.createDataFrame([("o1", 10), ("o2", 20), ("o3", 30)], "order_id string, v int")
     table.commit(df, df.withColumn("_change_type", F.lit("insert")), "CREATE")
-    state, changes = mu.delete_where(table.current(), F.col("v") > 15)
-    v2 = table.commit(state, changes, "DELETE")
+    v2 = table.apply(lambda state: mu.delete_where(state, F.col("v") > 15), "DELETE")
     assert v2 == 2
     assert sorted(r["order_id"] for r in table.current().collect()) == ["o1"]
     assert bag(table.as_of(1).collect()) == bag(df.collect())
@@ -128,3 +127,32 @@ def test_versioned_table_commits_state_changes_and_history(spark):
     assert (hist[1]["inserts"], hist[2]["deletes"], hist[2]["live_rows"]) == (3, 2, 1)
     assert bag(ch.snapshot(table.changes()).collect()) == bag(table.current().collect())
     assert [r["operation"] for r in table.audit().orderBy("version").collect()] == ["CREATE", "DELETE"]
+
+
+def test_commits_rewrite_only_touched_buckets(spark):
+    table = VersionedTable(spark, work_dir(spark, "test-buckets"), key="order_id", buckets=16)
+    df = spark.range(2000).select(F.format_string("o%05d", "id").alias("order_id"), F.col("id").alias("v"))
+    table.commit(df, df.withColumn("_change_type", F.lit("insert")), "CREATE")
+    source = spark.createDataFrame([("o00007", -7), ("o99999", 1)], "order_id string, v bigint")
+    scope = [r[0] for r in source.select(table.bucket()).distinct().collect()]
+    v = table.apply(lambda t: mu.merge_upsert(t, source, ["order_id"]), "MERGE", scope=scope)
+    before, after = table._manifest(v - 1), table._manifest(v)
+    rewritten = {b for b in after if after[b] != before.get(b)}
+    assert rewritten == set(scope)
+    got = {r["order_id"]: r["v"] for r in table.current().collect()}
+    assert len(got) == 2001 and got["o00007"] == -7 and got["o99999"] == 1
+    assert bag(table.as_of(v - 1).collect()) == bag(df.collect())
+    assert bag(ch.snapshot(table.changes()).collect()) == bag(table.current().collect())
+
+
+def test_expiry_after_own_commits_keeps_every_change_once(spark):
+    table = VersionedTable(spark, work_dir(spark, "test-expire-own"), key="order_id", buckets=4)
+    df = spark.createDataFrame([("o1", 1), ("o2", 2)], "order_id string, v int")
+    table.commit(df, df.withColumn("_change_type", F.lit("insert")), "CREATE")
+    table.apply(lambda s: mu.update_where(s, {"v": F.col("v") + 1}, F.col("order_id") == "o1"), "UPDATE")
+    table.expire(1, override=True)
+    table.apply(lambda s: mu.delete_where(s, F.col("order_id") == "o2"), "DELETE")
+    reopened = VersionedTable(spark, table.root, key="order_id", buckets=4)
+    for t in (table, reopened):
+        assert bag(ch.snapshot(t.changes()).collect()) == bag([("o1", 2)])
+        assert bag(t.as_of(2).collect()) == bag([("o1", 2), ("o2", 2)])
