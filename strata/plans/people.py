@@ -6,6 +6,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators import access
 from strata.operators import mutations as mu
@@ -42,27 +43,42 @@ def people_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     The target table is created on the first run and merged after; merging
     the same batch again leaves it as it is.
     """
-    ns = catalog.scratch_namespace(spark, "people")
-    table = f"{ns}.people"
-    upsert_people(spark, read_people(spark, tables_dir), read_updates(spark, tables_dir), table)
-    return spark.table(table)
+    table = f"{catalog.scratch_namespace(spark, 'people')}.people"
+    ppl = read_people(spark, tables_dir)
+    upsert_people(spark, ppl, read_updates(spark, tables_dir), table, buckets=catalog.bucket_count(ppl.count()))
+    return spark.table(table).select(*PEOPLE_COLUMNS)
+
+
+BUCKET = "_bucket"
+
 
+def person_bucket(buckets: int):
+    return F.pmod(F.xxhash64(F.col("id_pessoa")), F.lit(buckets)).cast("int")
 
-def upsert_people(spark: SparkSession, people: DataFrame, updates: DataFrame, table: str) -> None:
-    """Create ``table`` from people if missing, then merge the newest update per person."""
+
+def upsert_people(spark: SparkSession, people: DataFrame, updates: DataFrame, table: str, buckets: int = 64) -> None:
+    """Create ``table`` from people if missing, then merge the newest update per person.
+
+    The table is stored in folders by a hash bucket of ``id_pessoa``; a merge
+    reads and rewrites only the buckets holding the batch's people (dynamic
+    partition overwrite from a staged result), however large the table.
+    """
     if not spark.catalog.tableExists(table):
-        catalog.create(people, table)
-    newest = rel.latest_per_key(updates, ["id_pessoa"], "update_date")
-    current = spark.table(table)
+        catalog.create_partitioned(people.withColumn(BUCKET, person_bucket(buckets)), table, BUCKET)
+        catalog.set_property(spark, table, "strata.buckets", str(buckets))
+    stored = spark.table(table)
+    n = int(catalog.get_property(spark, table, "strata.buckets"))
+    newest = rel.latest_per_key(updates, ["id_pessoa"], "update_date").withColumn(BUCKET, person_bucket(n))
+    touched = [r[0] for r in newest.select(BUCKET).distinct().collect()]
+    current = stored.where(F.col(BUCKET).isin(touched)).select(*PEOPLE_COLUMNS)
     taken = ["nome", "sobrenome", "telefone", "pais", "update_date"]
-    source = current.select("id_pessoa", *[c for c in PEOPLE_COLUMNS if c not in taken and c != "id_pessoa"]).join(
-        newest.select("id_pessoa", *taken), "id_pessoa", "right"
-    )
+    kept = [c for c in PEOPLE_COLUMNS if c not in taken and c != "id_pessoa"]
+    source = current.select("id_pessoa", *kept).join(newest.select("id_pessoa", *taken), "id_pessoa", "right")
     state, _ = mu.merge_upsert(current, source.select(*PEOPLE_COLUMNS), ["id_pessoa"])
-    # Spark will not overwrite a table it is reading: stage the state first.
+    # Spark will not overwrite partitions it is reading: stage the merged buckets first.
     stage = work_dir(spark, "people-merge")
-    state.write.parquet(stage)
-    catalog.overwrite(spark.read.parquet(stage), table)
+    state.withColumn(BUCKET, person_bucket(n)).write.parquet(stage)
+    catalog.replace_partitions(spark, table, spark.read.parquet(stage), BUCKET, touched)
 
 
 # -- catalog tables ---------------------------------------------------------------------

@@ -201,3 +201,18 @@ def scratch_namespace(spark: SparkSession, label: str) -> str:
     ns = f"strata_{label}_{run_id()[:10]}"
     ensure_namespace(spark, ns, f"{shared_root(spark)}/strata/warehouse/{ns}.db")
     return ns
+
+
+def set_property(spark: SparkSession, table: str, name: str, value: str) -> None:
+    spark.sql(f"ALTER TABLE {quote(table)} SET TBLPROPERTIES ('{_esc(name)}' = '{_esc(value)}')")
+
+
+def get_property(spark: SparkSession, table: str, name: str) -> str | None:
+    rows = spark.sql(f"SHOW TBLPROPERTIES {quote(table)}").collect()
+    found = [r["value"] for r in rows if r["key"] == name]
+    return found[0] if found else None
+
+
+def bucket_count(rows: int, rows_per_bucket: int = 2_000_000, most: int = 4096) -> int:
+    """How many hash buckets give a few hundred MB of rows per bucket folder."""
+    return max(1, min(most, -(-rows // rows_per_bucket)))

@@ -58,9 +58,11 @@ class VersionedTable:
             self.base = self.spark.read.parquet(marker["path"]).select(*self._change_columns_of(marker["path"]))
 
     @staticmethod
-    def buckets_for(rows: int, rows_per_bucket: int = 2_000_000, most: int = 4096) -> int:
+    def buckets_for(rows: int) -> int:
         """A bucket count giving a few hundred MB of state per bucket folder."""
-        return max(1, min(most, -(-rows // rows_per_bucket)))
+        from strata.sources.catalog import bucket_count
+
+        return bucket_count(rows)
 
     # -- layout ------------------------------------------------------------------
     def bucket(self, key: Column | None = None) -> Column:

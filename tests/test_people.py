@@ -72,12 +72,30 @@ def test_upsert_is_idempotent(spark, town):
 
     t = f"{catalog.scratch_namespace(spark, 'idem')}.people"
     ppl, upd = read_table(spark, town, "people"), read_table(spark, town, "people_updates")
-    people.upsert_people(spark, ppl, upd, t)
+    people.upsert_people(spark, ppl, upd, t, buckets=8)
     first = bag(spark.table(t).collect())
-    people.upsert_people(spark, ppl, upd, t)
+    people.upsert_people(spark, ppl, upd, t, buckets=8)
     assert bag(spark.table(t).collect()) == first
 
 
+def test_upsert_rewrites_only_touched_buckets(spark, town):
+    import os
+
+    from strata.session import read_table
+
+    t = f"{catalog.scratch_namespace(spark, 'touch')}.people"
+    ppl = read_table(spark, town, "people")
+    upd = read_table(spark, town, "people_updates").where("id_pessoa = 2")
+    people.upsert_people(spark, ppl, upd.limit(0), t, buckets=8)
+    location = catalog.table_location(spark, t).replace("file:", "")
+    stamp = {d: os.path.getmtime(os.path.join(location, d)) for d in os.listdir(location) if d.startswith("_bucket=")}
+    people.upsert_people(spark, ppl, upd, t, buckets=8)
+    changed = {d for d in os.listdir(location) if d.startswith("_bucket=") and os.path.getmtime(os.path.join(location, d)) != stamp.get(d)}
+    assert len(changed) == 1
+    rows = {r["id_pessoa"]: r["update_date"] for r in spark.table(t).collect()}
+    assert rows[2] == "2024-03-01 00:00:00" and len(rows) == 6
+
+
 @pytest.mark.parametrize(
     "viewer,ids",
     [("br@x", [1]), ("us@x", [2]), ("both@x", [1, 2]), ("boss@x", [1, 2, 3, 4, 5, 6]), ("Br@x", [2]), ("nobody", [])],
