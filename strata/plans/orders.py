@@ -170,7 +170,7 @@ def order_retention(spark: SparkSession, tables_dir: str, horizon: int = 300, ov
     return table.expire(horizon, override=override).select(*FEED_COLUMNS)
 
 
-# -- reference SQL (DuckDB dialect, raw tables as views under their names) ----------
+# -- expected-result SQL (DuckDB dialect, raw tables as views under their names) ----------
 _WEIGHT = (
     "CASE WHEN _change_type IN ('insert', 'update_postimage') THEN 1 "
     "WHEN _change_type IN ('delete', 'update_preimage') THEN -1 END"

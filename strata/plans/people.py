@@ -227,7 +227,7 @@ def rename_by_mapping(spark: SparkSession, tables_dir: str, mapping: Mapping[str
     return names.column_listing(spark, renamed)
 
 
-# -- reference SQL (DuckDB dialect, raw tables as views under their names) ----------------------
+# -- expected-result SQL (DuckDB dialect, raw tables as views under their names) ----------------------
 VISIBLE_ROWS_PER_LOGIN_SQL = """
 SELECT l.login,
        CAST((SELECT COUNT(*) FROM people p

@@ -246,7 +246,7 @@ def read_daily_documents(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# -- reference SQL (DuckDB dialect, raw tables as views under their names) ----------------------
+# -- expected-result SQL (DuckDB dialect, raw tables as views under their names) ----------------------
 def _dec(expr: str, p: int, s: int) -> str:
     t = f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
     pattern = "[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?"

@@ -282,7 +282,7 @@ def purchase_format_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame
     return rel.union_by_name(profiles)
 
 
-# -- reference SQL (DuckDB dialect, raw tables as views under their names) ----------------------
+# -- expected-result SQL (DuckDB dialect, raw tables as views under their names) ----------------------
 _UTC_MONTH = "strftime(compra_ts AT TIME ZONE 'UTC', '%Y_%m')"
 
 PURCHASES_BY_COUNTRY_SQL = "SELECT * FROM purchase_lines WHERE pais = 'BR'"

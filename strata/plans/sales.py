@@ -151,7 +151,7 @@ def csv_sales_to_silver(spark: SparkSession, tables_dir: str, data_source: str =
     return spark.table(f"{ns}.sales_silver")
 
 
-# -- reference SQL (DuckDB dialect, raw tables as views under their names) ----------------------
+# -- expected-result SQL (DuckDB dialect, raw tables as views under their names) ----------------------
 def _whole(col: str, typ: str = "BIGINT") -> str:
     t = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
     return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS {typ}) END"

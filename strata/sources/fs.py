@@ -22,54 +22,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
-    """Data files directly inside a folder (hidden and marker files skipped)."""
-    fs, p, _ = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isFile() and not name.startswith(("_", ".")) and name.endswith(suffix):
-            out.append(st.getPath().toString())
-    return sorted(out)
-
-
-def list_files_recursive(spark: SparkSession, folder: str) -> list[str]:
-    """Every data file under a folder, in one recursive listing."""
-    fs, p, _ = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    it = fs.listFiles(p, True)
-    out = []
-    while it.hasNext():
-        path = it.next().getPath()
-        if not path.getName().startswith(("_", ".")):
-            out.append(path.toString())
-    return out
-
-
-def rename_many(spark: SparkSession, moves: list[tuple[str, str]], threads: int = 16) -> None:
-    """Move many files into place; the metadata calls run on a few driver threads."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    if not moves:
-        return
-    fs, _, jvm = _fs(spark, moves[0][0])
-    parents = {jvm.org.apache.hadoop.fs.Path(d).getParent().toString() for _, d in moves}
-
-    def mkdir(p: str) -> None:
-        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(p))
-
-    def move(m: tuple[str, str]) -> None:
-        if not fs.rename(jvm.org.apache.hadoop.fs.Path(m[0]), jvm.org.apache.hadoop.fs.Path(m[1])):
-            raise OSError(f"could not move {m[0]} to {m[1]}")
-
-    with ThreadPoolExecutor(threads) as pool:
-        list(pool.map(mkdir, sorted(parents)))
-        list(pool.map(move, moves))
-
-
 def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     fs, p, _ = _fs(spark, folder)
     if not fs.exists(p):

@@ -91,12 +91,15 @@ class VersionedTable:
             return int(v) if v is not None else 0
         return 0
 
+    def _expiries(self) -> list[int]:
+        return sorted(int(d.split("=", 1)[1]) for d in fs.list_dirs(self.spark, f"{self.root}/expiry") if d.startswith("n="))
+
     def _retention(self) -> dict | None:
         """The last expiry: horizon, last own version folded, folder of the folded log."""
-        marker = f"{self.root}/horizon"
-        if not fs.exists(self.spark, marker):
+        done = self._expiries()
+        if not done:
             return None
-        return self.spark.read.parquet(marker).first().asDict()
+        return self.spark.read.parquet(f"{self.root}/expiry/n={done[-1]}").first().asDict()
 
     def _change_columns_of(self, path: str) -> list:
         return self._change_columns(self.spark.read.parquet(path))
@@ -237,7 +240,7 @@ class VersionedTable:
         )
         stage = f"{self.root}/_staging/{uuid.uuid4().hex}"
         marker.coalesce(1).write.parquet(stage)
-        fs.remove_own(self.spark, f"{self.root}/horizon")
-        fs.rename(self.spark, stage, f"{self.root}/horizon")
+        done = self._expiries()
+        fs.rename(self.spark, stage, f"{self.root}/expiry/n={done[-1] + 1 if done else 0}")
         self.base = self.spark.read.parquet(target).select(*self._change_columns(folded))
         return self.base
