@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import changes as ch
 from strata.operators import mutations as mu
-from strata.session import prepare, read_table, work_dir
+from strata.session import prepare, read_table, shared_root, work_dir
 from strata.sources.versioned import VersionedTable
 
 ORDER_COLUMNS = ["order_id", "client_id", "order_value", "order_date", "country_code"]
@@ -114,10 +114,16 @@ def order_update_where(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _merge_inputs(spark: SparkSession, tables_dir: str):
+    """Target (state at 200) and source (state at 400), each aggregated from the feed once.
+
+    Both feed several actions (size, scope, checks, two passes of the merge),
+    so they are checkpointed to the shared folder instead of re-aggregated.
+    """
+    shared_root(spark)
     feed = read_feed(spark, tables_dir)
-    target = ch.snapshot(feed, 200, ORDER_COLUMNS)
+    target = ch.snapshot(feed, 200, ORDER_COLUMNS).checkpoint()
     later = feed.where(F.col("_commit_version").between(201, 400)).select("order_id").distinct()
-    source_all = ch.snapshot(feed, 400, ORDER_COLUMNS)
+    source_all = ch.snapshot(feed, 400, ORDER_COLUMNS).checkpoint()
     return target, source_all, later
 
 
@@ -133,7 +139,7 @@ def order_merge_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     Only the buckets holding source keys are read and rewritten.
     """
     target, source_all, later = _merge_inputs(spark, tables_dir)
-    source = source_all.join(later, "order_id", "left_semi")
+    source = source_all.join(later, "order_id", "left_semi").checkpoint()
     table = _created(spark, "orders-merge", target)
     scope = [r[0] for r in source.select(table.bucket()).distinct().collect()]
     table.apply(lambda t: mu.merge_upsert(t, source, ["order_id"]), "MERGE", scope=scope)

@@ -162,38 +162,49 @@ class VersionedTable:
         or over everything; its change rows, staged, name the buckets that do
         change; it then runs again over just those buckets to write them.
         """
-        stage = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        _, changes = op(self.current(scope))
-        changes.write.parquet(f"{stage}/changes")
-        staged = self.spark.read.parquet(f"{stage}/changes")
-        touched = [r[0] for r in staged.select(self.bucket()).distinct().collect()]
-        if not self._own_versions():
+        stage, when = self._stage()
+        first_commit = not self._own_versions()
+        target = self.current(scope)
+        if first_commit:
+            # The state is aggregated from the base log: compute it once for both passes.
+            from strata.session import shared_root
+
+            shared_root(self.spark)
+            target = target.checkpoint()
+        _, changes = op(target)
+        staged = self._stage_changes(changes, stage, when)
+        if first_commit:
             touched = list(range(self.buckets))
-        new_state, _ = op(self.current(touched))
-        return self._commit(new_state, stage, touched, operation)
+            new_state, _ = op(target)
+        else:
+            touched = [r[0] for r in staged.select(self.bucket()).distinct().collect()]
+            new_state, _ = op(self.current(touched))
+        return self._commit(new_state, stage, when, touched, operation)
 
     def commit(self, state: DataFrame, changes: DataFrame, operation: str) -> int:
         """Commit a whole new state with its change rows (the buckets they touch are rewritten)."""
-        stage = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        changes.write.parquet(f"{stage}/changes")
-        staged = self.spark.read.parquet(f"{stage}/changes")
-        touched = [r[0] for r in staged.select(self.bucket()).distinct().collect()]
-        if not self._own_versions():
+        stage, when = self._stage()
+        staged = self._stage_changes(changes, stage, when)
+        if self._own_versions():
+            touched = [r[0] for r in staged.select(self.bucket()).distinct().collect()]
+            state = state.where(self.bucket().isin(touched))
+        else:
             touched = list(range(self.buckets))
-        return self._commit(state.where(self.bucket().isin(touched)), stage, touched, operation)
+        return self._commit(state, stage, when, touched, operation)
+
+    def _stage(self) -> tuple[str, dt.datetime]:
+        return f"{self.root}/_staging/{uuid.uuid4().hex}", dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+    def _stage_changes(self, changes: DataFrame, stage: str, when: dt.datetime) -> DataFrame:
+        changes.withColumn(ch.TIMESTAMP, F.lit(when).cast("timestamp")).write.parquet(f"{stage}/changes")
+        return self.spark.read.parquet(f"{stage}/changes")
 
-    def _commit(self, state: DataFrame, stage: str, touched: Sequence[int], operation: str) -> int:
+    def _commit(self, state: DataFrame, stage: str, when: dt.datetime, touched: Sequence[int], operation: str) -> int:
         version = self.latest_version() + 1
-        when = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         own = self._own_versions()
         manifest = self._manifest(own[-1]) if own else {}
         schema = state.schema
         state.withColumn("_bucket", self.bucket()).write.partitionBy("_bucket").parquet(f"{stage}/state")
-        staged_changes = self.spark.read.parquet(f"{stage}/changes")
-        staged_changes.select(
-            *staged_changes.columns,
-            F.lit(when).cast("timestamp").alias(ch.TIMESTAMP),
-        ).write.parquet(f"{stage}/changes_stamped")
         written = {
             int(d.split("=", 1)[1]) for d in fs.list_dirs(self.spark, f"{stage}/state") if d.startswith("_bucket=")
         }
@@ -209,7 +220,7 @@ class VersionedTable:
         ).coalesce(1).write.parquet(f"{stage}/log")
         fs.rename(self.spark, f"{stage}/state", state_dir)
         fs.rename(self.spark, f"{stage}/manifest", f"{self.root}/manifest/v={version}")
-        fs.rename(self.spark, f"{stage}/changes_stamped", f"{self.root}/changes/{ch.VERSION}={version}")
+        fs.rename(self.spark, f"{stage}/changes", f"{self.root}/changes/{ch.VERSION}={version}")
         fs.rename(self.spark, f"{stage}/log", f"{self.root}/log/v={version}")
         fs.remove_own(self.spark, stage)
         return version
