@@ -147,8 +147,12 @@ def _running(col: str) -> Column:
     return F.sum(col).over(w)
 
 
-def history(changes: DataFrame) -> DataFrame:
-    """One row per version: commit time, inserts, deletes, updates and live rows after it."""
+def history(changes: DataFrame, commits: DataFrame | None = None) -> DataFrame:
+    """One row per version: commit time, inserts, deletes, updates and live rows after it.
+
+    ``commits`` (version, commit_timestamp) adds versions that wrote no change
+    rows -- a delete matching nothing still shows, with zero counts.
+    """
     sign = change_sign(CHANGE)
     pv = changes.groupBy(F.col(VERSION).alias("version")).agg(
         F.max(TIMESTAMP).alias("commit_timestamp"),
@@ -157,6 +161,13 @@ def history(changes: DataFrame) -> DataFrame:
         F.count_if(F.col(CHANGE) == POSTIMAGE).cast("bigint").alias("updates"),
         F.coalesce(F.sum(sign), F.lit(0)).cast("bigint").alias("net_rows"),
     )
+    if commits is not None:
+        c = commits.select(F.col("version").cast("bigint").alias("version"), F.col("commit_timestamp").alias("_ts"))
+        pv = pv.join(c, "version", "full_outer").select(
+            "version",
+            F.coalesce("commit_timestamp", "_ts").alias("commit_timestamp"),
+            *[F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias(k) for k in ("inserts", "deletes", "updates", "net_rows")],
+        )
     return pv.select(
         "version",
         "commit_timestamp",

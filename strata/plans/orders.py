@@ -154,6 +154,35 @@ def order_merge_full_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.changes().where(F.col("_commit_version") == version).select(*ORDER_COLUMNS, "_change_type")
 
 
+def orders_write_history(spark: SparkSession, tables_dir: str, restore_from: int = 390) -> DataFrame:
+    """Three writes on the current orders table, then its history with each write's operation.
+
+    The writes: delete US orders under 50; add 10.00 to orders whose id ends
+    with '1'; and restore every order changed after version ``restore_from``
+    to its image at that version (an upsert from the table as of then).  The
+    result lists this table's own versions: operation, inserts, deletes,
+    updates and live rows after each.
+    """
+    feed = read_feed(spark, tables_dir)
+    table = _table(spark, "orders-history", feed)
+    first = table.latest_version() + 1
+    table.apply(
+        lambda s: mu.delete_where(s, (F.col("country_code") == F.lit("US")) & (F.col("order_value") < F.lit(50))), "DELETE"
+    )
+    table.apply(
+        lambda s: mu.update_where(s, {"order_value": F.col("order_value") + F.lit(10)}, F.col("order_id").endswith(F.lit("1"))),
+        "UPDATE",
+    )
+    shared_root(spark)
+    changed = feed.where(F.col("_commit_version") > F.lit(restore_from)).select("order_id").distinct()
+    then = ch.snapshot(feed, restore_from, ORDER_COLUMNS).join(changed, "order_id", "left_semi").checkpoint()
+    scope = [r[0] for r in then.select(table.bucket()).distinct().collect()]
+    table.apply(lambda t: mu.merge_upsert(t, then, ["order_id"]), "RESTORE", scope=scope)
+    ops = table.audit().select("version", "operation")
+    hist = table.history().where(F.col("version") >= F.lit(first))
+    return hist.join(ops, "version").select("version", "operation", "inserts", "deletes", "updates", "live_rows")
+
+
 def order_change_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the feed's writes on an empty table and record the change rows produced.
 

@@ -147,7 +147,9 @@ class VersionedTable:
         return ch.snapshot(self.changes(), version)
 
     def history(self) -> DataFrame:
-        return ch.history(self.changes())
+        """Every version with its counts, including own commits that changed no row."""
+        commits = self.audit().select("version", "commit_timestamp") if self._own_versions() else None
+        return ch.history(self.changes(), commits)
 
     def audit(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/log")

@@ -156,3 +156,25 @@ def test_expiry_after_own_commits_keeps_every_change_once(spark):
     for t in (table, reopened):
         assert bag(ch.snapshot(t.changes()).collect()) == bag([("o1", 2)])
         assert bag(t.as_of(2).collect()) == bag([("o1", 2), ("o2", 2)])
+
+
+def test_write_history_lists_each_commit(spark, tables):
+    from strata.plans import orders
+    from tests.feed_sim import FEED_DDL, simulate
+
+    feed_rows, states = simulate(seed=5, versions=10)
+    d = tables(order_feed=spark.createDataFrame(feed_rows, FEED_DDL))
+    hist = orders.orders_write_history(spark, d, restore_from=6).orderBy("version").collect()
+    assert [r["operation"] for r in hist] == ["DELETE", "UPDATE", "RESTORE"]
+    current = states[10]
+    doomed = [r for r in current if r[4] == "US" and r[2] is not None and r[2] < 50]
+    assert hist[0]["deletes"] == len(doomed) and hist[0]["inserts"] == 0
+    left = [r for r in current if r not in doomed]
+    assert hist[1]["updates"] == sum(r[0].endswith("1") for r in left)
+    assert hist[0]["live_rows"] == hist[1]["live_rows"] == len(left)
+    changed = {r[0] for r in feed_rows if r[6] > 6}
+    restored = [r for r in states[6] if r[0] in changed]
+    live = {r[0] for r in left}
+    assert hist[2]["updates"] == sum(r[0] in live for r in restored)
+    assert hist[2]["inserts"] == sum(r[0] not in live for r in restored)
+    assert hist[2]["live_rows"] == len(live | {r[0] for r in restored})
