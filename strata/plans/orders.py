@@ -393,3 +393,26 @@ def orders_table_define(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # A streamed rollup keeps every group that ever received a change row, at 0 once emptied.
 ORDER_ROLLUP_STREAM_SQL = _ROLLUP.format(w=_WEIGHT, cond="TRUE")
+
+ORDERS_WRITE_HISTORY_SQL = f"""
+WITH cur AS ({_CURRENT}),
+kept AS (SELECT * FROM cur WHERE NOT COALESCE(country_code = 'US' AND order_value < 50, FALSE)),
+changed AS (SELECT DISTINCT order_id FROM order_feed WHERE _commit_version > 390),
+restored AS (SELECT * FROM ({_STATE_AT.format(w=_WEIGHT, v=390)}) WHERE order_id IN (SELECT order_id FROM changed)),
+last AS (SELECT MAX(_commit_version) AS v FROM order_feed),
+n AS (
+  SELECT (SELECT COUNT(*) FROM cur) AS cur_rows,
+         (SELECT COUNT(*) FROM kept) AS kept_rows,
+         (SELECT COUNT(*) FROM kept WHERE order_id LIKE '%1') AS updated,
+         (SELECT COUNT(*) FROM restored WHERE order_id IN (SELECT order_id FROM kept)) AS matched,
+         (SELECT COUNT(*) FROM restored WHERE order_id NOT IN (SELECT order_id FROM kept)) AS added
+)
+SELECT CAST(last.v + 1 AS BIGINT) AS version, 'DELETE' AS operation, CAST(0 AS BIGINT) AS inserts,
+       CAST(cur_rows - kept_rows AS BIGINT) AS deletes, CAST(0 AS BIGINT) AS updates, CAST(kept_rows AS BIGINT) AS live_rows
+FROM n, last
+UNION ALL
+SELECT CAST(last.v + 2 AS BIGINT), 'UPDATE', 0, 0, CAST(updated AS BIGINT), CAST(kept_rows AS BIGINT) FROM n, last
+UNION ALL
+SELECT CAST(last.v + 3 AS BIGINT), 'RESTORE', CAST(added AS BIGINT), 0, CAST(matched AS BIGINT), CAST(kept_rows + added AS BIGINT)
+FROM n, last
+"""

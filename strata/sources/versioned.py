@@ -147,9 +147,19 @@ class VersionedTable:
         return ch.snapshot(self.changes(), version)
 
     def history(self) -> DataFrame:
-        """Every version with its counts, including own commits that changed no row."""
-        commits = self.audit().select("version", "commit_timestamp") if self._own_versions() else None
-        return ch.history(self.changes(), commits)
+        """Every version with its counts, including own commits that changed no row.
+
+        For this table's own commits the live rows are those recorded at commit
+        time (the materialized state's size); earlier versions sum the log.
+        """
+        if not self._own_versions():
+            return ch.history(self.changes())
+        audit = self.audit().select("version", "commit_timestamp", F.col("live_rows").alias("_live"))
+        hist = ch.history(self.changes(), audit.select("version", "commit_timestamp"))
+        return hist.join(audit.select("version", "_live"), "version", "left").select(
+            "version", "commit_timestamp", "inserts", "deletes", "updates",
+            F.coalesce(F.col("_live"), F.col("live_rows")).alias("live_rows"),
+        )
 
     def audit(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/log")
@@ -216,9 +226,15 @@ class VersionedTable:
         for b in written:
             manifest[b] = f"{state_dir}/_bucket={b}"
         self.spark.createDataFrame(sorted(manifest.items()), "bucket int, path string").coalesce(1).write.parquet(f"{stage}/manifest")
+        if own:
+            before = self.audit().where(F.col("version") == F.lit(own[-1])).first()["live_rows"]
+            net = self.spark.read.parquet(f"{stage}/changes").agg(F.sum(ch.change_sign(ch.CHANGE))).first()[0]
+            live = int(before) + int(net or 0)
+        else:
+            live = self.spark.read.parquet(f"{stage}/state").count()
         self.spark.createDataFrame(
-            [(version, when, operation, schema.json())],
-            "version bigint, commit_timestamp timestamp, operation string, schema string",
+            [(version, when, operation, live, schema.json())],
+            "version bigint, commit_timestamp timestamp, operation string, live_rows bigint, schema string",
         ).coalesce(1).write.parquet(f"{stage}/log")
         fs.rename(self.spark, f"{stage}/state", state_dir)
         fs.rename(self.spark, f"{stage}/manifest", f"{self.root}/manifest/v={version}")
