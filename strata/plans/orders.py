@@ -19,6 +19,7 @@ FEED_COLUMNS = ORDER_COLUMNS + ["_change_type", "_commit_version", "_commit_time
 
 
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw orders change feed, its eight columns."""
     prepare(spark)
     return read_table(spark, tables_dir, "order_feed").select(*FEED_COLUMNS)
 

@@ -22,11 +22,13 @@ UPDATE_COLUMNS = ["id_pessoa", "nome", "sobrenome", "telefone", "pais", "update_
 
 
 def read_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw people table."""
     prepare(spark)
     return read_table(spark, tables_dir, "people").select(*PEOPLE_COLUMNS)
 
 
 def read_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw person update batches."""
     prepare(spark)
     return read_table(spark, tables_dir, "people_updates").select(*UPDATE_COLUMNS)
 

@@ -27,6 +27,7 @@ LINEAGE = ["input_file_path", "ingestion_ts", "batch_id", "data_source"]
 
 
 def read_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw purchase file landings: path, text, landing time, source."""
     prepare(spark)
     return read_table(spark, tables_dir, "purchase_files").select("file_path", "payload", "landed_at", "data_source")
 

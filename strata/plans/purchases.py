@@ -22,6 +22,7 @@ LINE_COLUMNS = ["compra_id", "id_pessoa", "id_product", "compra_ts", "valor", "p
 
 
 def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw purchase lines, their seven columns."""
     prepare(spark)
     return read_table(spark, tables_dir, "purchase_lines").select(*LINE_COLUMNS)
 

@@ -35,6 +35,7 @@ SILVER_COMMENTS = {
 
 
 def read_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw sales rows as landed from CSV, every field as text."""
     prepare(spark)
     return read_table(spark, tables_dir, "sale_csv").select(*RAW_COLUMNS)
 
