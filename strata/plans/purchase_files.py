@@ -128,12 +128,24 @@ def load_bronze(spark: SparkSession, landing: str, table: str, data_source: str,
     catalog.append(stamped.select("value", *LINEAGE), table)
 
 
-def merge_silver(spark: SparkSession, bronze_table: str, silver_table: str, batch_id: str | None = None) -> None:
+BUCKET = "_bucket"
+
+
+def purchase_bucket(buckets: int):
+    return F.pmod(F.xxhash64(F.col("compra_id")), F.lit(buckets)).cast("int")
+
+
+def merge_silver(
+    spark: SparkSession, bronze_table: str, silver_table: str, batch_id: str | None = None, buckets: int | None = None
+) -> None:
     """Flatten bronze rows (those of one load run when ``batch_id`` is given) and merge
     them into silver on (compra_id, item_position).
 
-    The first run creates silver; later runs upsert, so files loaded again add
-    and change nothing.
+    The first run creates silver, stored in folders by a hash bucket of
+    ``compra_id``; later runs upsert, so files loaded again add and change
+    nothing.  Usually every incoming key is new (bronze drops files loaded
+    before) and the merge is an append; otherwise only the buckets of the
+    incoming purchases are read, merged and rewritten.
     """
     bronze = spark.table(bronze_table)
     if batch_id is not None:
@@ -143,20 +155,28 @@ def merge_silver(spark: SparkSession, bronze_table: str, silver_table: str, batc
     lineage = bronze.select(*LINEAGE)
     rows = items.join(lineage, "input_file_path").select(*SILVER_COLUMNS, *LINEAGE)
     rows = rel.latest_per_key(rows, ["compra_id", "item_position"], "input_file_path")
+    stage = work_dir(spark, "silver-rows")
+    rows.write.parquet(stage)
+    rows = spark.read.parquet(stage)
     if not spark.catalog.tableExists(silver_table):
-        catalog.create(rows, silver_table)
+        n = buckets or catalog.bucket_count(rows.count())
+        catalog.create_partitioned(rows.withColumn(BUCKET, purchase_bucket(n)), silver_table, BUCKET)
+        catalog.set_property(spark, silver_table, "strata.buckets", str(n))
         return
-    # Usually every key is new (bronze drops files loaded before): then the
-    # merge is an append, found by a semi join on the two key columns alone.
-    keys = spark.table(silver_table).select(F.col("compra_id").alias("_c"), F.col("item_position").alias("_p"))
+    n = int(catalog.get_property(spark, silver_table, "strata.buckets"))
+    rows = rows.withColumn(BUCKET, purchase_bucket(n))
+    touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+    current = spark.table(silver_table).where(F.col(BUCKET).isin(touched))
+    keys = current.select(F.col("compra_id").alias("_c"), F.col("item_position").alias("_p"))
     hits = rows.join(keys, F.col("compra_id").eqNullSafe(F.col("_c")) & (F.col("item_position") == F.col("_p")), "left_semi")
     if not hits.limit(1).collect():
-        catalog.append(rows, silver_table)
+        rows.select(*spark.table(silver_table).columns).write.mode("append").insertInto(silver_table)
         return
-    state, _ = mu.merge_upsert(spark.table(silver_table), rows, ["compra_id", "item_position"], null_safe=True)
-    stage = work_dir(spark, "silver-merge")
-    state.write.parquet(stage)
-    catalog.overwrite(spark.read.parquet(stage), silver_table)
+    data = [*SILVER_COLUMNS, *LINEAGE]
+    state, _ = mu.merge_upsert(current.select(*data), rows.select(*data), ["compra_id", "item_position"], null_safe=True)
+    merged = work_dir(spark, "silver-merge")
+    state.withColumn(BUCKET, purchase_bucket(n)).write.parquet(merged)
+    catalog.replace_partitions(spark, silver_table, spark.read.parquet(merged), BUCKET, touched)
 
 
 def json_purchases_to_silver(spark: SparkSession, tables_dir: str, data_source: str = "purchase_json") -> DataFrame:
@@ -168,7 +188,7 @@ def json_purchases_to_silver(spark: SparkSession, tables_dir: str, data_source:
     batch, now = run_id(), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     load_bronze(spark, f"{root}/landing", f"{ns}.purchases_bronze", data_source, batch, now)
     merge_silver(spark, f"{ns}.purchases_bronze", f"{ns}.purchases_silver", batch)
-    return spark.table(f"{ns}.purchases_silver")
+    return spark.table(f"{ns}.purchases_silver").select(*SILVER_COLUMNS, *LINEAGE)
 
 
 def buyer_profile(silver: DataFrame) -> DataFrame:

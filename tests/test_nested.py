@@ -151,6 +151,14 @@ def test_silver_merge_is_repeatable(spark, landed):
     # reloading the whole bronze table merges on the keys and still adds nothing
     pf.merge_silver(spark, f"{ns}.bronze", f"{ns}.silver")
     assert spark.table(f"{ns}.silver").count() == want
+    # a purchase landed again under a new path replaces its items in place
+    again = [("/landing/compras/2024-02-01/z.json", json.dumps(DOC_A[:1], ensure_ascii=False), T(2024, 2, 1), "app")]
+    pf.land_purchase_files(spark.createDataFrame(again, FILES), f"{root}/landing")
+    pf.load_bronze(spark, f"{root}/landing", f"{ns}.bronze", "app", "run3", now)
+    pf.merge_silver(spark, f"{ns}.bronze", f"{ns}.silver", "run3")
+    rows = spark.table(f"{ns}.silver").collect()
+    assert len(rows) == want
+    assert {r["input_file_path"] for r in rows if r["compra_id"] == "a1"} == {"/landing/compras/2024-02-01/z.json"}
 
 
 def test_gold_profile_and_schema_check(spark, landed):
