@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import changes as ch
+from strata.operators import cleaning
 from strata.operators import mutations as mu
 from strata.session import prepare, read_table, shared_root, work_dir
 from strata.sources.versioned import VersionedTable
@@ -42,7 +43,7 @@ def order_signed_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_fill_null_client(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change rows with a missing client shown as 'IS_NULL'."""
-    return read_feed(spark, tables_dir).fillna("IS_NULL", subset=["client_id"])
+    return cleaning.fill_nulls(read_feed(spark, tables_dir), "IS_NULL", ["client_id"])
 
 
 def orders_as_of_version(spark: SparkSession, tables_dir: str, version: int = 200) -> DataFrame:
