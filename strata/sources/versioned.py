@@ -2,18 +2,19 @@
 
 Layout under the table's folder::
 
-    state/v=<n>/_bucket=<b>/       rows of bucket b rewritten by version n
-    manifest/v=<n>/                (bucket, folder) of every non-empty bucket after version n
-    changes/_commit_version=<n>/   change rows written by version n
-    log/v=<n>/                     one audit row: version, time, operation, schema
+    state/v=<n>-<a>/_bucket=<b>/             rows of bucket b rewritten by version n
+    manifest/v=<n>-<a>/                      (bucket, folder) of every non-empty bucket after n
+    changes/_commit_version=<n>/attempt=<a>/ change rows written by version n
+    log/v=<n>/                               one audit row: version, attempt, time, operation, ...
 
 Rows are spread over a fixed number of buckets by a hash of the key.  A
 commit rewrites only the buckets its change rows touch; the manifest of the
 new version points untouched buckets at the folders of earlier versions, so
 a small merge into a large table writes a small share of it, and every
-version's state stays readable.  Each commit writes to staging folders and
-renames them into place; the change rows of a version appear wholly or not
-at all.  A commit never overwrites a folder it reads.  An optional base
+version's state stays readable.  Each commit attempt writes under its own
+attempt id and renames its log row into place last: that rename is the
+commit.  Readers take only the attempt a log row names, so an attempt that
+died half way leaves folders nobody reads and never blocks a retry.  A commit never overwrites a folder it reads.  An optional base
 change log (a change feed received from elsewhere) holds the versions
 before this table's own first commit.
 """
@@ -73,8 +74,15 @@ class VersionedTable:
     def _own_versions(self) -> list[int]:
         return sorted(int(d.split("=", 1)[1]) for d in fs.list_dirs(self.spark, f"{self.root}/log") if d.startswith("v="))
 
+    def _attempts(self) -> dict[int, str]:
+        """Committed version -> attempt id, from the log (one small row per version)."""
+        if not self._own_versions():
+            return {}
+        return {int(r["version"]): r["attempt"] for r in self.audit().select("version", "attempt").collect()}
+
     def _manifest(self, version: int) -> dict[int, str]:
-        rows = self.spark.read.parquet(f"{self.root}/manifest/v={version}").collect()
+        attempt = self._attempts()[version]
+        rows = self.spark.read.parquet(f"{self.root}/manifest/v={version}-{attempt}").collect()
         return {int(r["bucket"]): r["path"] for r in rows}
 
     def _schema(self, version: int) -> StructType:
@@ -111,9 +119,14 @@ class VersionedTable:
     def changes(self) -> DataFrame:
         """All change rows, base first, as one frame partition-pruned by version."""
         path = f"{self.root}/changes"
-        own = self.spark.read.option("basePath", path).parquet(path) if self._own_versions() else None
-        if own is not None:
-            own = own.select(*self._change_columns(own))
+        attempts = self._attempts()
+        own = None
+        if attempts:
+            # Partition filter on (version, attempt): folders of uncommitted attempts are pruned at listing.
+            committed = [f"{v}-{a}" for v, a in attempts.items()]
+            own = self.spark.read.option("basePath", path).parquet(path)
+            own = own.where(F.concat_ws("-", F.col(ch.VERSION).cast("string"), F.col("attempt")).isin(committed))
+            own = own.drop("attempt").select(*self._change_columns(own.drop("attempt")))
             marker = self._retention()
             if marker is not None:
                 own = own.where(F.col(ch.VERSION) > F.lit(marker["through"]))
@@ -220,7 +233,8 @@ class VersionedTable:
         written = {
             int(d.split("=", 1)[1]) for d in fs.list_dirs(self.spark, f"{stage}/state") if d.startswith("_bucket=")
         }
-        state_dir = f"{self.root}/state/v={version}"
+        attempt = uuid.uuid4().hex[:12]
+        state_dir = f"{self.root}/state/v={version}-{attempt}"
         for b in touched:
             manifest.pop(b, None)
         for b in written:
@@ -233,12 +247,12 @@ class VersionedTable:
         else:
             live = self.spark.read.parquet(f"{stage}/state").count()
         self.spark.createDataFrame(
-            [(version, when, operation, live, schema.json())],
-            "version bigint, commit_timestamp timestamp, operation string, live_rows bigint, schema string",
+            [(version, attempt, when, operation, live, schema.json())],
+            "version bigint, attempt string, commit_timestamp timestamp, operation string, live_rows bigint, schema string",
         ).coalesce(1).write.parquet(f"{stage}/log")
         fs.rename(self.spark, f"{stage}/state", state_dir)
-        fs.rename(self.spark, f"{stage}/manifest", f"{self.root}/manifest/v={version}")
-        fs.rename(self.spark, f"{stage}/changes", f"{self.root}/changes/{ch.VERSION}={version}")
+        fs.rename(self.spark, f"{stage}/manifest", f"{self.root}/manifest/v={version}-{attempt}")
+        fs.rename(self.spark, f"{stage}/changes", f"{self.root}/changes/{ch.VERSION}={version}/attempt={attempt}")
         fs.rename(self.spark, f"{stage}/log", f"{self.root}/log/v={version}")
         fs.remove_own(self.spark, stage)
         return version

@@ -178,3 +178,20 @@ def test_write_history_lists_each_commit(spark, tables):
     assert hist[2]["updates"] == sum(r[0] in live for r in restored)
     assert hist[2]["inserts"] == sum(r[0] not in live for r in restored)
     assert hist[2]["live_rows"] == len(live | {r[0] for r in restored})
+
+
+def test_a_commit_that_died_half_way_is_ignored(spark):
+    from strata.sources import fs
+
+    table = VersionedTable(spark, work_dir(spark, "test-crash"), key="order_id", buckets=4)
+    df = spark.createDataFrame([("o1", 1), ("o2", 2)], "order_id string, v int")
+    table.commit(df, df.withColumn("_change_type", F.lit("insert")), "CREATE")
+    # leftovers of an attempt at version 2 whose log row was never written
+    junk = spark.createDataFrame([("o9", 9, "insert")], "order_id string, v int, _change_type string")
+    junk.withColumn("_commit_timestamp", F.current_timestamp()).write.parquet(f"{table.root}/_staging/dead/changes")
+    fs.rename(spark, f"{table.root}/_staging/dead/changes", f"{table.root}/changes/_commit_version=2/attempt=dead")
+    assert bag(ch.snapshot(table.changes()).collect()) == bag(df.collect())
+    v = table.apply(lambda s: mu.delete_where(s, F.col("order_id") == "o1"), "DELETE")
+    assert v == 2
+    assert bag(table.current().collect()) == bag([("o2", 2)])
+    assert bag(ch.snapshot(table.changes()).collect()) == bag([("o2", 2)])
