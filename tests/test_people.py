@@ -181,3 +181,13 @@ def test_describe_external_and_managed(spark, town):
     assert people.people_external_table(spark, town).count() == 6
     life = people.managed_table_lifecycle(spark, town).first()
     assert (life["rows"], life["under_namespace"], life["data_removed"]) == (6, True, True)
+
+
+def test_orders_table_definition(spark, tables):
+    from strata.plans import orders
+    from tests.feed_sim import FEED_DDL, simulate
+
+    d = tables(order_feed=spark.createDataFrame(simulate(versions=2)[0], FEED_DDL))
+    rows = orders.orders_table_define(spark, d).collect()
+    assert [(r["col_name"], r["data_type"]) for r in rows] == [(n, t) for n, t, _ in orders.ORDERS_TABLE_COLUMNS]
+    assert [r["comment"] for r in rows] == [c for _, _, c in orders.ORDERS_TABLE_COLUMNS]

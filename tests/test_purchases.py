@@ -169,3 +169,15 @@ def test_skew_aware_join_equals_plain_join(spark):
     for how in ("left", "inner"):
         got = rel.skew_aware_join(facts, dim, "k", how, share=0.2)
         assert bag(got.collect()) == bag(facts.join(dim, "k", how).collect())
+
+
+def test_preview_returns_whole_rows_without_reuse(spark, shop):
+    from collections import Counter
+
+    from strata.session import read_table
+
+    table = Counter(tuple(r) for r in read_table(spark, shop, "purchase_lines").collect())
+    for n in (0, 3, 100):
+        got = Counter(tuple(r) for r in purchases.first_purchase_lines(spark, shop, n).collect())
+        assert sum(got.values()) == min(n, sum(table.values()))
+        assert all(table[k] >= v for k, v in got.items())
