@@ -182,10 +182,11 @@ class VersionedTable:
         """Run a row-level operator on the current state and commit its result.
 
         ``op`` maps a state to ``(new_state, change_rows)`` and must act key by
-        key (deletes, updates and merges do).  It first runs over ``scope`` --
-        the buckets the caller knows can change, such as a merge source's --
-        or over everything; its change rows, staged, name the buckets that do
-        change; it then runs again over just those buckets to write them.
+        key (deletes, updates and merges do).  Given ``scope`` -- the buckets
+        the caller knows can change, such as a merge source's -- it runs once
+        over those buckets and rewrites them.  Otherwise it runs over
+        everything, its staged change rows name the buckets that changed, and
+        it runs again over just those buckets to write them.
         """
         stage, when = self._stage()
         first_commit = not self._own_versions()
@@ -196,11 +197,13 @@ class VersionedTable:
 
             shared_root(self.spark)
             target = target.checkpoint()
-        _, changes = op(target)
+        new_state, changes = op(target)
         staged = self._stage_changes(changes, stage, when)
         if first_commit:
             touched = list(range(self.buckets))
-            new_state, _ = op(target)
+        elif scope is not None:
+            # One pass: every bucket in scope is rewritten from this state.
+            touched = list(scope)
         else:
             touched = [r[0] for r in staged.select(self.bucket()).distinct().collect()]
             new_state, _ = op(self.current(touched))
