@@ -28,13 +28,16 @@ def shared_root(spark: SparkSession) -> str:
     Only when the session names none (a laptop or a test) is a private
     folder created and registered, so later calls agree on it.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and sc.getCheckpointDir() is None:
+        # DataFrame.checkpoint() writes below the context's folder; name the same one.
+        sc.setCheckpointDir(root)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="strata-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        if sc.getCheckpointDir() is None:
+            # The setting is fixed at start-up; register a private folder with the context instead.
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="strata-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
