@@ -171,3 +171,9 @@ def test_gold_profile_and_schema_check(spark, landed):
         t = f"{catalog.scratch_namespace(spark, 'goldcheck')}.g"
         catalog.overwrite(spark.range(1), t)
         catalog.overwrite(spark.range(1).selectExpr("id", "1 AS x"), t)
+
+
+def test_drift_over_runs_ends_with_the_paths_of_one_inference(spark, landed):
+    once = {r["path"] for r in pf.purchase_json_schema_infer(spark, landed).collect()}
+    for runs in (1, 2, 3):
+        assert {r["path"] for r in streams.purchase_schema_drift(spark, landed, runs=runs).collect()} == once
