@@ -61,11 +61,11 @@ def visible_rows_per_login(people: DataFrame, members: DataFrame, countries: Dat
         F.count(F.lit(1)).alias("_n")
     )
     by_country = pairs.join(per_country, "country_code").groupBy("login").agg(F.sum("_n").alias("_n"))
-    total = people.agg(F.count(F.lit(1)).alias("_total"))
-    out = logins.join(admins, "login", "left").join(by_country, "login", "left").crossJoin(F.broadcast(total))
+    total = people.count()
+    out = logins.join(admins, "login", "left").join(by_country, "login", "left")
     return out.select(
         "login",
-        F.when(F.col("_all"), F.col("_total")).otherwise(F.coalesce(F.col("_n"), F.lit(0))).cast("bigint").alias(
+        F.when(F.col("_all"), F.lit(total)).otherwise(F.coalesce(F.col("_n"), F.lit(0))).cast("bigint").alias(
             "visible_rows"
         ),
     )

@@ -220,13 +220,12 @@ def retain(changes: DataFrame, horizon: int) -> DataFrame:
     before it; every later change row is kept as it is.
     """
     payload = payload_columns(changes)
-    old = in_range(changes, None, horizon)
-    stamp = old.agg(F.max(TIMESTAMP).alias("_ts"))
-    base = snapshot(changes, horizon, payload).crossJoin(F.broadcast(stamp)).select(
+    stamp = in_range(changes, None, horizon).agg(F.max(TIMESTAMP)).first()[0]
+    base = snapshot(changes, horizon, payload).select(
         *payload,
         F.lit(INSERT).alias(CHANGE),
         F.lit(horizon).cast("bigint").alias(VERSION),
-        F.col("_ts").alias(TIMESTAMP),
+        F.lit(stamp).cast("timestamp").alias(TIMESTAMP),
     )
     later = changes.where(F.col(VERSION) > F.lit(horizon)).select(*payload, CHANGE, VERSION, TIMESTAMP)
     return base.unionByName(later)
