@@ -14,10 +14,16 @@ def prepare(spark: SparkSession) -> SparkSession:
     AQE re-plans at run time: it coalesces small shuffle partitions, splits
     skewed join partitions (one buyer holds a large share of purchase lines)
     and turns a join into a broadcast once a side is measured to be small.
+    Coalescing aims at a partition size (128 MB) rather than at the most
+    tasks, so a large shuffle gets partitions that fit executor memory and a
+    small one is not spread over hundreds of near-empty tasks; the initial
+    partition count stays the cluster's ``spark.sql.shuffle.partitions``.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     return spark
 
