@@ -134,8 +134,9 @@ def land_named_text(df: DataFrame, root: str, name_col: str, text_col: str, late
                 n += 1
         yield pd.DataFrame({"written": [n]})
 
-    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    done = one.select(name_col, text_col).repartition(parts, name_col).mapInPandas(write, "written long")
+    # The per-name aggregate is already hash-partitioned by name: write from its
+    # partitions rather than shuffling every text a second time.
+    done = one.select(name_col, text_col).mapInPandas(write, "written long")
     return int(done.agg(F.sum("written")).first()[0] or 0)
 
 
