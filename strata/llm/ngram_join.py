@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected
+from strata.llm.packing import shelf_schema, shelve, unshelve
 from strata.llm.shingles import byte_views, mix, shingle_set
 from strata.session import read_table
 
@@ -80,7 +81,7 @@ def postings(docs: DataFrame, words: int, buckets: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "bucket int, high binary, low binary, owner binary, nodes binary, sizes binary")
 
 
-def shared_grams(packed: pa.Table) -> pa.Table:
+def shared_grams(packed: pa.Table, shelves: int) -> pa.Table:
     """Of one bucket, the n-grams of each node that another node has too.
 
     A gram is one number: how many nodes have it, then its hash, so that rare ones sort first.
@@ -103,11 +104,15 @@ def shared_grams(packed: pa.Table) -> pa.Table:
     _, inverse, counts = np.unique(gram, return_inverse=True, return_counts=True)
     count = counts[inverse] if len(gram) else gram
     gram, owner = ((np.minimum(count, 32767) << 48) | gram)[count > 1], owner[count > 1]
-    order = np.argsort(node[owner], kind="stable")
-    gram, owner = gram[order], owner[order]
-    first = np.flatnonzero(np.diff(node[owner], prepend=node[owner][0] - 1)) if len(owner) else owner
-    offsets = np.concatenate([first, [len(gram)]]).astype(np.int32)
-    return pa.table({"node": node[owner[first]], "size": size[owner[first]].astype(np.int64), "grams": pa.ListArray.from_arrays(offsets, pa.array(gram, pa.int64()))})
+    return shelve(node[owner], {"gram": gram, "size": size[owner].astype(np.int64)}, shelves)
+
+
+def candidate_sets(rows: pa.Table, percent: int) -> pa.Table:
+    """node, size and grams (rare first) of the nodes that share enough n-grams to link."""
+    nodes, offsets, values = unshelve(rows, "gram", "size")
+    size = values["size"].values.to_numpy()[offsets[:-1]]
+    found = pa.table({"node": nodes, "size": size, "grams": values["gram"]})
+    return found.filter(pa.array(100 * np.diff(offsets) >= percent * size))
 
 
 class Trie:
@@ -196,12 +201,10 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5) -> Dat
     """
     texts = fingerprints(docs, words).checkpoint()
     total = texts.agg(F.sum("n_shingles")).first()[0] or 0
-    counted = postings(docs, words, max(1, -(-total // BUCKET))).groupBy("bucket").applyInArrow(shared_grams, "node long, size long, grams array<long>")
+    buckets = max(1, -(-total // BUCKET))
+    shared = postings(docs, words, buckets).groupBy("bucket").applyInArrow(lambda rows: shared_grams(rows, buckets), shelf_schema("gram", "size"))
+    sets = shared.groupBy("shelf").applyInArrow(lambda rows: candidate_sets(rows, percent), "node long, size long, grams array<long>").checkpoint()
     enough = F.ceil(F.col("size") * percent / 100)
-    sets = (
-        counted.groupBy("node").agg(F.first("size").alias("size"), F.flatten(F.collect_list("grams")).alias("grams"))
-        .where(F.size("grams") >= enough).withColumn("grams", F.array_sort("grams")).checkpoint()
-    )
     prefix = F.slice("grams", F.lit(1), (F.size("grams") - enough + 1).cast("int"))
     first = sets.select("node", F.explode(prefix).alias("gram"))
     lowest = first.groupBy("gram").agg(F.min("node").alias("low"), F.count("*").alias("n")).where("n > 1")
