@@ -20,13 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.packing import shelf_schema, shelve, unshelve
 from strata.llm.shingles import BYTES, byte_views, mix, powers
 from strata.session import read_table
 
 GRAM = 32  # bytes of an anchor
 STEP = 1 << 18  # bytes of a text handled at once
-BUCKET = 3_000_000  # anchors that one task counts
-CONTEXTS = 200_000  # contexts in a suffix array
+BUCKET = 500_000  # anchors that one task counts
+CONTEXTS = 100_000  # contexts in a suffix array
 SIGN = mix(BYTES.astype(np.uint64) + np.uint64(1))
 LOW = np.uint64((1 << 20) - 1)
 
@@ -51,7 +52,7 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         at = (LOW - (lowest & LOW)).astype(np.int64)
         at = at[np.diff(at, prepend=-1) > 0]
         places.append(at + start)
-        hashes.append(grams[at])
+        hashes.append(mix(grams[at]))  # the lowest hashes, spread again
     place, found = np.concatenate(places), np.concatenate(hashes)
     new = np.diff(place, prepend=-1) > 0
     return place[new], found[new]
@@ -87,13 +88,15 @@ def anchor_rows(docs: DataFrame, length: int, buckets: int) -> DataFrame:
             order = np.argsort(gram)
             cuts = np.searchsorted(gram[order], edges)
             for n, part in enumerate(np.split(order, cuts)):
+                if not len(part):
+                    continue
                 columns = {"high": (gram[part] >> np.uint64(48)).astype(np.uint16), "low": (gram[part] >> np.uint64(16)).astype(np.uint32), "first": (ids[part] - ids.min()).astype(np.uint32 if np.ptp(ids) < 2**32 else np.uint64), "place": place[part].astype(np.uint32)}
                 yield pa.record_batch({"bucket": pa.array([n], pa.int32()), "least": pa.array([ids.min()], pa.int64())} | {k: pa.array([v.tobytes()], pa.binary()) for k, v in columns.items()})
 
     return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "bucket int, least long, high binary, low binary, first binary, place binary")
 
 
-def repeated_anchors(rows: pa.Table) -> pa.Table:
+def repeated_anchors(rows: pa.Table, shelves: int) -> pa.Table:
     """Of one bucket, the positions in each document of anchors that occur more than once."""
     read = lambda column, kind: np.concatenate([np.frombuffer(x, kind) for x in rows[column].to_pylist()])
     gram = (read("high", np.uint16).astype(np.int64) << 32) | read("low", np.uint32)
@@ -104,9 +107,7 @@ def repeated_anchors(rows: pa.Table) -> pa.Table:
     order = np.argsort(gram)
     again = gram[order][1:] == gram[order][:-1]
     keep = order[np.concatenate([[False], again]) | np.concatenate([again, [False]])]
-    keep = keep[np.lexsort((place[keep], ids[keep]))]
-    first = np.flatnonzero(np.concatenate([[True], np.diff(ids[keep]) != 0])[: len(keep)])
-    return pa.table({"doc_id": ids[keep][first], "places": pa.ListArray.from_arrays(np.append(first, len(keep)).astype(np.int32), pa.array(place[keep], pa.int64()))})
+    return shelve(ids[keep], {"place": place[keep]}, shelves)
 
 
 def context_rows(texts: DataFrame, length: int, buckets: int) -> DataFrame:
@@ -184,7 +185,7 @@ def maximal_repeats(common: list[int], left: list[int], room: list[int], when: l
                 stack.append((depth, members))
 
 
-def later_occurrences(rows: pa.Table, length: int) -> pa.Table:
+def later_occurrences(rows: pa.Table, length: int, shelves: int) -> pa.Table:
     """doc_id, starts and ends of what one bucket's repeats remove."""
     before = length - GRAM
     width = before + length + 2
@@ -202,12 +203,18 @@ def later_occurrences(rows: pa.Table, length: int) -> pa.Table:
     when[order] = np.concatenate([[0], ((np.diff(ids[order]) != 0) | (np.diff(place[order]) != 0)).cumsum()])
     left = [int.from_bytes(x, "big") for x in np.ascontiguousarray(context[:, :before][:, ::-1]).view(f"V{before}").ravel().tolist()]
     found = np.array(list(maximal_repeats(common.tolist(), left, context[:, -2].tolist(), when.tolist(), before, length)), np.int64).reshape(-1, 3)
-    doc, start, end = ids[found[:, 0]], place[found[:, 0]] - found[:, 1], place[found[:, 0]] + found[:, 2]
-    order = np.argsort(doc, kind="stable")
-    doc, start, end = doc[order], start[order], end[order]
-    first = np.flatnonzero(np.concatenate([[True], np.diff(doc) != 0])[: len(doc)])
-    offsets = np.append(first, len(doc)).astype(np.int32)
-    return pa.table({"doc_id": doc[first], "starts": pa.ListArray.from_arrays(offsets, pa.array(start)), "ends": pa.ListArray.from_arrays(offsets, pa.array(end))})
+    doc, at = ids[found[:, 0]], place[found[:, 0]]
+    return shelve(doc, {"start": at - found[:, 1], "end": at + found[:, 2]}, shelves)
+
+
+def by_document(packed: DataFrame, *columns: str) -> DataFrame:
+    """doc_id and the lists of its values out of packed entries."""
+
+    def gather(rows: pa.Table) -> pa.Table:
+        ids, _, values = unshelve(rows, *columns)
+        return pa.table({"doc_id": ids} | {f"{c}s": values[c] for c in columns})
+
+    return packed.groupBy("shelf").applyInArrow(gather, ", ".join(["doc_id long", *(f"{c}s array<long>" for c in columns)]))
 
 
 def drop_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -219,13 +226,12 @@ def drop_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     doc_id have no place in that order and stay whole; rows that share one are taken for the same
     place. ``length`` is from 40 to 255.
     """
-    anchors_at = anchor_rows(docs, length, max(1, -(-total_bytes(docs) // (25 * BUCKET))))
-    places = anchors_at.groupBy("bucket").applyInArrow(repeated_anchors, "doc_id long, places array<long>")
-    places = places.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places")).checkpoint()
+    buckets = max(1, -(-total_bytes(docs) // (35 * BUCKET)))  # about every 35th byte starts an anchor
+    again = anchor_rows(docs, length, buckets).groupBy("bucket").applyInArrow(lambda rows: repeated_anchors(rows, buckets), shelf_schema("place"))
+    places = by_document(again, "place").checkpoint()
     repeated = places.agg(F.sum(F.size("places"))).first()[0] or 0
     contexts = context_rows(packed_texts(docs).join(places, "doc_id"), length, max(1, -(-repeated // CONTEXTS)))
-    spans = contexts.groupBy("bucket").applyInArrow(lambda rows: later_occurrences(rows, length), "doc_id long, starts array<long>, ends array<long>")
-    spans = spans.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends"))
+    spans = by_document(contexts.groupBy("bucket").applyInArrow(lambda rows: later_occurrences(rows, length, buckets), shelf_schema("start", "end")), "start", "end")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
