@@ -4,7 +4,7 @@ Every line gets a rank, its hash; doubling joins the ranks of neighbouring runs,
 that after k rounds two places have equal ranks exactly if their next 2^k lines are
 equal: they lie in one common-prefix interval of that depth in the suffix array over
 line ids. The earliest place of each interval keeps its lines, the others lose them.
-A repeated run of any length is covered by two of these runs.
+Two of these runs cover a repeated run of any length.
 """
 
 from __future__ import annotations
@@ -68,7 +68,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     """The rows of ``docs`` without lines that repeat an earlier run; also n_lines and n_removed.
 
     Documents count in the order of doc_id. A run counts if it has 1, 2, 4, ... lines and
-    at least ``min_chars`` characters; a longer repeat is a union of such runs. Null text
+    at least ``min_chars`` characters; a longer repeat goes as far as such runs cover it. Null text
     stays null with 0 lines; rows without a doc_id stay as they are; rows that share a
     doc_id are taken for one document. Every column is kept.
     """
