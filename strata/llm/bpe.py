@@ -28,7 +28,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 #: The same for ASCII text, which the standard library splits faster.
 SPLIT_ASCII = r" ?[A-Za-z]+|'s|'t|'re|'ve|'m|'ll|'d| ?[0-9]+| ?[^ \t-\rA-Za-z0-9]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+"
 SLICE_CHARS = 1_000_000  # text that is handled at once
-KNOWN_WORDS = 1_000_000  # words a task remembers before it starts anew
+KNOWN_WORDS = 500_000  # words a task remembers before it starts anew
 
 
 def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -211,6 +211,7 @@ def encode(docs: DataFrame, spec: str, id_col: str = "doc_id", text_col: str = "
             for lo, hi, ids, counts in coder.encode([t or "" for t in b["text"].to_pylist()]):
                 offsets = np.concatenate([[0], counts.cumsum()]).astype(np.int32)
                 yield pa.record_batch({"doc_id": b["doc_id"].slice(lo, hi - lo), "ids": pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))})
+        coder.forget()  # the worker process may serve other tasks next
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(run, "doc_id long, ids array<int>")
 

@@ -26,7 +26,7 @@ from strata.llm.packing import shelf_schema, shelve, unshelve
 from strata.llm.shingles import byte_views, mix, shingle_set
 from strata.session import read_table
 
-BUCKET = 3_000_000  # n-grams that one task counts
+BUCKET = 2_000_000  # n-grams that one task counts
 CHUNK_NODES = 1 << 16  # nodes that a task numbers before it sends their n-grams
 BLOCK = 1000  # sets in a trie
 
@@ -72,7 +72,7 @@ def postings(docs: DataFrame, words: int, buckets: int) -> DataFrame:
                     keys.append((grams & ~np.uint64(0xFFFF)) | np.uint64(len(nodes)))
                     nodes[node] = len(grams)
                     held += len(grams)
-                if held > 2 * BUCKET or len(nodes) == CHUNK_NODES:
+                if held > BUCKET or len(nodes) == CHUNK_NODES:
                     yield from pack(nodes, keys)
                     nodes, keys, held = {}, [], 0
         if keys:
