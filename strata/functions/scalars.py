@@ -47,7 +47,7 @@ def utc_day(ts: Column | str) -> Column:
 def clean_country(c: Column | str) -> Column:
     """Trimmed upper-case country code; 'NONE', empty text and null become null."""
     c = F.col(c) if isinstance(c, str) else c
-    up = F.upper(F.trim(c))
+    up = F.upper(strip_space(c))
     return F.when(up.isin("NONE", ""), F.lit(None).cast("string")).otherwise(up)
 
 

@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.operators.relational import bounded_broadcast
 
 
 def draw(seed: int, *parts, modulo: int | Column) -> Column:
@@ -82,7 +81,7 @@ def purchase_lines(
     )
     lines = _slots(buys, seed, max_items).withColumn("_prod", draw(seed, F.col("_row"), F.col("_slot"), "product", modulo=n_products))
     lines = lines.join(p.withColumnRenamed("_idx", "_buyer"), "_buyer").join(
-        bounded_broadcast(q.withColumnRenamed("_idx", "_prod")), "_prod"
+        q.withColumnRenamed("_idx", "_prod"), "_prod"
     )
     return lines.select("compra_id", "id_pessoa", "id_product", "compra_ts", F.col("preco").cast("double").alias("valor"))
 
@@ -130,7 +129,7 @@ def nested_purchases(people: DataFrame, products: DataFrame, rows: int = 20, see
     slots = _slots(docs.select("_row"), seed, max_items).withColumn(
         "_prod", draw(seed, F.col("_row"), F.col("_slot"), "product", modulo=n_products)
     )
-    items = slots.join(bounded_broadcast(q.withColumnRenamed("_idx", "_prod")), "_prod").groupBy("_row").agg(
+    items = slots.join(q.withColumnRenamed("_idx", "_prod"), "_prod").groupBy("_row").agg(
         F.array_sort(
             F.collect_list(
                 F.struct(

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,8 +92,9 @@ def people_table_create_append(spark: SparkSession, tables_dir: str) -> DataFram
     catalog.create(people, table)
     try:
         catalog.create(people, table)
-    except Exception:
-        pass
+    except AnalysisException as e:
+        if "ALREADY_EXISTS" not in (e.getCondition() or ""):
+            raise
     else:
         raise AssertionError("a second create of an existing table must fail")
     catalog.append(people, table)

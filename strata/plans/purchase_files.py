@@ -241,10 +241,10 @@ def land_daily_documents(lines: DataFrame, root: str) -> int:
         F.collect_list(F.struct("id_product", "valor")).alias("compras"),
     )
     docs = docs.select(
-        F.date_format("compra_ts", "yyyy-MM-dd").alias("day"),
+        F.coalesce(F.date_format("compra_ts", "yyyy-MM-dd"), F.lit("undated")).alias("day"),
         F.to_json(F.struct("compra_id", "id_pessoa", "compra_ts", "pais", "compras"), {"ignoreNullFields": "false"}).alias("doc"),
     )
-    return files.land_json_arrays(docs.where(F.col("day").isNotNull()), root, "day", "doc")
+    return files.land_json_arrays(docs, root, "day", "doc")
 
 
 def read_daily_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -112,17 +112,16 @@ def daily_totals_to_named_table(spark: SparkSession, tables_dir: str, table: str
 def lines_with_buyer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line with its buyer's name and registered country (left join on the id).
 
-    ``people`` grows with the data: it is broadcast only when a bounded count
-    proves it small; otherwise the buyers holding a large share of the lines
-    are split off and joined through a broadcast of just their rows.
+    ``people`` grows with the data: adaptive execution broadcasts it while it is small
+    and splits the partitions of frequent buyers otherwise.
     """
     people = read_table(spark, tables_dir, "people").select("id_pessoa", "nome", F.col("pais").alias("pais_cadastro"))
-    return rel.lookup(read_lines(spark, tables_dir), people, "id_pessoa", "left").select(*LINE_COLUMNS, "nome", "pais_cadastro")
+    return read_lines(spark, tables_dir).join(people, "id_pessoa", "left").select(*LINE_COLUMNS, "nome", "pais_cadastro")
 
 
 def _with_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
     dim = read_table(spark, tables_dir, "product_suppliers").select("id_product", "id_fornecedor", "fornecedor_nome")
-    return rel.lookup(read_lines(spark, tables_dir), dim, "id_product", "left")
+    return read_lines(spark, tables_dir).join(dim, "id_product", "left")
 
 
 def lines_with_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,7 +134,7 @@ def customer_nation(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     c = read_table(spark, tables_dir, "customer").select("c_custkey", "c_name", "c_nationkey")
     n = read_table(spark, tables_dir, "nation").select("n_nationkey", "n_name")
-    j = c.join(rel.bounded_broadcast(n), c["c_nationkey"] == n["n_nationkey"], "inner")
+    j = c.join(n, c["c_nationkey"] == n["n_nationkey"], "inner")
     return j.select("c_custkey", "c_name", "c_nationkey", F.col("n_name").alias("country"))
 
 

@@ -96,10 +96,10 @@ def sale_csv_landing(spark: SparkSession, tables_dir: str, batches: int = 4) ->
     """Land sales files batch after batch into one folder; read the folder back as text."""
     sales = read_sales(spark, tables_dir)
     root = work_dir(spark, "sales-landing")
-    tagged = sales.join(file_batches(sales, batches), "file_name")
+    tagged = rel.join_null_safe(sales, file_batches(sales, batches), "file_name")
     for b in range(batches):
         land_sales(tagged.where(F.col("_batch") == b).drop("_batch"), root)
-    return files.read_csv_raw(spark, f"{root}/*/*.csv").select(*DATA_COLUMNS)
+    return files.read_csv_raw(spark, root).select(*DATA_COLUMNS)
 
 
 def _landed(spark: SparkSession, tables_dir: str) -> str:
@@ -108,8 +108,8 @@ def _landed(spark: SparkSession, tables_dir: str) -> str:
     return root
 
 
-def sale_csv_raw_read(spark: SparkSession, tables_dir: str, pattern: str = "*/*.csv") -> DataFrame:
-    """Read every landed sales file matched by a glob with all columns as text."""
+def sale_csv_raw_read(spark: SparkSession, tables_dir: str, pattern: str = "") -> DataFrame:
+    """Read the landed sales files, all or those matched by a glob, with all columns as text."""
     root = _landed(spark, tables_dir)
     return files.read_csv_raw(spark, f"{root}/{pattern}")
 
@@ -117,7 +117,7 @@ def sale_csv_raw_read(spark: SparkSession, tables_dir: str, pattern: str = "*/*.
 def sale_csv_typed_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the landed sales folder under a declared schema, headers checked by name."""
     root = _landed(spark, tables_dir)
-    raw = files.read_csv_checked(spark, f"{root}/*/*.csv", DATA_COLUMNS)
+    raw = files.read_csv_checked(spark, root, DATA_COLUMNS)
     return cleaning.cast_text(raw, TYPED_READ_TYPES)
 
 
@@ -147,7 +147,7 @@ def csv_sales_to_silver(spark: SparkSession, tables_dir: str, data_source: str =
     land_sales(sales, f"{root}/landing")
     ns = catalog.scratch_namespace(spark, "sales")
     batch, now = run_id(), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    load_sales_bronze(spark, f"{root}/landing/*/*.csv", f"{ns}.sales_bronze", data_source, batch, now)
+    load_sales_bronze(spark, f"{root}/landing", f"{ns}.sales_bronze", data_source, batch, now)
     publish_sales_silver(spark, f"{ns}.sales_bronze", f"{ns}.sales_silver", batch, now)
     return spark.table(f"{ns}.sales_silver")
 

@@ -41,6 +41,8 @@ def shared_root(spark: SparkSession) -> str:
         sc.setCheckpointDir(root)
     if not root:
         if sc.getCheckpointDir() is None:
+            if not sc.master.startswith("local"):
+                raise ValueError("name a folder that all executors share in spark.checkpoint.dir")
             # The setting is fixed at start-up; register a private folder with the context instead.
             sc.setCheckpointDir(tempfile.mkdtemp(prefix="strata-"))
         root = sc.getCheckpointDir()

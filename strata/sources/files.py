@@ -27,6 +27,7 @@ CSV_WRITE = {
 CSV_READ = {
     "header": "true",
     "multiLine": "true",
+    "recursiveFileLookup": "true",  # files at any depth of a landing folder
     "escape": '"',
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
@@ -36,6 +37,9 @@ def all_text(columns: Sequence[str]) -> StructType:
     return StructType([StructField(c, StringType(), True) for c in columns])
 
 
+UNNAMED = "unnamed.csv"  # takes the rows without a file name
+
+
 def land_named_csv(
     df: DataFrame, root: str, name_col: str, columns: Sequence[str], order_by: Sequence[str] = ()
 ) -> int:
@@ -50,8 +54,8 @@ def land_named_csv(
     """
     base = fs.qualified(df.sparkSession, root).rstrip("/")
     cols = list(columns)
-    text = df.where(F.col(name_col).isNotNull()).select(
-        F.col(name_col).cast("string").alias("_name"),
+    text = df.select(
+        F.coalesce(F.col(name_col).cast("string"), F.lit(UNNAMED)).alias("_name"),
         *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)],
         *[F.col(c).cast("string").alias(c) for c in cols],
     )

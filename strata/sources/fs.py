@@ -34,6 +34,8 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, s, jvm = _fs(spark, src)
     d = jvm.org.apache.hadoop.fs.Path(dst)
     fs.mkdirs(d.getParent())
+    if fs.exists(d):  # a rename would move the folder inside it
+        raise FileExistsError(dst)
     if not fs.rename(s, d):
         raise OSError(f"could not move {src} to {dst}")
 

@@ -268,6 +268,9 @@ class VersionedTable:
         versions before it can no longer be read.  A horizon whose commit is
         younger than ``safety`` before the latest commit needs ``override``.
         """
+        done = self._retention()
+        if done and horizon < done["horizon"]:
+            raise ValueError(f"history before version {done['horizon']} has expired already")
         log = self.changes()
         stamps = log.agg(
             F.max(F.when(F.col(ch.VERSION) <= horizon, F.col(ch.TIMESTAMP))).alias("h_ts"),

@@ -17,21 +17,13 @@ CLIENTS = "id_cliente bigint, nome string, sobrenome string, telefone string, up
 
 
 def test_upsert_replaces_matched_and_inserts_new(spark):
-    target = spark.createDataFrame(
-        [(1, "Ana", "Silva", "111", "2024-01-01"), (2, "Bia", "Lima", "222", "2024-01-01"), (3, "Caio", "Reis", "333", "2024-01-01")],
-        CLIENTS,
-    )
-    source = spark.createDataFrame(
-        [(4, "Davi", "Melo", "444", "2024-02-01"), (5, "Eva", "Dias", "555", "2024-02-01"),
-         (1, "Ana", "Silva", "999", "2024-02-02"), (6, "Fábio", "Cruz", None, "2024-02-01")],
-        CLIENTS,
-    )
-    state, changes = mu.merge_upsert(target, source, ["id_cliente"])
-    rows = {r["id_cliente"]: r for r in state.collect()}
-    assert sorted(rows) == [1, 2, 3, 4, 5, 6]
-    assert (rows[1]["telefone"], rows[1]["update_date"]) == ("999", "2024-02-02")
-    kinds = sorted((r["id_cliente"], r["_change_type"]) for r in changes.collect())
-    assert kinds == [(1, "update_postimage"), (1, "update_preimage"), (4, "insert"), (5, "insert"), (6, "insert")]
+    shelf = "sku string, room string, stock int"
+    target = spark.createDataFrame([("bolt", "north", 40), ("nut", "north", 12), ("saw", None, 3)], shelf)
+    source = spark.createDataFrame([("saw", "south", 5), ("drill", "south", None)], shelf)
+    state, changes = mu.merge_upsert(target, source, ["sku"])
+    assert bag(state.collect()) == bag([("bolt", "north", 40), ("nut", "north", 12), ("saw", "south", 5), ("drill", "south", None)])
+    kinds = sorted((r["sku"], r["_change_type"]) for r in changes.collect())
+    assert kinds == [("drill", "insert"), ("saw", "update_postimage"), ("saw", "update_preimage")]
 
 
 def test_upsert_rejects_repeated_source_keys(spark):
@@ -58,35 +50,25 @@ def test_full_sync_makes_target_equal_source_and_reports_changes(spark):
     assert kinds == [(1, "delete"), (2, "update_postimage"), (2, "update_preimage"), (3, "insert")]
 
 
-PURCHASES = "id_compra bigint, id_pessoa bigint, id_produto bigint, valor double, data_de_compra string"
+READINGS = "sensor string, hour int, level double"
+MORNING = "hour BETWEEN 6 AND 11"
 
 
-def _purchases(spark):
-    amounts = [100, 200, 150, 75, 50, 125, 80, 175]
-    rows = [(i + 1, 1, 1, float(a), f"2022-01-{i + 1:02d}") for i, a in enumerate(amounts)]
-    return spark.createDataFrame(rows, PURCHASES)
+def readings(spark):
+    return spark.createDataFrame([("a", 5, 1.5), ("a", 6, 2.5), ("b", 11, 0.5), ("b", 12, 4.0), ("c", None, 9.0)], READINGS)
 
 
 def test_replace_where_swaps_the_slice(spark):
-    target = _purchases(spark)
-    batch = spark.createDataFrame(
-        [(6, 1, 1, 125.0, "2022-01-06"), (8, 1, 1, 55.0, "2022-01-08"), (9, 1, 1, 175.0, "2022-01-09"), (10, 1, 1, 175.0, "2022-01-10")],
-        PURCHASES,
-    )
-    pred = (F.col("data_de_compra") >= "2022-01-06") & (F.col("data_de_compra") <= "2022-01-12")
-    state, changes = mu.replace_where(target, batch, pred)
-    rows = state.collect()
-    assert len(rows) == 9
-    assert sum(r["valor"] for r in rows) == 1105
-    assert 7 not in {r["id_compra"] for r in rows}
-    assert changes.where(F.col("_change_type") == "delete").count() == 3
+    batch = spark.createDataFrame([("a", 7, 3.0), ("d", 9, None)], READINGS)
+    state, changes = mu.replace_where(readings(spark), batch, F.expr(MORNING))
+    assert bag(state.collect()) == bag([("a", 5, 1.5), ("b", 12, 4.0), ("c", None, 9.0), ("a", 7, 3.0), ("d", 9, None)])
+    assert bag(changes.groupBy("_change_type").count().collect()) == bag([("delete", 2), ("insert", 2)])
 
 
-@pytest.mark.parametrize("bad", [(11, 1, 1, 1.0, "2022-02-01"), (12, 1, 1, 1.0, None)])
+@pytest.mark.parametrize("bad", [("a", 12, 1.0), ("a", None, 1.0)])
 def test_replace_where_rejects_rows_outside_the_slice(spark, bad):
-    pred = (F.col("data_de_compra") >= "2022-01-06") & (F.col("data_de_compra") <= "2022-01-12")
     with pytest.raises(mu.PredicateViolation):
-        mu.replace_where(_purchases(spark), spark.createDataFrame([bad], PURCHASES), pred)
+        mu.replace_where(readings(spark), spark.createDataFrame([bad], READINGS), F.expr(MORNING))
 
 
 def test_delete_and_update_where_with_null_predicates(spark):

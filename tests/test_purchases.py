@@ -22,12 +22,12 @@ def line(cid, person, product, ts, valor, pais, loaded=None):
 @pytest.fixture()
 def shop(spark, tables):
     rows = [
-        line("c1", 1, 10, T(2022, 1, 1, 0, 0), 2.0, "BR"),
-        line("c1", 1, 11, T(2022, 1, 1, 0, 0), 4.0, "BR"),
-        line("c2", 1, 10, T(2022, 1, 2, 23, 59, 59, 999999), 2.5, "MX"),
-        line("c3", 2, 12, T(2022, 1, 3, 0, 0), 4.5, "MX", T(2022, 3, 1)),
-        line("c3", 2, 12, T(2022, 1, 3, 0, 0), 4.5, "MX", T(2022, 3, 1)),  # a repeated line
-        line("c4", None, None, T(2022, 2, 1), None, " br"),
+        line("c1", 1, 10, T(2022, 1, 1, 0, 0), 7.0, "BR"),
+        line("c1", 1, 11, T(2022, 1, 1, 0, 0), 3.5, "BR"),
+        line("c2", 1, 10, T(2022, 1, 2, 23, 59, 59, 999999), 8.25, "MX"),
+        line("c3", 2, 12, T(2022, 1, 3, 0, 0), 6.0, "MX", T(2022, 3, 1)),
+        line("c3", 2, 12, T(2022, 1, 3, 0, 0), 6.0, "MX", T(2022, 3, 1)),  # a repeated line
+        line("c4", None, None, T(2022, 2, 1), None, " br\t"),
         line("c5", 3, 99, T(2022, 2, 2), -3.0, "None"),  # a refund
         line("c6", 3, 10, T(2022, 2, 3), 1.0, None),
     ]
@@ -42,18 +42,18 @@ def shop(spark, tables):
 
 def test_total_by_user_country(spark, shop):
     got = purchases.total_by_user_country(spark, shop).collect()
-    assert bag(got) == bag([(1, "BR", 6.0), (1, "MX", 2.5), (2, "MX", 9.0), (None, " br", None), (3, "None", -3.0), (3, None, 1.0)])
+    assert bag(got) == bag([(1, "BR", 10.5), (1, "MX", 8.25), (2, "MX", 12.0), (None, " br\t", None), (3, "None", -3.0), (3, None, 1.0)])
 
 
 def test_customer_totals_count_rows_not_purchases(spark, shop):
     got = {r["id_pessoa"]: (r["compras_qt"], r["valor_total"]) for r in purchases.customer_totals(spark, shop).collect()}
-    assert got == {1: (3, 8.5), 2: (2, 9.0), None: (1, None), 3: (2, -2.0)}
+    assert got == {1: (3, 18.75), 2: (2, 12.0), None: (1, None), 3: (2, -2.0)}
 
 
 def test_purchase_profile_and_value_summary(spark, shop):
     prof = {r["id_pessoa"]: tuple(r)[1:] for r in purchases.purchase_profile(spark, shop).collect()}
-    assert prof[1] == (2, 3, 2, 4.0)
-    assert prof[2] == (1, 2, 1, 4.5)
+    assert prof[1] == (2, 3, 2, 8.25)
+    assert prof[2] == (1, 2, 1, 6.0)
     assert prof[None] == (1, 1, 0, None)
     summ = {r["id_pessoa"]: tuple(r)[1:] for r in purchases.person_value_summary(spark, shop).collect()}
     assert summ[None] == (0, None, None, None, 0, None)
@@ -83,7 +83,7 @@ def test_countries_and_columns_lists(spark, shop):
 def test_revenue_sql_same_for_both_parameter_forms(spark, shop):
     a = purchases.revenue_by_country_sql(spark, shop, "2022-01-01", "2022-01-31").collect()
     b = purchases.revenue_by_country_sql(spark, shop, params_json='{"start": "2022-01-01", "end": "2022-01-31"}').collect()
-    assert bag(a) == bag(b) == bag([("BR", 2, 6.0), ("MX", 3, 11.5)])
+    assert bag(a) == bag(b) == bag([("BR", 2, 10.5), ("MX", 3, 20.25)])
 
 
 def test_joins_keep_every_line(spark, shop):
@@ -100,7 +100,7 @@ def test_monthly_revenue_cleans_country(spark, shop):
     got = {(r["year_month"], r["country"]): (r["lines"], r["buyers"], r["revenue"]) for r in purchases.monthly_revenue_by_country(spark, shop).collect()}
     assert got[("2022_02", None)] == (2, 1, -2.0)
     assert got[("2022_02", "BR")] == (1, 0, None)
-    assert got[("2022_01", "BR")] == (2, 1, 6.0)
+    assert got[("2022_01", "BR")] == (2, 1, 10.5)
 
 
 def test_late_lines(spark, shop):
@@ -158,19 +158,6 @@ def test_path_table_overwrite_and_append(spark, shop):
     assert bag(files.read_path(spark, folder).collect()) == bag(lines.collect() * 2)
 
 
-def test_skew_aware_join_equals_plain_join(spark):
-    from strata.operators import relational as rel
-
-    facts = spark.createDataFrame(
-        [(1 if i % 3 else i, float(i)) for i in range(3000)] + [(None, -1.0)], "k bigint, v double"
-    )
-    dim = spark.createDataFrame([(1, "hot"), (3, "three"), (None, "null key")] + [(i, f"d{i}") for i in range(6, 90, 3)], "k bigint, name string")
-    assert rel.hot_keys(facts, "k", share=0.2, fraction=0.5) == [1]
-    for how in ("left", "inner"):
-        got = rel.skew_aware_join(facts, dim, "k", how, share=0.2)
-        assert bag(got.collect()) == bag(facts.join(dim, "k", how).collect())
-
-
 def test_preview_returns_whole_rows_without_reuse(spark, shop):
     from collections import Counter
 

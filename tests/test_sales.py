@@ -128,3 +128,12 @@ def test_each_landing_batch_adds_files(spark, sold):
         assert sales.land_sales(batch, root) == 1
         seen += batch.count()
         assert files.read_csv_raw(spark, f"{root}/*/*.csv").count() == seen
+
+
+def test_files_at_any_depth_and_unnamed_rows_are_kept(spark, tables):
+    names = ["top.csv", "day=1/a.csv", "x/y/z/deep.csv", None]
+    rows = [(n, i + 2, str(i), "1", "2", "3", "4.5", "BR") for i, n in enumerate(names)]
+    schema = "file_name string, line_no bigint, id string, user_id string, product_id string, product_qt string, value string, country string"
+    folder = tables(sale_csv=spark.createDataFrame(rows, schema))
+    for job in (sales.sale_csv_raw_read, sales.sale_csv_typed_read, sales.sale_csv_landing, sales.csv_sales_to_silver):
+        assert job(spark, folder).count() == 4
