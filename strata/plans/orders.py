@@ -195,7 +195,7 @@ def order_change_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = read_feed(spark, tables_dir)
     produced = ch.replay_writes(feed)
     root = work_dir(spark, "orders-capture")
-    produced.repartition("_commit_version").write.partitionBy("_commit_version").parquet(f"{root}/changes")
+    produced.hint("rebalance", "_commit_version").write.partitionBy("_commit_version").parquet(f"{root}/changes")
     log = spark.read.parquet(f"{root}/changes").withColumn("_commit_version", F.col("_commit_version").cast("bigint"))
     ch.snapshot(log, None, ORDER_COLUMNS).write.parquet(f"{root}/state")
     return log.select(*FEED_COLUMNS)

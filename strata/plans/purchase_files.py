@@ -9,6 +9,7 @@ time and source.  A path may land twice; some files are malformed.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,11 +46,14 @@ def _ascii_names(df: DataFrame) -> DataFrame:
     return df.withColumnsRenamed({"endereço": "endereco", "preço": "preco"})
 
 
-def silver_items(files_df: DataFrame, path_col: str = "file_path") -> DataFrame:
-    """Item rows with 0-based positions from parsed purchase files (empty baskets give none)."""
-    parsed = files_df.select(path_col, nested.parse_purchases("payload").alias("purchases"))
-    purchases = nested.explode_purchases(parsed, keep=[path_col])
-    items = nested.explode_items(purchases, keep=[path_col, *nested.PURCHASE_FIELDS], with_position=True)
+def silver_items(files_df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Item rows with 0-based positions from parsed purchase files (empty baskets give none).
+
+    Each carries the columns ``keep`` of its file.
+    """
+    parsed = files_df.select(*keep, nested.parse_purchases("payload").alias("purchases"))
+    purchases = nested.explode_purchases(parsed, keep=keep)
+    items = nested.explode_items(purchases, keep=[*keep, *nested.PURCHASE_FIELDS], with_position=True)
     return _ascii_names(items)
 
 
@@ -151,9 +155,7 @@ def merge_silver(
     if batch_id is not None:
         bronze = bronze.where(F.col("batch_id") == F.lit(batch_id))
     bronze = bronze.dropDuplicates(["input_file_path"])
-    items = silver_items(bronze.withColumnRenamed("value", "payload"), path_col="input_file_path")
-    lineage = bronze.select(*LINEAGE)
-    rows = items.join(lineage, "input_file_path").select(*SILVER_COLUMNS, *LINEAGE)
+    rows = silver_items(bronze.withColumnRenamed("value", "payload"), LINEAGE).select(*SILVER_COLUMNS, *LINEAGE)
     rows = rel.latest_per_key(rows, ["compra_id", "item_position"], "input_file_path")
     stage = work_dir(spark, "silver-rows")
     rows.write.parquet(stage)
@@ -170,7 +172,7 @@ def merge_silver(
     keys = current.select(F.col("compra_id").alias("_c"), F.col("item_position").alias("_p"))
     hits = rows.join(keys, F.col("compra_id").eqNullSafe(F.col("_c")) & (F.col("item_position") == F.col("_p")), "left_semi")
     if not hits.limit(1).collect():
-        rows.select(*spark.table(silver_table).columns).write.mode("append").insertInto(silver_table)
+        rows.select(*spark.table(silver_table).columns).hint("rebalance", BUCKET).write.mode("append").insertInto(silver_table)
         return
     data = [*SILVER_COLUMNS, *LINEAGE]
     state, _ = mu.merge_upsert(current.select(*data), rows.select(*data), ["compra_id", "item_position"], null_safe=True)
@@ -202,8 +204,8 @@ def buyer_profile(silver: DataFrame) -> DataFrame:
 
 
 def gold_purchase_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the gold buyer profile from silver item rows by a full, schema-checked overwrite."""
-    silver = silver_items(distinct_files(read_files(spark, tables_dir)))
+    """Rebuild the gold buyer profile from the silver table by a full, schema-checked overwrite."""
+    silver = json_purchases_to_silver(spark, tables_dir)
     ns = catalog.scratch_namespace(spark, "gold")
     table = f"{ns}.purchase_profile"
     catalog.overwrite(buyer_profile(silver), table)
@@ -323,10 +325,18 @@ FROM p WHERE json_type(pj->'compras') IS DISTINCT FROM 'ARRAY' OR json_array_len
 """
 
 GOLD_PURCHASE_PROFILE_SQL = _PURCHASES.format(files=_DISTINCT_FILES) + f"""
-, items AS (
-  SELECT pj->>'compra_id' AS compra_id, pj->>'id_pessoa' AS id_pessoa, ij->>'id_product' AS id_product,
-         {_dec("ij->>'preço'", 16, 2)} AS preco
+, every AS (
+  SELECT file_path, pj->>'compra_id' AS compra_id, pj->>'id_pessoa' AS id_pessoa, pj->>'nome' AS nome,
+         pj->>'endereço' AS endereco, item_position, {_item_cols(16, 2, 2)}
   FROM i
+),
+items AS (
+  SELECT * FROM every
+  QUALIFY ROW_NUMBER() OVER (
+    PARTITION BY compra_id, item_position
+    ORDER BY file_path DESC NULLS LAST, id_pessoa DESC NULLS LAST, nome DESC NULLS LAST, endereco DESC NULLS LAST,
+             id_product DESC NULLS LAST, nome_do_produto DESC NULLS LAST, preco DESC NULLS LAST
+  ) = 1
 )
 SELECT id_pessoa, COUNT(DISTINCT compra_id) AS distinct_purchases, COUNT(*) AS item_count,
        COUNT(DISTINCT id_product) AS distinct_products, MAX(preco) AS max_item_price

@@ -167,8 +167,12 @@ def write_history(spark: SparkSession, table: str) -> DataFrame:
 
 
 def create_partitioned(df: DataFrame, table: str, partition_col: str) -> None:
-    """Create a table stored in one folder per value of ``partition_col``."""
-    df.write.mode("errorifexists").format("parquet").partitionBy(partition_col).saveAsTable(table)
+    """Create a table stored in one folder per value of ``partition_col``.
+
+    Rows are rebalanced on it first: the number of files follows the amount of
+    data, and a large partition is written by several tasks.
+    """
+    df.hint("rebalance", partition_col).write.mode("errorifexists").format("parquet").partitionBy(partition_col).saveAsTable(table)
 
 
 def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, partition_col: str, values: Sequence) -> None:
@@ -185,7 +189,7 @@ def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, partiti
     before = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        rows.select(*cols).write.mode("overwrite").insertInto(table)
+        rows.select(*cols).hint("rebalance", partition_col).write.mode("overwrite").insertInto(table)
     finally:
         spark.conf.set(key, before)
     filled = {r[0] for r in rows.select(F.col(partition_col).cast("string")).distinct().collect()}
@@ -213,6 +217,6 @@ def get_property(spark: SparkSession, table: str, name: str) -> str | None:
     return found[0] if found else None
 
 
-def bucket_count(rows: int, rows_per_bucket: int = 2_000_000, most: int = 4096) -> int:
+def bucket_count(rows: int, rows_per_bucket: int = 2_000_000) -> int:
     """How many hash buckets give a few hundred MB of rows per bucket folder."""
-    return max(1, min(most, -(-rows // rows_per_bucket)))
+    return max(1, -(-rows // rows_per_bucket))

@@ -26,7 +26,7 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,7 +52,9 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
-        self.buckets = buckets
+        own = self._own_versions()
+        # A table keeps the bucket count it was made with; another one would miss rows.
+        self.buckets = self._log_row(own[-1])["buckets"] if own else buckets
         self.base = base_changes
         marker = self._retention()
         if marker is not None:
@@ -86,8 +88,10 @@ class VersionedTable:
         return {int(r["bucket"]): r["path"] for r in rows}
 
     def _schema(self, version: int) -> StructType:
-        row = self.spark.read.parquet(f"{self.root}/log/v={version}").first()
-        return StructType.fromJson(json.loads(row["schema"]))
+        return StructType.fromJson(json.loads(self._log_row(version)["schema"]))
+
+    def _log_row(self, version: int) -> Row:
+        return self.spark.read.parquet(f"{self.root}/log/v={version}").first()
 
     # -- reading -----------------------------------------------------------------
     def latest_version(self) -> int:
@@ -232,7 +236,7 @@ class VersionedTable:
         own = self._own_versions()
         manifest = self._manifest(own[-1]) if own else {}
         schema = state.schema
-        state.withColumn("_bucket", self.bucket()).write.partitionBy("_bucket").parquet(f"{stage}/state")
+        state.withColumn("_bucket", self.bucket()).hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(f"{stage}/state")
         written = {
             int(d.split("=", 1)[1]) for d in fs.list_dirs(self.spark, f"{stage}/state") if d.startswith("_bucket=")
         }
@@ -250,8 +254,8 @@ class VersionedTable:
         else:
             live = self.spark.read.parquet(f"{stage}/state").count()
         self.spark.createDataFrame(
-            [(version, attempt, when, operation, live, schema.json())],
-            "version bigint, attempt string, commit_timestamp timestamp, operation string, live_rows bigint, schema string",
+            [(version, attempt, when, operation, live, schema.json(), self.buckets)],
+            "version bigint, attempt string, commit_timestamp timestamp, operation string, live_rows bigint, schema string, buckets int",
         ).coalesce(1).write.parquet(f"{stage}/log")
         fs.rename(self.spark, f"{stage}/state", state_dir)
         fs.rename(self.spark, f"{stage}/manifest", f"{self.root}/manifest/v={version}-{attempt}")
@@ -282,7 +286,7 @@ class VersionedTable:
             )
         folded = ch.retain(log, horizon)
         target = f"{self.root}/retained/{uuid.uuid4().hex}"
-        folded.write.partitionBy(ch.VERSION).parquet(target)
+        folded.hint("rebalance", ch.VERSION).write.partitionBy(ch.VERSION).parquet(target)
         own = self._own_versions()
         marker = self.spark.createDataFrame(
             [(horizon, own[-1] if own else -1, target)], "horizon bigint, through bigint, path string"

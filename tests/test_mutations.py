@@ -177,3 +177,21 @@ def test_a_commit_that_died_half_way_is_ignored(spark):
     assert v == 2
     assert bag(table.current().collect()) == bag([("o2", 2)])
     assert bag(ch.snapshot(table.changes()).collect()) == bag([("o2", 2)])
+
+
+def test_a_reopened_table_keeps_its_buckets(spark):
+    table = VersionedTable(spark, work_dir(spark, "test-reopen"), key="k", buckets=4)
+    df = spark.range(40).select(F.col("id").cast("string").alias("k"), F.lit(0).alias("v"))
+    table.commit(df, df.withColumn("_change_type", F.lit("insert")), "CREATE")
+    reopened = VersionedTable(spark, table.root, key="k")
+    reopened.apply(lambda s: mu.update_where(s, {"v": F.lit(1)}, F.lit(True)), "UPDATE")
+    assert reopened.current().where("v = 1").count() == 40
+
+
+def test_partitioned_writes_make_few_files(spark):
+    from strata.sources import catalog
+
+    table = f"{catalog.scratch_namespace(spark, 'files')}.t"
+    rows = spark.range(0, 4000, 1, 16).withColumn("part", F.col("id") % 8)
+    catalog.create_partitioned(rows, table, "part")
+    assert len(spark.table(table).inputFiles()) == 8

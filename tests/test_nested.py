@@ -177,3 +177,19 @@ def test_drift_over_runs_ends_with_the_paths_of_one_inference(spark, landed):
     once = {r["path"] for r in pf.purchase_json_schema_infer(spark, landed).collect()}
     for runs in (1, 2, 3):
         assert {r["path"] for r in streams.purchase_schema_drift(spark, landed, runs=runs).collect()} == once
+
+
+def test_keys_that_differ_in_case_are_different_fields(spark, tables):
+    doc = '[{"cupom": "A", "Cupom": 5}]'  # made up
+    d = tables(purchase_files=spark.createDataFrame([("/x/a.json", doc, T(2024, 1, 1), "app")], FILES))
+    assert bag(pf.purchase_json_schema_infer(spark, d).collect()) == bag([("cupom", "string"), ("Cupom", "bigint")])
+    assert {r["path"] for r in streams.purchase_schema_drift(spark, d, runs=1).collect()} == {"cupom", "Cupom"}
+
+
+def test_a_price_that_is_no_number_is_null_on_both_routes(spark, tables):
+    items = [{"id_product": i, "nome_do_produto": "p", "preço": v, "peso": 1} for i, v in enumerate([True, "3,5", " 2.5 ", 1e2])]  # made up
+    doc = json.dumps([{"compra_id": "c", "id_pessoa": 1, "nome": "n", "endereço": "e", "compras": items}])
+    d = tables(purchase_files=spark.createDataFrame([("/x/a.json", doc, T(2024, 1, 1), "app")], FILES))
+    for job in (pf.flatten_purchases_by_variant, pf.json_purchases_to_silver):
+        prices = {r["item_position"]: r["preco"] for r in job(spark, d).collect()}
+        assert prices == {0: None, 1: None, 2: Decimal("2.50"), 3: Decimal("100.00")}
