@@ -184,3 +184,20 @@ def test_empty_tables(spark, docs):
         toxicity.score_toxicity(none, toxicity.train(none, spark.createDataFrame([], "doc_id long, toxic int"))),
     ):
         assert df.count() == 0
+
+
+def test_connected_finds_the_smallest_node_of_every_component(spark):
+    import random
+
+    from strata.llm.components import connected
+
+    rng = random.Random(3)
+    path = rng.sample(range(60), 60)  # a long path in random order, a few small graphs, repeats and loops
+    links = list(zip(path[:-1], path[1:])) + [(rng.randrange(100, 160), rng.randrange(100, 160)) for _ in range(35)] + [(200, 201), (201, 200), (300, 300)]
+    least = {n: n for link in links for n in link}
+    for _ in least:
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    got = [tuple(r) for r in connected(spark.createDataFrame(links, "a long, b long")).select("node", "root").collect()]
+    assert sorted(got) == sorted((n, r) for n, r in least.items() if n != r)
+    assert connected(spark.createDataFrame([], "a long, b long")).count() == 0
