@@ -25,6 +25,7 @@ INSULTS = """
 SECOND_PERSON = "you your yours yourself you're du dich dir dein deine tu toi ton ta vous votre tú te usted eres".split()
 #: Digits and signs written in place of letters.
 LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
+DISGUISE = re.compile(r"(?<=[a-z])[013457@$!]+(?=[a-z])")
 DISGUISED = re.compile(r"\w*[a-z][013457@$!]+[a-z]\w*")
 LABELLED_ROWS = 20_000  # most labelled rows that the trees are fitted on
 LEARNED_STEMS = 200  # most word beginnings that the labels add to the lexicon
@@ -51,6 +52,7 @@ class Lexicon:
     def features(self, texts: list[str | None]) -> np.ndarray:
         """One row of FEATURES per text, each from the whole text."""
         you, shouted = re.compile(r"\b(?:" + "|".join(sorted(self.second_person)) + r")\b"), re.compile(r"\b[A-Z]{3,}\b")
+        short, long = STEM_LENGTHS
         rows = []
         for text in texts:
             text = text or ""
@@ -59,10 +61,12 @@ class Lexicon:
             words = max(1, counts.total())
             found = self.insults & counts.keys()
             hits = sum(counts[w] for w in found)
-            learned = [n for w, n in counts.items() if any(s in self.learned for s in stems(w))] if self.learned else []
+            learned = [n for w, n in counts.items() if w[:short] in self.learned or w[:long] in self.learned]
             places = [m.start() for w in found for m in re.finditer(rf"\b{re.escape(w)}\b", lower)]
             near = sum(you.search(lower, max(0, at - 30), at + 40) is not None for at in places)
-            disguised = sum(w.translate(LOOKALIKES) in self.insults for w in DISGUISED.findall(lower))
+            # The pattern for whole words is slow, so it only sees the lines where a sign stands between letters.
+            lines = [s for s in lower.splitlines() if DISGUISE.search(s)]
+            disguised = sum(w.translate(LOOKALIKES) in self.insults for s in lines for w in DISGUISED.findall(s))
             signs = np.bincount(np.frombuffer(text.encode(), np.uint8), minlength=128)
             size = max(1, len(text))
             rows.append((
