@@ -390,7 +390,7 @@ def orders_table_define(spark: SparkSession, tables_dir: str) -> DataFrame:
     ns = catalog.scratch_namespace(spark, "orders")
     table = f"{ns}.orders"
     for _ in range(2):
-        catalog.define(spark, table, ORDERS_TABLE_COLUMNS, comment="orders table", properties={"strata.changeRecording": "true"})
+        catalog.define(spark, table, ORDERS_TABLE_COLUMNS, comment="orders table", properties={catalog.CHANGE_RECORDING: "true"})
     return catalog.describe(spark, table)
 
 # A streamed rollup keeps every group that ever received a change row, at 0 once emptied.

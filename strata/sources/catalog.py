@@ -7,11 +7,18 @@ machine-local warehouse folder.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strata.operators import changes as ch
+from strata.session import run_id, shared_root
+
+#: The table property that makes each write through this module leave its change rows.
+CHANGE_RECORDING = "strata.changeRecording"
+
 
 class SchemaMismatchError(ValueError):
     """A write's columns or types differ from the table's."""
@@ -55,23 +62,72 @@ def append(df: DataFrame, table: str) -> None:
         have = _shape(spark.table(table).schema)
         if _shape(df.schema) != have:
             raise SchemaMismatchError(f"append to {table}: {_shape(df.schema)} is not {have}")
+        if records_changes(spark, table):
+            df = _record(spark, table, df.withColumn(ch.CHANGE, F.lit("insert"))).select(df.columns)
     df.write.mode("append").format("parquet").saveAsTable(table)
 
 
 def overwrite(df: DataFrame, table: str, replace_schema: bool = False) -> None:
-    """Replace all rows; a different schema fails unless its replacement is asked for."""
+    """Replace all rows; a different schema fails unless its replacement is asked for.
+
+    A replaced schema makes a new table, which has none of the old one's properties.
+    """
     spark = df.sparkSession
     if spark.catalog.tableExists(table) and not replace_schema:
         have = _shape(spark.table(table).schema)
         if _shape(df.schema) != have:
             raise SchemaMismatchError(f"overwrite of {table}: {_shape(df.schema)} is not {have}")
+        if records_changes(spark, table):
+            old = spark.table(table).withColumn(ch.CHANGE, F.lit("delete"))
+            changes = _record(spark, table, old.unionByName(df.withColumn(ch.CHANGE, F.lit("insert"))))
+            changes.where(F.col(ch.CHANGE) == "insert").select(df.columns).write.insertInto(table, overwrite=True)
+            return
     df.write.mode("overwrite").format("parquet").saveAsTable(table)
 
 
+def rewrite(spark: SparkSession, table: str, operation: Callable[[DataFrame], tuple[DataFrame, DataFrame]]) -> None:
+    """Apply a row-level operation, such as an update or a merge, to a stored table.
+
+    ``operation`` maps the table's rows to its new rows and their change rows.
+    """
+    shared_root(spark)
+    state, changes = operation(spark.table(table))
+    state = state.checkpoint()  # a table can't be overwritten while it is read
+    if records_changes(spark, table):
+        _record(spark, table, changes)
+    state.select(spark.table(table).columns).write.insertInto(table, overwrite=True)
+
+
+def records_changes(spark: SparkSession, table: str) -> bool:
+    return get_property(spark, table, CHANGE_RECORDING) == "true"
+
+
+def changes_table(table: str) -> str:
+    """The table with the change rows of another one."""
+    return f"{table}_changes"
+
+
+def _record(spark: SparkSession, table: str, changes: DataFrame) -> DataFrame:
+    """Store the change rows of one write as the table's next version; the stored rows.
+
+    They are written before the table itself, which takes its new rows from them. A table
+    has one writer at a time.
+    """
+    log = changes_table(table)
+    last = spark.table(log).agg(F.max(ch.VERSION)).first()[0] if spark.catalog.tableExists(log) else None
+    version = (last or 0) + 1
+    rows = changes.withColumn(ch.TIMESTAMP, F.current_timestamp()).withColumn(ch.VERSION, F.lit(version).cast("bigint"))
+    rows.write.mode("append").format("parquet").partitionBy(ch.VERSION).saveAsTable(log)
+    return spark.table(log).where(F.col(ch.VERSION) == version)
+
+
+def stream_changes(spark: SparkSession, table: str) -> DataFrame:
+    """The change rows of a table as a stream; each later write adds its own."""
+    return spark.readStream.table(changes_table(table))
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Rows under a table's schema: columns by name, missing ones null, extra ones dropped."""
-    from pyspark.sql import functions as F
-
     have = set(df.columns)
     return df.select(
         *[(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]
@@ -90,8 +146,9 @@ def define(
     comment: str | None = None,
     properties: Mapping[str, str] | None = None,
 ) -> None:
-    """Drop any earlier table of that name and create it empty, typed and documented."""
-    spark.sql(f"DROP TABLE IF EXISTS {quote(table)}")
+    """Drop any earlier table of that name, with its change rows, and create it empty, typed and documented."""
+    drop(spark, table)
+    drop(spark, changes_table(table))
     cols = ", ".join(f"`{n}` {t} COMMENT '{_esc(c)}'" for n, t, c in columns)
     props = ""
     if properties:
@@ -115,8 +172,6 @@ def comment_column(spark: SparkSession, table: str, column: str, comment: str) -
 def describe(spark: SparkSession, table: str) -> DataFrame:
     """Columns, types and comments as rows, in table order (no partition or detail sections)."""
     rows = spark.sql(f"DESCRIBE TABLE {quote(table)}")
-    from pyspark.sql import functions as F
-
     cols = spark.table(table).columns
     order = spark.createDataFrame([(i, c) for i, c in enumerate(cols)], "pos int, col_name string")
     return (
@@ -161,8 +216,6 @@ def log_write(spark: SparkSession, table: str, operation: str, batch_id: str, wh
 
 def write_history(spark: SparkSession, table: str) -> DataFrame:
     """The recorded writes of a table, oldest first."""
-    from pyspark.sql import functions as F
-
     return spark.table(_log_table(table)).where(F.col("table_name") == F.lit(table)).orderBy("written_at")
 
 
@@ -182,8 +235,6 @@ def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, partiti
     overwrite; listed partitions that receive none are dropped.  Only the
     folders of the slice are written, however large the table.
     """
-    from pyspark.sql import functions as F
-
     cols = spark.table(table).columns
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key)
@@ -200,8 +251,6 @@ def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, partiti
 
 def scratch_namespace(spark: SparkSession, label: str) -> str:
     """A new namespace for one run's tables, stored under the session's shared folder."""
-    from strata.session import run_id, shared_root
-
     ns = f"strata_{label}_{run_id()[:10]}"
     ensure_namespace(spark, ns, f"{shared_root(spark)}/strata/warehouse/{ns}.db")
     return ns

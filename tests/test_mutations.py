@@ -195,3 +195,35 @@ def test_partitioned_writes_make_few_files(spark):
     rows = spark.range(0, 4000, 1, 16).withColumn("part", F.col("id") % 8)
     catalog.create_partitioned(rows, table, "part")
     assert len(spark.table(table).inputFiles()) == 8
+
+
+def test_a_defined_table_records_and_streams_its_changes(spark):
+    from strata.sources import catalog
+
+    table = f"{catalog.scratch_namespace(spark, 'recorded')}.stock"
+    columns = [("sku", "string", "article"), ("stock", "int", "pieces")]
+    catalog.define(spark, table, columns, properties={catalog.CHANGE_RECORDING: "true"})
+    rows = lambda *r: spark.createDataFrame(r, "sku string, stock int")
+    out = work_dir(spark, "recorded")
+
+    def streamed():
+        """Change rows that the stream has delivered so far; a later run resumes after the earlier one."""
+        write = catalog.stream_changes(spark, table).writeStream.trigger(availableNow=True).option("checkpointLocation", f"{out}/state")
+        write.format("parquet").start(f"{out}/rows").awaitTermination()
+        return bag(spark.read.parquet(f"{out}/rows").select("_commit_version", "_change_type", "sku", "stock").collect())
+
+    catalog.append(rows(("bolt", 4), ("nut", None)), table)
+    first = [(1, "insert", "bolt", 4), (1, "insert", "nut", None)]
+    assert streamed() == bag(first)
+    catalog.rewrite(spark, table, lambda t: mu.update_where(t, {"stock": F.lit(9)}, F.col("sku") == "bolt"))
+    catalog.rewrite(spark, table, lambda t: mu.replace_where(t, rows(("nut", 2)), F.col("sku") == "nut"))
+    catalog.overwrite(rows(("saw", 1)), table)
+    later = [
+        (2, "update_preimage", "bolt", 4), (2, "update_postimage", "bolt", 9), (3, "delete", "nut", None), (3, "insert", "nut", 2),
+        (4, "delete", "bolt", 9), (4, "delete", "nut", 2), (4, "insert", "saw", 1),
+    ]
+    assert streamed() == bag(first + later)
+    assert bag(spark.table(table).collect()) == bag(ch.snapshot(spark.table(catalog.changes_table(table))).collect()) == bag([("saw", 1)])
+    catalog.define(spark, table, columns)
+    catalog.append(rows(("bolt", 1)), table)
+    assert not spark.catalog.tableExists(catalog.changes_table(table))
