@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from strata.operators import changes as ch
 from strata.session import run_id, shared_root
 
-#: The table property that makes each write through this module leave its change rows.
+#: The table property that makes append, overwrite and rewrite leave their change rows.
 CHANGE_RECORDING = "strata.changeRecording"
 
 
