@@ -26,7 +26,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document, the first, of every class of near copies."""
-    copies = ngram_join.similar_documents(docs).where("doc_id <> component_id").select("doc_id")
+    copies = ngram_join.similar_documents(docs, count_links=False).where("doc_id <> component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -7,9 +7,9 @@
    of their first n-grams, so nodes connected by these form groups that no link leaves.
 4. In each group the ordered sets are stored in a trie. A set walks down the trie, adds up
    the overlap with a shared path once, and leaves a subtree when its longest remaining
-   path can't reach the threshold or all its sets are linked already. Large groups are
+   path can't reach the threshold or all its pairs are known already. Large groups are
    split into blocks that meet in pairs.
-5. Connected links give each document its class.
+5. Links are counted for each document; connected, they give it its class.
 """
 
 from __future__ import annotations
@@ -175,29 +175,43 @@ class Trie:
         return np.concatenate(found)
 
 
-def linked(sets: list[np.ndarray], sizes: np.ndarray, blocks: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that connect all similar sets of a group; of two blocks only those between them count."""
+def linked(sets: list[np.ndarray], sizes: np.ndarray, blocks: np.ndarray, percent: int, copies: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Of each set in a group: a set it is connected with, the same for all of a part, and how many texts it links with.
+
+    Of two blocks only the links between them count. ``copies`` says how many texts each set
+    stands for; without it links are only sought until all similar sets are connected, and not counted.
+    """
     stored, asking = np.flatnonzero(blocks == blocks.max()), np.flatnonzero(blocks == blocks.min())
-    trie, part, links = Trie([sets[i] for i in stored], sizes[stored]), np.arange(len(sets)), []
-    own = np.array([len(s) for s in sets]) - sizes  # minus the n-grams no other set has: typical members first
-    for i in asking[np.argsort(-own[asking], kind="stable")].tolist():
-        for j in stored[trie.similar(sets[i], int(sizes[i]), percent, part[stored] == part[i])].tolist():
-            if part[i] != part[j]:
-                links.append((i, j))
-                part[part == part[j]] = part[i]
-        if (part == part[0]).all():
+    trie, part = Trie([sets[i] for i in stored], sizes[stored]), np.arange(len(sets))
+    n_links, asked = np.zeros(len(sets), np.int64), np.zeros(len(sets), bool)
+    if copies is None:
+        own = np.array([len(s) for s in sets]) - sizes  # minus the n-grams no other set has: typical members first
+        asking = asking[np.argsort(-own[asking], kind="stable")]
+    elif blocks.max() == blocks.min():
+        asking = stored[trie.order]  # whole subtrees are done early
+    for i in asking.tolist():
+        asked[i] = True
+        near = stored[trie.similar(sets[i], int(sizes[i]), percent, part[stored] == part[i] if copies is None else asked[stored])]
+        for p in np.unique(part[near]).tolist():
+            part[part == p] = part[i]
+        if copies is not None:
+            n_links[i] += copies[near].sum()
+            n_links[near] += copies[i]
+        elif (part == part[0]).all():
             break
-    return links
+    return part, n_links
 
 
-def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5) -> DataFrame:
-    """doc_id, n_shingles and component_id of every row of ``docs`` (doc_id, text).
+def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5, count_links: bool = True) -> DataFrame:
+    """doc_id, n_shingles, component_id and n_links of every row of ``docs`` (doc_id, text).
 
     Two documents link when their sets of distinct word n-grams have a Jaccard similarity of
-    ``percent`` or more; component_id is the smallest doc_id reachable by links. Texts with
-    fewer words are one n-gram. Null texts and texts without words have none and link with
-    nothing. Rows without a doc_id take part and get a component only from others. Hashes
-    stand for n-grams and sets (48 and 64 bits).
+    ``percent`` or more; component_id is the smallest doc_id reachable by links, n_links the
+    number of other rows that a row links with. Without ``count_links`` that column is left out,
+    and pairs that other links connect already aren't compared. Texts with fewer words are one
+    n-gram. Null texts and texts without words have none and link with nothing. Rows without a
+    doc_id take part and get a component only from others. Hashes stand for n-grams and sets
+    (48 and 64 bits).
     """
     texts = fingerprints(docs, words).checkpoint()
     total = texts.agg(F.sum("n_shingles")).first()[0] or 0
@@ -209,21 +223,35 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5) -> Dat
     first = sets.select("node", F.explode(prefix).alias("gram"))
     lowest = first.groupBy("gram").agg(F.min("node").alias("low"), F.count("*").alias("n")).where("n > 1")
     groups = connected(first.join(lowest, "gram").select(F.col("low").alias("a"), F.col("node").alias("b")))
-    links = connected(group_links(sets, groups, percent))
+    nodes = texts.groupBy("node").agg(F.min("doc_id").alias("least"), F.count("*").alias("copies"))
+    found = group_links(sets, groups, percent, nodes.select("node", "copies") if count_links else None)
+    found = found.checkpoint() if count_links else found
+    links = connected(found)
 
-    classes = texts.groupBy("node").agg(F.min("doc_id").alias("least")).join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    classes = nodes.join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = classes.groupBy("root").agg(F.min("least").alias("component_id"))
-    known = classes.join(named, "root").select("node", "component_id")
-    return texts.join(known, "node").select("doc_id", "n_shingles", "component_id")
+    known = classes.join(named, "root").select("node", "component_id", "copies")
+    if not count_links:
+        return texts.join(known, "node").select("doc_id", "n_shingles", "component_id")
+    others = found.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("others"))
+    known = known.join(others, "node", "left").withColumn("n_links", F.col("copies") - 1 + F.coalesce("others", F.lit(0)))
+    n_links = F.when(F.col("n_shingles") > 0, F.col("n_links")).otherwise(0).alias("n_links")
+    return texts.join(known, "node").select("doc_id", "n_shingles", "component_id", n_links)
 
 
-def group_links(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """(a, b): links between similar sets, found group by group."""
+def group_links(sets: DataFrame, groups: DataFrame, percent: int, copies: DataFrame | None = None) -> DataFrame:
+    """(a, b, n_links) of similar sets, found group by group: a is connected with b and links with so many texts.
+
+    A set has a row for each pair of blocks in which it has links. ``copies`` (node, copies)
+    says how many texts each set stands for; without it n_links is 0.
+    """
     roots = groups.select(F.col("root").alias("node")).distinct().withColumn("root", F.col("node"))
     members = groups.union(roots)
     sizes = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = members.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     bins = max(1, members.count() // BLOCK)
+    counted = copies is not None
+    members = members.join(copies, "node") if counted else members.withColumn("copies", F.lit(1).cast("long"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     cells = members.withColumn("other", other).withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
     # Groups of one block share tasks; every pair of blocks of a larger group is a task.
@@ -231,16 +259,18 @@ def group_links(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
 
     def run(table: pa.Table) -> pa.Table:
         rows = table.select(["root", "low", "high"]).to_pandas()
-        node, size, block = (table[c].to_numpy() for c in ("node", "size", "block"))
-        sets, links = table["grams"].to_pylist() if table.num_rows < 2 else [np.asarray(g.values) for g in table["grams"]], []
+        node, size, block, copies = (table[c].to_numpy() for c in ("node", "size", "block", "copies"))
+        sets, links = table["grams"].to_pylist() if table.num_rows < 2 else [np.asarray(g.values) for g in table["grams"]], [np.zeros((3, 0), np.int64)]
         for at in rows.groupby(["root", "low", "high"], sort=True).indices.values():
             if len(at) > 1 and (rows["low"].iloc[at[0]] == rows["high"].iloc[at[0]] or len(np.unique(block[at])) > 1):
-                links += [(node[at[i]], node[at[j]]) for i, j in linked([sets[i] for i in at], size[at], block[at], percent)]
-        return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
+                part, n_links = linked([sets[i] for i in at], size[at], block[at], percent, copies[at] if counted else None)
+                has = (part != np.arange(len(at))) | (n_links > 0)
+                links.append(np.array([node[at], node[at[part]], n_links])[:, has])
+        return pa.table(dict(zip(("a", "b", "n_links"), np.concatenate(links, axis=1), strict=True)))
 
-    return sets.join(cells, "node").select("cell", "root", "low", "high", "block", "node", "size", "grams").groupBy("cell").applyInArrow(run, "a long, b long")
+    return sets.join(cells, "node").select("cell", "root", "low", "high", "block", "node", "size", "copies", "grams").groupBy("cell").applyInArrow(run, "a long, b long, n_links long")
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every stored document with the class of documents it is nearly equal to."""
+    """Every stored document with the class of documents it is nearly equal to, and how many it links with."""
     return similar_documents(read_table(spark, tables_dir, "documents"))

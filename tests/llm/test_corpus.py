@@ -45,13 +45,26 @@ def words(text):
 def test_classes_equal_all_pairs(docs, texts):
     sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if (w := words(t)) else set() for t in texts]
     least = list(range(len(sets)))
+    alike = lambda a, b: bool(a and b) and 100 * len(a & b) >= 75 * len(a | b)
+    n_links = [sum(alike(a, b) for j, b in enumerate(sets) if i != j) for i, a in enumerate(sets)]
     for _ in sets:
         for i, a in enumerate(sets):
             for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= 75 * len(a | b):
+                if alike(a, b):
                     least[i] = least[j] = min(least[i], least[j])
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_documents(docs).collect()}
-    assert got == {i: (len(s), least[i]) for i, s in enumerate(sets)}
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in ngram_join.similar_documents(docs).collect()}
+    assert got == {i: (len(s), least[i], n_links[i]) for i, s in enumerate(sets)}
+    classes = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_documents(docs, count_links=False).collect()}
+    assert classes == {i: x[:2] for i, x in got.items()}
+
+
+def test_links_inside_a_large_class_are_all_counted(spark):
+    """Made-up texts: each of a class differs from the others by one word, and some are there twice."""
+    base = [f"w{i}" for i in range(100)]
+    texts = [" ".join([*base[: 2 * i], "other", *base[2 * i + 1 :]]) for i in range(40)]
+    rows = spark.createDataFrame([*enumerate([*texts, *texts[:5]]), (None, texts[0])], "doc_id long, text string")
+    got = ngram_join.similar_documents(rows).collect()
+    assert len(got) == 46 and {(r.component_id, r.n_links) for r in got} == {(0, 45)}
 
 
 def test_large_groups_meet_in_blocks(docs, monkeypatch):
