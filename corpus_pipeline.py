@@ -36,8 +36,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """doc_id and token ids of every document of the mix."""
-    return bpe.encode(docs, bpe.vocabulary())
+    """doc_id, position and token ids of every document of the mix; training takes them by position, then doc_id."""
+    return bpe.encode(docs, bpe.vocabulary(), keep=("position",))
 
 
 STAGES = [
@@ -50,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the stored documents; the token ids of the training corpus."""
+    """Apply all stages to the stored documents; the token ids of the training corpus and their order."""
     docs, folder = read_table(spark, tables_dir, "documents"), work_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}")

@@ -197,8 +197,8 @@ def slices(lengths: list[int]) -> Iterator[tuple[int, int]]:
         yield start, len(lengths)
 
 
-def encode(docs: DataFrame, spec: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id and ids (the token ids of the whole text) of every row.
+def encode(docs: DataFrame, spec: str, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, the columns in ``keep`` and ids (the token ids of the whole text) of every row.
 
     Null text counts as empty and gives no ids; strings of special tokens in a text
     become those tokens; null and repeated ids are kept.
@@ -210,10 +210,11 @@ def encode(docs: DataFrame, spec: str, id_col: str = "doc_id", text_col: str = "
         for b in batches:
             for lo, hi, ids, counts in coder.encode([t or "" for t in b["text"].to_pylist()]):
                 offsets = np.concatenate([[0], counts.cumsum()]).astype(np.int32)
-                yield pa.record_batch({"doc_id": b["doc_id"].slice(lo, hi - lo), "ids": pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))})
+                yield pa.record_batch({c: b[c].slice(lo, hi - lo) for c in ("doc_id", *keep)} | {"ids": pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))})
         coder.forget()  # the worker process may serve other tasks next
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(run, "doc_id long, ids array<int>")
+    kept = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in keep)
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), *keep, F.col(text_col).alias("text")).mapInArrow(run, f"doc_id long, {kept}ids array<int>")
 
 
 def decode(encoded: DataFrame, spec: str) -> DataFrame:

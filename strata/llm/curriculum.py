@@ -102,9 +102,12 @@ def mix_sources(docs: DataFrame, schedule: DataFrame, share: float = 1.5, most:
 
 
 def in_training_order(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The documents' rows as training takes them: repeated and range-sorted by position. doc_id must be unique."""
+    """The documents' rows as training takes them: repeated and range-sorted by position, then doc_id, which must be unique.
+
+    The column position is added, as files written from these rows may be read in another order.
+    """
     turns = mix.select(F.col("doc_id").alias("_id"), F.explode("positions").alias("_position"))
-    return docs.join(turns, F.col("doc_id").eqNullSafe(F.col("_id"))).orderBy("_position", "doc_id").select(*[docs[c] for c in docs.columns])
+    return docs.join(turns, F.col("doc_id").eqNullSafe(F.col("_id"))).orderBy("_position", "doc_id").select(*[docs[c] for c in docs.columns], F.col("_position").alias("position"))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

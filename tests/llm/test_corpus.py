@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from strata.llm import bpe, curriculum, exact_search, graph_search, licences, line_runs, ngram_join, repeats, toxicity, url_rules
 
 DOCS = "doc_id long, text string, source string, n int"
@@ -147,6 +148,15 @@ def test_mix_meets_targets_and_repeats_itself(docs):
     assert curriculum.in_training_order(docs, mix).count() == sum(len(r.positions) for r in rows)
 
 
+def test_training_order_outlives_files(spark, docs, tmp_path):
+    mix = corpus_pipeline.mix(spark, docs, "")
+    order = [r.doc_id for r in mix.collect()]
+    mix.repartition(5, "doc_id").write.parquet(str(tmp_path / "mix"))
+    tokens = corpus_pipeline.encode(spark, spark.read.parquet(str(tmp_path / "mix")), "")
+    assert len(set(order)) < len(order) and order != sorted(order)
+    assert [r.doc_id for r in tokens.orderBy("position", "doc_id").collect()] == order
+
+
 def test_repeated_line_runs(spark):
     run = "the first line of a run\nno\nthe second line of the run"
     texts = {1: f"{run}\nown", 2: f"other\n{run}\nno", 3: "no", 4: None, 5: "", 6: run}
