@@ -74,14 +74,15 @@ def train(spark: SparkSession) -> PipelineModel:
 
 
 def scan_licences(docs: DataFrame, model: PipelineModel, least: float = 0.5, alike: float = 0.5) -> DataFrame:
-    """The licence of every document: doc_id, licence, probability, notices.
+    """The licences of every document: doc_id, licence, probability, notices, licences, unknown_notices.
 
     Each line is a paragraph. A paragraph names a licence if its family has a probability
     of at least ``least`` and the paragraph holds at least the share ``alike`` of the word
     pairs of one of the family's templates; notice-like paragraphs that fail either test
-    are 'unknown'. The document takes the most probable named licence, 'unknown' if it only
-    has such paragraphs, or null without any. Null and empty texts have none; rows that
-    share a doc_id are taken for one document.
+    are 'unknown'. ``licences`` has every named licence of the document with its best
+    probability, the most probable first; ``licence`` is the first of them, 'unknown' if the
+    document only has unknown notices, or null without any. ``notices`` counts both kinds.
+    Null and empty texts have none; rows that share a doc_id are taken for one document.
     """
     spark = docs.sparkSession
     *steps, indexer, regression = model.stages
@@ -105,7 +106,13 @@ def scan_licences(docs: DataFrame, model: PipelineModel, least: float = 0.5, ali
     notice = F.when(named, F.struct(F.lit(1).alias("named"), "probability", F.col("family").alias("licence"))).when(
         F.col("similarity") >= alike / 2, F.struct(F.lit(0).alias("named"), "probability", F.lit("unknown").alias("licence"))
     )
-    return found.groupBy("doc_id").agg(F.max(notice).alias("best"), F.count(notice).alias("notices")).select("doc_id", "best.licence", "best.probability", "notices")
+    best = [F.struct(F.max(F.when(named & (F.col("family") == f), F.col("probability"))).alias("probability"), F.lit(f).alias("licence")) for f in TEMPLATES]
+    each = F.sort_array(F.filter(F.array(*best), lambda x: x["probability"].isNotNull()), asc=False)
+    return (
+        found.groupBy("doc_id")
+        .agg(F.max(notice).alias("best"), F.count(notice).alias("notices"), each.alias("licences"), F.count(F.when(notice["named"] == 0, 1)).alias("unknown_notices"))
+        .select("doc_id", "best.licence", "best.probability", "notices", F.transform("licences", lambda x: F.struct(x["licence"], x["probability"])).alias("licences"), "unknown_notices")
+    )
 
 
 def _by_family(rows: list) -> dict[str, list]:

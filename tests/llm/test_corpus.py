@@ -196,6 +196,15 @@ def test_licence_notices(spark):
     assert got == {1: "mit", 2: "cc-by-nc", 3: None, 4: None, 5: None, 6: "gpl"}
 
 
+def test_every_licence_of_a_document_is_found(spark):
+    """The notices are put together for the test."""
+    mit, gpl = "Released under the MIT License.", "This work is licensed under the GNU General Public License, version 3."
+    docs = spark.createDataFrame([(1, f"{mit}\nSome text.\n{gpl}\n{mit}"), (2, "The river is free."), (3, gpl)], "doc_id long, text string")
+    got = {r.doc_id: r for r in licences.scan_licences(docs, licences.train(spark)).collect()}
+    assert {i: sorted(x.licence for x in r.licences) for i, r in got.items()} == {1: ["gpl", "mit"], 2: [], 3: ["gpl"]}
+    assert got[1].notices == 3 and (got[1].licence, got[1].probability) == tuple(got[1].licences[0])
+
+
 def test_empty_tables(spark, docs):
     none = docs.where(F.lit(False))
     empty_vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
