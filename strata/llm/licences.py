@@ -1,17 +1,20 @@
 """Finding licence notices with a trained paragraph classifier.
 
 A logistic regression over word n-grams names the licence family of each paragraph,
-or 'none'; its probabilities are calibrated by held-back notices through a threshold,
-and a comparison with the family's templates confirms every prediction.
+or 'none'. Its probabilities are calibrated on notices and whole families that were held
+back in training, so that a licence without templates is 'unknown' rather than the family
+most like it; a comparison with the family's templates confirms every prediction.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, NGram, RegexTokenizer, SQLTransformer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.session import read_table
@@ -49,6 +52,7 @@ OTHERS = [
     "The students of MIT and the public met under the bridge.", "It is what it is, and that is the end of it.", "In the event of rain, the match is moved to Sunday.",
 ]
 NONE = "none"
+FOLDS = 3  # each holds back a third of the families, and one form of every other notice
 WORDS = r"[^\p{L}\p{N}.-]+|\.(?=\s|$)"
 
 
@@ -58,11 +62,32 @@ def training_rows(spark: SparkSession) -> DataFrame:
     words = F.split("paragraph", " ")
     cut = F.floor(F.size(words) / 5).cast("int")
     forms = F.array(words, F.slice(words, cut + 1, F.size(words)), F.slice(words, F.lit(1), F.size(words) - cut))
-    return rows.select("family", F.explode(forms).alias("w")).select("family", F.array_join("w", " ").alias("paragraph")).distinct()
+    return rows.select("family", F.posexplode(forms).alias("form", "w")).groupBy("family", F.array_join("w", " ").alias("paragraph")).agg(F.min("form").alias("form"))
+
+
+class LicenceModel(NamedTuple):
+    classifier: PipelineModel
+    slope: float  # calibrated log-odds are slope * log-odds + shift
+    shift: float
+
 
+def train(spark: SparkSession) -> LicenceModel:
+    """Fit the classifier on the templates, and calibrate it on what classifiers fitted without some of them say of the rest."""
+    rows, families, cases = training_rows(spark).coalesce(1).sort("family", "paragraph").cache(), list(TEMPLATES), []
+    for k in range(FOLDS):
+        held = F.col("family").isin(families[k::FOLDS]) | (F.col("form") == k)
+        said = classify(fit(rows.where(~held)), rows.where(held).withColumnRenamed("family", "actual"))
+        cases += said.where(F.col("family") != NONE).select(log_odds("probability"), (F.col("family") == F.col("actual")).cast("double")).collect()
+    right = sum(c[1] for c in cases)
+    weighted = [(float(odds), ok, 1 / (right if ok else len(cases) - right)) for odds, ok in cases]  # right and wrong names count the same
+    seen = spark.createDataFrame(weighted, "odds double, label double, weight double").coalesce(1).withColumn("features", array_to_vector(F.array("odds")))
+    line = LogisticRegression(regParam=0.01, weightCol="weight").fit(seen)
+    model = LicenceModel(fit(rows), float(line.coefficients[0]), float(line.intercept))
+    rows.unpersist()
+    return model
 
-def train(spark: SparkSession) -> PipelineModel:
-    """Fit the classifier on the templates."""
+
+def fit(rows: DataFrame) -> PipelineModel:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="paragraph", outputCol="one", pattern=WORDS),
         NGram(n=2, inputCol="one", outputCol="two"),
@@ -70,14 +95,27 @@ def train(spark: SparkSession) -> PipelineModel:
         CountVectorizer(inputCol="grams", outputCol="features", binary=True),
         StringIndexer(inputCol="family", outputCol="label", handleInvalid="keep", stringOrderType="alphabetAsc"),
         LogisticRegression(regParam=0.01, maxIter=60, family="multinomial"),
-    ]).fit(training_rows(spark).coalesce(1).sort("family", "paragraph"))
+    ]).fit(rows)
 
 
-def scan_licences(docs: DataFrame, model: PipelineModel, least: float = 0.5, alike: float = 0.5) -> DataFrame:
+def classify(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``rows`` with the most probable family of their paragraph and its probability."""
+    *steps, indexer, regression = model.stages
+    for step in [*steps, regression]:
+        rows = step.transform(rows)
+    family = F.element_at(F.array(*map(F.lit, [*indexer.labels, NONE])), (F.col("prediction") + 1).cast("int"))
+    return rows.withColumn("family", family).withColumn("probability", F.array_max(vector_to_array("probability")))
+
+
+def log_odds(probability: str) -> Column:
+    return F.ln(F.col(probability) / F.greatest(1 - F.col(probability), F.lit(1e-12)))
+
+
+def scan_licences(docs: DataFrame, model: LicenceModel, least: float = 0.5, alike: float = 0.5) -> DataFrame:
     """The licences of every document: doc_id, licence, probability, notices, licences, unknown_notices.
 
-    Each line is a paragraph. A paragraph names a licence if its family has a probability
-    of at least ``least`` and the paragraph holds at least the share ``alike`` of the word
+    Each line is a paragraph. A paragraph names a licence if its family has a calibrated
+    probability of at least ``least`` and the paragraph holds at least the share ``alike`` of the word
     pairs of one of the family's templates; notice-like paragraphs that fail either test
     are 'unknown'. ``licences`` has every named licence of the document with its best
     probability, the most probable first; ``licence`` is the first of them, 'unknown' if the
@@ -85,21 +123,17 @@ def scan_licences(docs: DataFrame, model: PipelineModel, least: float = 0.5, ali
     Null and empty texts have none; rows that share a doc_id are taken for one document.
     """
     spark = docs.sparkSession
-    *steps, indexer, regression = model.stages
-    families = indexer.labels
     scored = docs.select("doc_id", F.explode_outer(F.split("text", "\n")).alias("paragraph")).withColumn("paragraph", F.coalesce("paragraph", F.lit("")))
-    for step in [*steps, regression]:
-        scored = step.transform(scored)
+    scored = classify(model.classifier, scored)
     templates = spark.createDataFrame([(f, t) for f, ts in TEMPLATES.items() for t in ts], "family string, paragraph string")
-    for step in steps[:2]:
+    for step in model.classifier.stages[:2]:
         templates = step.transform(templates)
     pairs = {f: [r["two"] for r in rows] for f, rows in _by_family(templates.select("family", "two").collect()).items()}
     known = F.create_map(*[x for f, two in pairs.items() for x in (F.lit(f), F.array(*[F.array(*map(F.lit, t)) for t in two]))])
-    family = F.element_at(F.array(*map(F.lit, [*families, NONE])), (F.col("prediction") + 1).cast("int"))
-    probability = F.array_max(vector_to_array("probability"))
+    probability = 1 / (1 + F.exp(-(model.slope * log_odds("probability") + model.shift)))
     similarity = F.array_max(F.transform(F.element_at(known, F.col("family")), lambda t: F.size(F.array_intersect(t, F.col("two"))) / F.size(t)))
     found = (
-        scored.select("doc_id", "two", family.alias("family"), probability.alias("probability"))
+        scored.select("doc_id", "two", "family", probability.alias("probability"))
         .withColumn("similarity", F.when(F.col("family") != NONE, similarity))
     )
     named = (F.col("probability") >= least) & (F.col("similarity") >= alike)

@@ -205,6 +205,16 @@ def test_every_licence_of_a_document_is_found(spark):
     assert got[1].notices == 3 and (got[1].licence, got[1].probability) == tuple(got[1].licences[0])
 
 
+def test_licences_without_templates_are_not_named(spark):
+    unknown = ["Distributed under the Eclipse Public License 2.0.", "Released under the zlib License.", "This software is licensed under the Artistic License 2.0.", "Licensed under the Academic Free License version 3.0."]
+    known = [(f, t) for f, ts in licences.TEMPLATES.items() for t in ts]
+    docs = spark.createDataFrame([*enumerate([*unknown, *(t for _, t in known)])], "doc_id long, text string")
+    got = {r.doc_id: r for r in licences.scan_licences(docs, licences.train(spark)).collect()}
+    assert [got[i].licences for i in range(len(unknown))] == [[]] * len(unknown)
+    assert got[0].licence == got[1].licence == "unknown"
+    assert [got[len(unknown) + i].licence for i in range(len(known))] == [f for f, _ in known]
+
+
 def test_empty_tables(spark, docs):
     none = docs.where(F.lit(False))
     empty_vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
