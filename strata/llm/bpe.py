@@ -13,6 +13,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.words import sections
 from strata.session import read_table
 
 #: How byte-level vocabularies split a text into words.
@@ -28,7 +30,8 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 #: The same for ASCII text, which the standard library splits faster.
 SPLIT_ASCII = r" ?[A-Za-z]+|'s|'t|'re|'ve|'m|'ll|'d| ?[0-9]+| ?[^ \t-\rA-Za-z0-9]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+"
 SLICE_CHARS = 1_000_000  # text that is handled at once
-KNOWN_WORDS = 500_000  # words a task remembers before it starts anew
+KNOWN_BYTES = 48_000_000  # memory for the words a task remembers before it starts anew
+WORD_BYTES = 160  # what a word takes besides its characters
 
 
 def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -37,16 +40,20 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def byte_signs() -> dict[str, int]:
+    """How byte-level vocabularies write bytes: those without a visible sign as the signs from 256 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in set(visible)]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
 class Codec:
     """A byte-level BPE vocabulary, from the text of its tokenizer file."""
 
     def __init__(self, text: str):
         spec = json.loads(text)
         vocab, merges = spec["model"]["vocab"], spec["model"]["merges"]
-        # Vocabularies write the bytes that have no visible sign as the signs from 256 on.
-        visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        hidden = [b for b in range(256) if b not in set(visible)]
-        sign = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        sign = byte_signs()
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         names = {i: bytes(sign[c] for c in t) for t, i in vocab.items() if t not in self.special} | {i: t.encode() for t, i in self.special.items()}
         self.size = max(names) + 1
@@ -75,6 +82,7 @@ class Codec:
     def forget(self) -> None:
         self.index: defaultdict[str, int] = defaultdict()
         self.index.default_factory = self.index.__len__
+        self.known_bytes = 0
         self.word_ids, self.word_starts, self.word_lengths = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
         for token, number in self.special.items():
             self.append(np.array([number]), np.array([1]))
@@ -148,21 +156,29 @@ class Codec:
             return split(text)
         return [w for i, part in enumerate(self.specials.split(text)) for w in ([part] if i % 2 else split(part))]
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """Ranges of texts with their token ids, joined, and the number of ids for each text."""
-        if len(self.index) > KNOWN_WORDS:
+    def numbers(self, text: str) -> np.ndarray:
+        """The numbers of a text's words in the index; a long text is split section by section."""
+        whole = len(text) <= SLICE_CHARS or any(" " in s for s in self.special)
+        parts = []
+        for start, end in [(0, len(text))] if whole else sections(text, SLICE_CHARS):
+            words = self.words(text[start - 1 if start else 0 : end])
+            parts.append(np.fromiter(map(self.index.__getitem__, words), np.int32, len(words)))
+        return np.concatenate(parts)
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all texts, joined, and the number of ids for each text."""
+        if self.known_bytes > KNOWN_BYTES:
             self.forget()
-        known, numbers = len(self.index), []
-        for text in texts:
-            words = self.words(text)
-            numbers.append(np.fromiter(map(self.index.__getitem__, words), np.int32, len(words)))
+        known = len(self.index)
+        numbers = [self.numbers(text) for text in texts]
         if len(self.index) > known:
-            self.append(*self.merge([w.encode() for w in list(self.index)[known:]]))
-        for lo, hi in slices([len(t) for t in texts]):
-            at = np.concatenate(numbers[lo:hi])
-            lengths = self.word_lengths[at]
-            ends = np.cumsum([len(n) for n in numbers[lo:hi]])
-            yield lo, hi, self.word_ids[spans(self.word_starts[at], lengths)], np.diff(np.concatenate([[0], lengths.cumsum()])[ends], prepend=0)
+            new = [w.encode() for w in islice(self.index, known, None)]
+            self.known_bytes += sum(map(len, new)) + WORD_BYTES * len(new)
+            self.append(*self.merge(new))
+        at = np.concatenate(numbers)
+        lengths = self.word_lengths[at]
+        ends = np.cumsum([len(n) for n in numbers])
+        return self.word_ids[spans(self.word_starts[at], lengths)], np.diff(np.concatenate([[0], lengths.cumsum()])[ends], prepend=0)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids; bytes that are no UTF-8 become U+FFFD."""
@@ -186,7 +202,7 @@ def vocabulary(path: str | None = None) -> str:
 
 
 def slices(lengths: list[int]) -> Iterator[tuple[int, int]]:
-    """Ranges of rows of about SLICE_CHARS characters, or one longer row."""
+    """Ranges of rows of about SLICE_CHARS in length, or one longer row."""
     start, chars = 0, 0
     for i, n in enumerate(lengths):
         if chars and chars + n > SLICE_CHARS:
@@ -197,24 +213,31 @@ def slices(lengths: list[int]) -> Iterator[tuple[int, int]]:
         yield start, len(lengths)
 
 
-def encode(docs: DataFrame, spec: str, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+def encode(docs: DataFrame, spec: str, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = (), decoded: bool = False) -> DataFrame:
     """doc_id, the columns in ``keep`` and ids (the token ids of the whole text) of every row.
 
-    Null text counts as empty and gives no ids; strings of special tokens in a text
-    become those tokens; null and repeated ids are kept.
+    With ``decoded``, also the text that the ids stand for, so that a round trip takes one
+    Python step. Null text counts as empty and gives no ids; strings of special tokens in a
+    text become those tokens; null and repeated ids are kept.
     """
     shared = docs.sparkSession.sparkContext.broadcast(spec)  # a vocabulary file, a few MB
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = codec(shared.value)
         for b in batches:
-            for lo, hi, ids, counts in coder.encode([t or "" for t in b["text"].to_pylist()]):
-                offsets = np.concatenate([[0], counts.cumsum()]).astype(np.int32)
-                yield pa.record_batch({c: b[c].slice(lo, hi - lo) for c in ("doc_id", *keep)} | {"ids": pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))})
+            for lo, hi in slices(pc.fill_null(pc.binary_length(b["text"]), 0).to_pylist()):
+                part = b.slice(lo, hi - lo)
+                ids, counts = coder.encode([t or "" for t in part["text"].to_pylist()])
+                ends = counts.cumsum()
+                columns = {c: part[c] for c in ("doc_id", *keep)} | {"ids": pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), pa.array(ids, pa.int32()))}
+                if decoded:
+                    columns["text"] = pa.array([coder.decode(ids[e - n : e]) for e, n in zip(ends.tolist(), counts.tolist(), strict=True)], pa.string())
+                yield pa.record_batch(columns)
         coder.forget()  # the worker process may serve other tasks next
 
     kept = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in keep)
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), *keep, F.col(text_col).alias("text")).mapInArrow(run, f"doc_id long, {kept}ids array<int>")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), *keep, F.col(text_col).alias("text"))
+    return rows.mapInArrow(run, f"doc_id long, {kept}ids array<int>" + (", text string" if decoded else ""))
 
 
 def decode(encoded: DataFrame, spec: str) -> DataFrame:
@@ -238,6 +261,6 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every stored document and decode it again: the number of tokens, and digests of ids and text."""
     spec = vocabulary()
     digest = lambda c: F.sha2(c.cast("binary"), 256)
-    return decode(encode(read_table(spark, tables_dir, "documents"), spec), spec).select(
+    return encode(read_table(spark, tables_dir, "documents"), spec, decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), digest(F.concat_ws(",", F.col("ids").cast("array<string>"))).alias("ids_sha256"), digest(F.col("text")).alias("decoded_sha256")
     )

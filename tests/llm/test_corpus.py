@@ -98,6 +98,20 @@ def test_tokens_equal_the_library(spark, docs, texts):
     for i, t in enumerate(odd):
         assert got[i].ids == known.encode(t or "", add_special_tokens=False).ids
         assert got[i].text == (t or "")
+    together = {r.doc_id: r for r in bpe.encode(rows, spec, decoded=True).collect()}
+    assert together == got
+
+
+def test_long_texts_and_forgotten_words_change_no_token(texts):
+    spec = bpe.Codec(bpe.vocabulary())
+    whole = spec.encode([t or "" for t in texts])
+    bpe_slice, bpe_known = bpe.SLICE_CHARS, bpe.KNOWN_BYTES
+    bpe.SLICE_CHARS, bpe.KNOWN_BYTES = 10, 0
+    try:
+        parts = spec.encode([t or "" for t in texts])
+    finally:
+        bpe.SLICE_CHARS, bpe.KNOWN_BYTES = bpe_slice, bpe_known
+    assert all((a == b).all() for a, b in zip(whole, parts, strict=True))
 
 
 def vectors(spark, n=300):
