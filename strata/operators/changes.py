@@ -265,3 +265,14 @@ def replay_writes(feed: DataFrame, key: str = "order_id") -> DataFrame:
         F.col(VERSION),
         F.col("_ts").alias(TIMESTAMP),
     )
+
+
+def row_periods(changes: DataFrame, key: str) -> DataFrame:
+    """Every state a row was in, with the version that made it and the one that ended it (null while it lasts).
+
+    The table as of a version has the rows with from_version <= version < to_version. Keys are unique.
+    """
+    in_order = Window.partitionBy(key).orderBy(VERSION)
+    images = changes.where(F.col(CHANGE) != PREIMAGE)
+    periods = images.select("*", F.lead(VERSION).over(in_order).alias("to_version")).where(F.col(CHANGE) != DELETE)
+    return periods.select(*payload_columns(changes), F.col(VERSION).alias("from_version"), "to_version")

@@ -6,14 +6,19 @@ The raw ``order_feed`` table is the orders table's row-level change feed.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import changes as ch
 from strata.operators import cleaning
 from strata.operators import mutations as mu
+from strata.operators import writes
 from strata.session import prepare, read_table, shared_root, work_dir
-from strata.sources.versioned import VersionedTable
+from strata.sources import catalog
+from strata.streaming.runs import drain, range_groups
 
 ORDER_COLUMNS = ["order_id", "client_id", "order_value", "order_date", "country_code"]
 FEED_COLUMNS = ORDER_COLUMNS + ["_change_type", "_commit_version", "_commit_timestamp"]
@@ -91,120 +96,143 @@ def order_net_changes_between(spark: SparkSession, tables_dir: str, a: int = 100
 
 
 # -- writing the table --------------------------------------------------------------
-def _table(spark: SparkSession, label: str, base: DataFrame | None = None, rows: int | None = None) -> VersionedTable:
-    """A new orders table under the shared folder, its bucket count sized from the rows."""
-    if rows is None:
-        rows = base.count() if base is not None else 0
-    buckets = VersionedTable.buckets_for(rows)
-    return VersionedTable(spark, work_dir(spark, label), key="order_id", base_changes=base, buckets=buckets)
-
+MONTH = "order_month"
+ORDERS_TABLE_COLUMNS = [
+    ("order_id", "string", "Unique identifier for the order"),
+    ("client_id", "string", "Identifier of the client who placed the order"),
+    ("order_value", "decimal(18,2)", "Total value of the order in the local currency"),
+    ("order_date", "timestamp", "Timestamp when the order was placed"),
+    ("country_code", "string", "Country in ISO 3166 Alpha-2 code"),
+]
+RECORDING = {catalog.CHANGE_RECORDING: "true"}
 
-def order_delete_where(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delete US orders under 50 from the current table, logging a delete per row."""
-    table = _table(spark, "orders-delete", read_feed(spark, tables_dir))
-    pred = (F.col("country_code") == F.lit("US")) & (F.col("order_value") < F.lit(50))
-    table.apply(lambda state: mu.delete_where(state, pred), "DELETE")
-    return table.current()
 
+def with_month(orders: DataFrame) -> DataFrame:
+    """Orders with the month they are stored under, so that a write touches only the months it changes."""
+    return orders.withColumn(MONTH, F.coalesce(F.date_format("order_date", "yyyy-MM"), F.lit("none")))
 
-def order_update_where(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Add 10.00 to orders whose id ends with '1', logging image pairs."""
-    table = _table(spark, "orders-update", read_feed(spark, tables_dir))
-    pred = F.col("order_id").endswith(F.lit("1"))
-    table.apply(lambda state: mu.update_where(state, {"order_value": F.col("order_value") + F.lit(10)}, pred), "UPDATE")
-    return table.current()
 
+def create_orders(spark: SparkSession, label: str, rows: DataFrame | None = None, properties: Mapping[str, str] | None = None) -> str:
+    """A new orders table, stored by month, with its first rows."""
+    table = f"{catalog.scratch_namespace(spark, label)}.orders"
+    month = (MONTH, "string", "Month of the order date")
+    catalog.define(spark, table, [*ORDERS_TABLE_COLUMNS, month], "orders table", RECORDING if properties is None else properties, [MONTH])
+    if rows is not None:
+        catalog.append(with_month(rows), table)
+    return table
 
-def _merge_inputs(spark: SparkSession, tables_dir: str):
-    """Target (state at 200) and source (state at 400), each aggregated from the feed once.
 
-    Both feed several actions (size, scope, checks, two passes of the merge),
-    so they are checkpointed to the shared folder instead of re-aggregated.
-    """
-    shared_root(spark)
-    feed = read_feed(spark, tables_dir)
-    target = ch.snapshot(feed, 200, ORDER_COLUMNS).checkpoint()
-    later = feed.where(F.col("_commit_version").between(201, 400)).select("order_id").distinct()
-    source_all = ch.snapshot(feed, 400, ORDER_COLUMNS).checkpoint()
-    return target, source_all, later
+def order_delete_where(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete US orders under 50 from the current table, recording a delete per row."""
+    table = create_orders(spark, "delete", ch.snapshot(read_feed(spark, tables_dir), None, ORDER_COLUMNS))
+    cheap = (F.col("country_code") == F.lit("US")) & (F.col("order_value") < F.lit(50))
+    catalog.change(spark, table, lambda rows: mu.delete_where(rows, cheap))
+    return spark.table(table).select(ORDER_COLUMNS)
 
 
-def _created(spark: SparkSession, label: str, target: DataFrame) -> VersionedTable:
-    table = _table(spark, label, rows=target.count())
-    table.commit(target, target.withColumn("_change_type", F.lit("insert")), "CREATE")
-    return table
+def order_update_where(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add 10.00 to orders whose id ends with '1', recording image pairs."""
+    table = create_orders(spark, "update", ch.snapshot(read_feed(spark, tables_dir), None, ORDER_COLUMNS))
+    raised = {"order_value": F.col("order_value") + F.lit(10)}
+    catalog.change(spark, table, lambda rows: mu.update_where(rows, raised, F.col("order_id").endswith(F.lit("1"))))
+    return spark.table(table).select(ORDER_COLUMNS)
 
 
 def order_merge_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the orders changed in versions 201-400 into the table as of 200.
-
-    Only the buckets holding source keys are read and rewritten.
-    """
-    target, source_all, later = _merge_inputs(spark, tables_dir)
-    source = source_all.join(later, "order_id", "left_semi").checkpoint()
-    table = _created(spark, "orders-merge", target)
-    scope = [r[0] for r in source.select(table.bucket()).distinct().collect()]
-    table.apply(lambda t: mu.merge_upsert(t, source, ["order_id"]), "MERGE", scope=scope)
-    return table.current()
+    """Upsert the orders changed in versions 201-400 into the table as of 200."""
+    feed = read_feed(spark, tables_dir)
+    shared_root(spark)
+    later = feed.where(F.col("_commit_version").between(201, 400)).select("order_id").distinct()
+    source = with_month(ch.snapshot(feed, 400, ORDER_COLUMNS).join(later, "order_id", "left_semi")).checkpoint()
+    table = create_orders(spark, "merge", ch.snapshot(feed, 200, ORDER_COLUMNS))
+    catalog.change(spark, table, lambda rows: mu.merge_upsert(rows, source, ["order_id"]))
+    return spark.table(table).select(ORDER_COLUMNS)
 
 
 def order_merge_full_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sync the table as of 200 to the full extract as of 400; return the change rows."""
-    target, source, _ = _merge_inputs(spark, tables_dir)
-    table = _created(spark, "orders-sync", target)
-    version = table.apply(lambda t: mu.merge_upsert(t, source, ["order_id"], delete_missing=True), "MERGE")
-    return table.changes().where(F.col("_commit_version") == version).select(*ORDER_COLUMNS, "_change_type")
-
-
-def orders_write_history(spark: SparkSession, tables_dir: str, restore_from: int = 390) -> DataFrame:
-    """Three writes on the current orders table, then its history with each write's operation.
-
-    The writes: delete US orders under 50; add 10.00 to orders whose id ends
-    with '1'; and restore every order changed after version ``restore_from``
-    to its image at that version (an upsert from the table as of then).  The
-    result lists this table's own versions: operation, inserts, deletes,
-    updates and live rows after each.
-    """
     feed = read_feed(spark, tables_dir)
-    table = _table(spark, "orders-history", feed)
-    first = table.latest_version() + 1
-    table.apply(
-        lambda s: mu.delete_where(s, (F.col("country_code") == F.lit("US")) & (F.col("order_value") < F.lit(50))), "DELETE"
-    )
-    table.apply(
-        lambda s: mu.update_where(s, {"order_value": F.col("order_value") + F.lit(10)}, F.col("order_id").endswith(F.lit("1"))),
-        "UPDATE",
-    )
     shared_root(spark)
-    changed = feed.where(F.col("_commit_version") > F.lit(restore_from)).select("order_id").distinct()
-    then = ch.snapshot(feed, restore_from, ORDER_COLUMNS).join(changed, "order_id", "left_semi").checkpoint()
-    scope = [r[0] for r in then.select(table.bucket()).distinct().collect()]
-    table.apply(lambda t: mu.merge_upsert(t, then, ["order_id"]), "RESTORE", scope=scope)
-    ops = table.audit().select("version", "operation")
-    hist = table.history().where(F.col("version") >= F.lit(first))
-    return hist.join(ops, "version").select("version", "operation", "inserts", "deletes", "updates", "live_rows")
+    extract = with_month(ch.snapshot(feed, 400, ORDER_COLUMNS)).checkpoint()
+    table = create_orders(spark, "sync", ch.snapshot(feed, 200, ORDER_COLUMNS))
+    before = catalog.last_version(spark, table)
+    catalog.change(spark, table, lambda rows: mu.merge_upsert(rows, extract, ["order_id"], delete_missing=True))
+    return catalog.read_changes(spark, table, before + 1).select(*ORDER_COLUMNS, "_change_type")
 
 
 def order_change_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the feed's writes on an empty table and record the change rows produced.
+    """Replay the feed's writes on an empty table and record the change rows and states produced.
 
-    All versions are replayed in one distributed pass (per order, in version
-    order); the change rows are then written as one folder per version and
-    the final state is written beside them.
+    All versions are replayed in one distributed pass (per order, in version order). The change
+    rows become the table's history in one atomic append. The states of all versions are kept
+    together, each row once with the versions it was valid in.
     """
-    feed = read_feed(spark, tables_dir)
-    produced = ch.replay_writes(feed)
-    root = work_dir(spark, "orders-capture")
-    produced.hint("rebalance", "_commit_version").write.partitionBy("_commit_version").parquet(f"{root}/changes")
-    log = spark.read.parquet(f"{root}/changes").withColumn("_commit_version", F.col("_commit_version").cast("bigint"))
-    ch.snapshot(log, None, ORDER_COLUMNS).write.parquet(f"{root}/state")
+    table = create_orders(spark, "capture")
+    catalog.apply_changes(spark, table, with_month(ch.replay_writes(read_feed(spark, tables_dir))))
+    log = catalog.read_changes(spark, table)
+    catalog.create(ch.row_periods(log.drop(MONTH), "order_id"), f"{table}_states")
     return log.select(*FEED_COLUMNS)
 
 
 def order_retention(spark: SparkSession, tables_dir: str, horizon: int = 300, override: bool = False) -> DataFrame:
     """Expire history before a horizon version; the kept change rows."""
-    table = _table(spark, "orders-retention", read_feed(spark, tables_dir))
-    return table.expire(horizon, override=override).select(*FEED_COLUMNS)
+    table = create_orders(spark, "retention")
+    catalog.apply_changes(spark, table, with_month(read_feed(spark, tables_dir)))
+    catalog.expire_changes(spark, table, horizon, override=override)
+    return catalog.read_changes(spark, table).select(*FEED_COLUMNS)
+
+
+# -- queued writes ------------------------------------------------------------------------
+def read_writes(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The write log of the second orders table, and the rows each write carried."""
+    prepare(spark)
+    return read_table(spark, tables_dir, "order_commits"), read_table(spark, tables_dir, "order_commit_rows").select("version", *ORDER_COLUMNS)
+
+
+def order_writes_by_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every write with its operation, user and time, and how many rows it inserted, updated, deleted and left."""
+    commits, rows = read_writes(spark, tables_dir)
+    history = writes.write_history(commits, rows, "order_id")
+    return history.select("version", "committed_at", "user_name", "operation", "inserted", "updated", "deleted", "live_rows")
+
+
+def apply_writes(spark: SparkSession, table: str, commits: DataFrame, rows: DataFrame) -> None:
+    """Apply queued writes to a recording orders table; those it has taken already are left out."""
+    new = commits.where(F.col("version") > catalog.last_version(spark, table))
+    stored = spark.table(table).select(ORDER_COLUMNS)
+    catalog.apply_changes(spark, table, with_month(writes.change_rows(new, rows, "order_id", stored)))
+
+
+def written_table_change_stream(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
+    """Write the queued writes to a table that records its changes, and stream these to an audit table after each run."""
+    commits, rows = read_writes(spark, tables_dir)
+    table, root = create_orders(spark, "written"), work_dir(spark, "written")
+    audit = f"{table}_audit"
+    grouped = commits.join(range_groups(commits, "version", runs), "version")
+    for run in range(runs):
+        apply_writes(spark, table, grouped.where(F.col("_group") == run).select(commits.columns), rows)
+        drain(catalog.stream_changes(spark, table).drop(MONTH).writeStream.format("parquet"), f"{root}/checkpoint", table=audit)
+    return spark.table(audit).select(*FEED_COLUMNS)
+
+
+def orders_window_reload(spark: SparkSession, tables_dir: str, loads: int = 30, days: int = 7) -> DataFrame:
+    """Replace the last days of a stored orders table with their source, once a day; the table after the last load.
+
+    The source at a time is the orders table that the change feed gives up to then. Orders
+    outside the window stay as stored, even where the source has changed.
+    """
+    feed = read_feed(spark, tables_dir)
+    last = feed.agg(F.to_date(F.max("_commit_timestamp"))).first()[0]
+    day = lambda back: F.lit(last - dt.timedelta(days=back)).cast("timestamp")
+    source = lambda until: feed.where(F.col("_commit_timestamp") < until)
+    if last is None:
+        return ch.snapshot(feed, None, ORDER_COLUMNS)
+    table = create_orders(spark, "window", ch.snapshot(source(day(loads - 1)), None, ORDER_COLUMNS), properties={})
+    for back in reversed(range(loads)):
+        window = (F.col("order_date") >= day(back + days - 1)) & (F.col("order_date") < day(back - 1))
+        batch = ch.snapshot(source(day(back - 1)).where(window), None, ORDER_COLUMNS)
+        catalog.replace_where(spark, table, with_month(batch), window)
+    return spark.table(table).select(ORDER_COLUMNS)
 
 
 # -- expected-result SQL (DuckDB dialect, raw tables as views under their names) ----------
@@ -365,14 +393,6 @@ SELECT * FROM order_feed WHERE _commit_version > 300
 
 
 # -- table definition -------------------------------------------------------------------------
-ORDERS_TABLE_COLUMNS = [
-    ("order_id", "string", "Unique identifier for the order"),
-    ("client_id", "string", "Identifier of the client who placed the order"),
-    ("order_value", "decimal(18,2)", "Total value of the order in the local currency"),
-    ("order_date", "timestamp", "Timestamp when the order was placed"),
-    ("country_code", "string", "Country in ISO 3166 Alpha-2 code"),
-]
-
 
 def orders_table_define(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Define the empty, typed, documented orders table (replacing any earlier one) and describe it.
@@ -380,8 +400,6 @@ def orders_table_define(spark: SparkSession, tables_dir: str) -> DataFrame:
     The table's change feed is the raw ``order_feed``; its schema is checked
     against the definition, none of its rows are read.
     """
-    from strata.sources import catalog
-
     feed = read_feed(spark, tables_dir)
     declared = {n: t for n, t, _ in ORDERS_TABLE_COLUMNS}
     have = {f.name: f.dataType.simpleString() for f in feed.schema.fields if f.name in declared}
@@ -390,31 +408,21 @@ def orders_table_define(spark: SparkSession, tables_dir: str) -> DataFrame:
     ns = catalog.scratch_namespace(spark, "orders")
     table = f"{ns}.orders"
     for _ in range(2):
-        catalog.define(spark, table, ORDERS_TABLE_COLUMNS, comment="orders table", properties={catalog.CHANGE_RECORDING: "true"})
+        catalog.define(spark, table, ORDERS_TABLE_COLUMNS, comment="orders table", properties=RECORDING)
     return catalog.describe(spark, table)
 
 # A streamed rollup keeps every group that ever received a change row, at 0 once emptied.
 ORDER_ROLLUP_STREAM_SQL = _ROLLUP.format(w=_WEIGHT, cond="TRUE")
 
-ORDERS_WRITE_HISTORY_SQL = f"""
-WITH cur AS ({_CURRENT}),
-kept AS (SELECT * FROM cur WHERE NOT COALESCE(country_code = 'US' AND order_value < 50, FALSE)),
-changed AS (SELECT DISTINCT order_id FROM order_feed WHERE _commit_version > 390),
-restored AS (SELECT * FROM ({_STATE_AT.format(w=_WEIGHT, v=390)}) WHERE order_id IN (SELECT order_id FROM changed)),
-last AS (SELECT MAX(_commit_version) AS v FROM order_feed),
-n AS (
-  SELECT (SELECT COUNT(*) FROM cur) AS cur_rows,
-         (SELECT COUNT(*) FROM kept) AS kept_rows,
-         (SELECT COUNT(*) FROM kept WHERE order_id LIKE '%1') AS updated,
-         (SELECT COUNT(*) FROM restored WHERE order_id IN (SELECT order_id FROM kept)) AS matched,
-         (SELECT COUNT(*) FROM restored WHERE order_id NOT IN (SELECT order_id FROM kept)) AS added
-)
-SELECT CAST(last.v + 1 AS BIGINT) AS version, 'DELETE' AS operation, CAST(0 AS BIGINT) AS inserts,
-       CAST(cur_rows - kept_rows AS BIGINT) AS deletes, CAST(0 AS BIGINT) AS updates, CAST(kept_rows AS BIGINT) AS live_rows
-FROM n, last
-UNION ALL
-SELECT CAST(last.v + 2 AS BIGINT), 'UPDATE', 0, 0, CAST(updated AS BIGINT), CAST(kept_rows AS BIGINT) FROM n, last
-UNION ALL
-SELECT CAST(last.v + 3 AS BIGINT), 'RESTORE', CAST(added AS BIGINT), 0, CAST(matched AS BIGINT), CAST(kept_rows + added AS BIGINT)
-FROM n, last
+# Orders of a day come from the source at the end of the last load whose window holds the day, others from the first state.
+ORDERS_WINDOW_RELOAD_SQL = f"""
+WITH d AS (SELECT CAST(max(_commit_timestamp) AT TIME ZONE 'UTC' AS DATE) AS last FROM order_feed),
+f AS (SELECT *, CAST(order_date AT TIME ZONE 'UTC' AS DATE) AS day, _commit_timestamp AT TIME ZONE 'UTC' AS written FROM order_feed, d)
+SELECT order_id, client_id, order_value, order_date, country_code
+FROM (
+  SELECT order_id, client_id, order_value, order_date, country_code, SUM({_WEIGHT}) AS weight
+  FROM f WHERE written < (CASE WHEN day BETWEEN last - 35 AND last THEN least(day + 6, last) + 1 ELSE last - 29 END)
+  GROUP BY ALL
+) s, range(CAST(weight AS BIGINT)) r
+WHERE weight > 0
 """

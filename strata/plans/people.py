@@ -6,7 +6,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators import access
@@ -15,6 +15,7 @@ from strata.operators import relational as rel
 from strata.functions import names
 from strata.session import prepare, read_table, work_dir
 from strata.sources import catalog, fs
+from strata.streaming.runs import range_groups
 
 PEOPLE_COLUMNS = [
     "id_pessoa", "nome", "sobrenome", "idade", "sexo", "endereco", "login", "pais", "telefone", "update_date",
@@ -84,6 +85,51 @@ def upsert_people(spark: SparkSession, people: DataFrame, updates: DataFrame, ta
     catalog.replace_partitions(spark, table, spark.read.parquet(stage), BUCKET, touched)
 
 
+# -- history of every person's record -------------------------------------------------------
+STATE_COLUMNS = ["id_pessoa", "nome", "sobrenome", "telefone", "pais", "update_date"]
+HISTORY_COLUMNS = ["id_pessoa", "nome", "sobrenome", "telefone", "pais", "valid_from", "valid_to", "is_current"]
+
+
+def record_periods(states: DataFrame) -> DataFrame:
+    """Each state of a record with the time it was valid in; of states with the same date one counts, null is the oldest."""
+    one = states.groupBy("id_pessoa", "update_date").agg(F.max(F.struct("nome", "sobrenome", "telefone", "pais")).alias("s"))
+    later = F.lead("update_date").over(Window.partitionBy("id_pessoa").orderBy(F.asc_nulls_first("update_date")))
+    periods = one.select("id_pessoa", "s.*", F.col("update_date").alias("valid_from"), later.alias("valid_to"))
+    return periods.withColumn("is_current", F.col("valid_to").isNull()).select(HISTORY_COLUMNS)
+
+
+def add_states(spark: SparkSession, table: str, states: DataFrame, buckets: int = 1) -> None:
+    """Add a load of record states to a stored history, which the first load creates.
+
+    Only the people of the load are worked out anew: a late state splits the period it falls
+    into. Of those periods only the ones that differ change the table, and only in their buckets.
+    """
+    if not spark.catalog.tableExists(table):
+        catalog.create_partitioned(record_periods(states).withColumn(BUCKET, person_bucket(buckets)), table, BUCKET)
+        catalog.set_property(spark, table, "strata.buckets", str(buckets))
+        return
+    n = int(catalog.get_property(spark, table, "strata.buckets"))
+
+    def merged(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        old = stored.join(states.select("id_pessoa").distinct(), "id_pessoa", "left_semi")
+        new = record_periods(old.withColumnRenamed("valid_from", "update_date").select(STATE_COLUMNS).unionByName(states.select(STATE_COLUMNS))).withColumn(BUCKET, person_bucket(n))
+        weights = new.withColumn("n", F.lit(1)).unionByName(old.withColumn("n", F.lit(-1))).groupBy(*new.columns).agg(F.sum("n").alias("n")).where("n <> 0")
+        return stored, weights.withColumn("_change_type", F.when(F.col("n") > 0, "insert").otherwise("delete")).drop("n")
+
+    catalog.change(spark, table, merged)
+
+
+def people_change_history(spark: SparkSession, tables_dir: str, loads: int = 3) -> DataFrame:
+    """The history of all people, from the master table and then the update files, load by load."""
+    people, updates = read_people(spark, tables_dir), read_updates(spark, tables_dir)
+    table = f"{catalog.scratch_namespace(spark, 'history')}.people_history"
+    add_states(spark, table, people.select(STATE_COLUMNS), catalog.bucket_count(people.count()))
+    tagged = rel.join_null_safe(updates, range_groups(updates, "source_file", loads), "source_file")
+    for load in range(loads):
+        add_states(spark, table, tagged.where(F.col("_group") == load).select(STATE_COLUMNS))
+    return spark.table(table).select(HISTORY_COLUMNS)
+
+
 # -- catalog tables ---------------------------------------------------------------------
 def people_table_create_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create a people table once (a second create fails), then append a second load."""
@@ -257,3 +303,15 @@ FROM people
 PEOPLE_SQL = "SELECT * FROM people"
 PEOPLE_TWICE_SQL = "SELECT * FROM people UNION ALL SELECT * FROM people"
 PEOPLE_UPDATES_SQL = "SELECT * FROM people_updates"
+
+PEOPLE_CHANGE_HISTORY_SQL = """
+WITH s AS (
+  SELECT id_pessoa, update_date, MAX({'a': nome, 'b': sobrenome, 'c': telefone, 'd': pais}) AS r
+  FROM (SELECT id_pessoa, nome, sobrenome, telefone, pais, update_date FROM people
+        UNION ALL SELECT id_pessoa, nome, sobrenome, telefone, pais, update_date FROM people_updates)
+  GROUP BY 1, 2
+)
+SELECT id_pessoa, r.a AS nome, r.b AS sobrenome, r.c AS telefone, r.d AS pais, update_date AS valid_from,
+       LEAD(update_date) OVER w AS valid_to, LEAD(update_date) OVER w IS NULL AS is_current
+FROM s WINDOW w AS (PARTITION BY id_pessoa ORDER BY update_date NULLS FIRST)
+"""

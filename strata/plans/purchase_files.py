@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators import cleaning
@@ -42,6 +42,13 @@ def distinct_files(files_df: DataFrame) -> DataFrame:
     )
 
 
+def first_landings(files_df: DataFrame) -> DataFrame:
+    """One row per file path as a stream takes it: the text and source of its first landing, later ones are never read."""
+    return files_df.groupBy("file_path").agg(
+        F.min_by(F.struct("payload", "data_source"), F.struct("landed_at", "payload")).alias("first"), F.min("landed_at").alias("landed_at")
+    ).select("file_path", "first.payload", "landed_at", "first.data_source")
+
+
 def _ascii_names(df: DataFrame) -> DataFrame:
     return df.withColumnsRenamed({"endereço": "endereco", "preço": "preco"})
 
@@ -212,6 +219,39 @@ def gold_purchase_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+# -- accounting for landed files -------------------------------------------------------------------
+def purchase_texts(array: str) -> Column:
+    """The purchases in a file's compact JSON array, each as JSON text."""
+    return F.coalesce(nested.objects(F.col(array)), F.array().cast("array<string>"))
+
+
+def item_texts(purchase: Column) -> Column:
+    """The items of a purchase's basket, each as JSON text; none if the basket is missing, null or no array."""
+    return F.coalesce(nested.elements(nested.nested_array(purchase, "compras")), F.array().cast("array<string>"))
+
+
+def purchase_file_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every landed file holds, how often it landed and whether its text changed; malformed files go to quarantine.
+
+    Files are checked and counted where they are read, so only their digests are shuffled.
+    """
+    df = read_files(spark, tables_dir)
+    arrays = df.select("file_path", "landed_at", F.sha2("payload", 256).alias("payload_sha256"), nested.json_array("payload").alias("array"))
+    sizes = F.transform(purchase_texts("array"), lambda p: F.size(item_texts(p)))
+    counted = arrays.select("file_path", "landed_at", "payload_sha256", F.col("array").isNull().alias("malformed"), sizes.alias("sizes"))
+    counted = counted.select(
+        "file_path", "landed_at", "payload_sha256", "malformed", F.size("sizes").cast("long").alias("purchases"),
+        F.size(F.filter("sizes", lambda n: n == 0)).cast("long").alias("empty_purchases"), F.aggregate("sizes", F.lit(0).cast("long"), lambda total, n: total + n).alias("items"),
+    )
+    same = ["malformed", "purchases", "empty_purchases", "items"]  # for one text
+    files_ = counted.groupBy("file_path", "payload_sha256").agg(F.count("*").alias("landings"), F.min("landed_at").alias("first_landed_at"), *(F.first(c).alias(c) for c in same))
+    changed = F.count("*").over(Window.partitionBy("file_path")) > 1
+    table = f"{catalog.scratch_namespace(spark, 'report')}.purchase_files_quarantine"
+    malformed = df.where(nested.json_array("payload").isNull())
+    catalog.overwrite(malformed.groupBy("file_path", "payload").agg(F.min("landed_at").alias("first_landed_at")), table)
+    return files_.select("file_path", "payload_sha256", "landings", "first_landed_at", changed.alias("path_changed"), *same)
+
+
 # -- landing purchases from the purchase lines -------------------------------------------------
 def purchase_json_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land purchases from the purchase lines as daily one-line JSON array files; read them back."""
@@ -292,6 +332,7 @@ i AS (
 
 PRICE_FIELD = "ij->>'preço'"
 WEIGHT_FIELD = "ij->>'peso'"
+FIRST_FILES = "SELECT file_path, arg_min(payload, (landed_at, payload)) AS payload FROM purchase_files GROUP BY file_path"
 _DISTINCT_FILES = "SELECT file_path, arg_max(payload, landed_at) AS payload FROM purchase_files GROUP BY file_path"
 
 
@@ -343,7 +384,7 @@ SELECT id_pessoa, COUNT(DISTINCT compra_id) AS distinct_purchases, COUNT(*) AS i
 FROM items GROUP BY id_pessoa
 """
 
-STREAM_PURCHASES_TO_SILVER_SQL = _PURCHASES.format(files=_DISTINCT_FILES) + f"""
+STREAM_PURCHASES_TO_SILVER_SQL = _PURCHASES.format(files=FIRST_FILES) + f"""
 , items AS (
   SELECT pj->>'compra_id' AS compra_id, pj->>'id_pessoa' AS id_pessoa, pj->>'nome' AS nome,
          pj->>'endereço' AS endereco, CAST(item_position AS INTEGER) AS item_position, {_item_cols(16, 2, 2)}
@@ -362,3 +403,22 @@ SELECT strftime(MIN(compra_ts) AT TIME ZONE 'UTC', '%Y-%m-%d') AS day, compra_id
        COUNT(*) AS item_count, SUM(valor) AS valor_total
 FROM purchase_lines GROUP BY compra_id
 """
+
+PURCHASE_FILE_LOAD_REPORT_SQL = """
+WITH f AS (SELECT file_path, payload, COUNT(*) AS landings, MIN(landed_at) AS first_landed_at FROM purchase_files GROUP BY 1, 2),
+v AS (SELECT *, COALESCE(json_valid(payload) AND json_type(TRY_CAST(payload AS JSON)) = 'ARRAY', FALSE) AS ok FROM f),
+p AS (SELECT file_path, payload, unnest(CAST(CAST(payload AS JSON) AS JSON[])) AS pj FROM v WHERE ok),
+n AS (SELECT file_path, payload, COUNT(*) AS purchases,
+             COUNT(*) FILTER (WHERE json_type(pj->'compras') IS DISTINCT FROM 'ARRAY' OR json_array_length(pj->'compras') = 0) AS empty_purchases,
+             CAST(COALESCE(SUM(json_array_length(pj->'compras')) FILTER (WHERE json_type(pj->'compras') = 'ARRAY'), 0) AS BIGINT) AS items
+      FROM p WHERE json_type(pj) = 'OBJECT' GROUP BY 1, 2)
+SELECT v.file_path, sha256(v.payload) AS payload_sha256, landings, first_landed_at, COUNT(*) OVER (PARTITION BY v.file_path) > 1 AS path_changed,
+       NOT ok AS malformed, COALESCE(purchases, 0) AS purchases, COALESCE(empty_purchases, 0) AS empty_purchases, COALESCE(items, 0) AS items
+FROM v LEFT JOIN n USING (file_path, payload)
+"""
+
+STREAM_PURCHASES_EVOLVING_BRONZE_SQL = _PURCHASES.format(files=FIRST_FILES) + """
+SELECT pj->>'compra_id' AS compra_id, pj->>'id_pessoa' AS id_pessoa, pj->>'nome' AS nome, pj->>'endereço' AS endereco, pj->>'cupom' AS cupom,
+       pj->>'compras' AS compras, file_path AS input_file_path
+FROM p
+"""

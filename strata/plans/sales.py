@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import cleaning
 from strata.operators import relational as rel
+from strata.operators.synthetic import indexed
 from strata.session import prepare, read_table, run_id, shared_root, work_dir
 from strata.sources import catalog, files
 
@@ -20,6 +21,7 @@ RAW_COLUMNS = ["file_name", "line_no", "id", "user_id", "product_id", "product_q
 DATA_COLUMNS = ["id", "user_id", "product_id", "product_qt", "value", "country"]
 SILVER_TYPES = {"id": "bigint", "user_id": "bigint", "product_id": "bigint", "product_qt": "bigint", "value": "decimal(18,2)"}
 TYPED_READ_TYPES = {"id": "bigint", "user_id": "bigint", "product_id": "int", "product_qt": "int", "value": "decimal(18,2)"}
+WRITE_HISTORY = "table_name string, version bigint, operation string, run int, rows_written bigint, written_at timestamp, written_by string"
 SILVER_COMMENTS = {
     "id": "Sale id; repeats are kept",
     "user_id": "Buyer, a people id",
@@ -122,22 +124,52 @@ def sale_csv_typed_read(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # -- bronze and silver tables ----------------------------------------------------------------
+def log_table_write(spark: SparkSession, table: str, existed: bool, operation: str, rows: int, batch_id: str) -> None:
+    """Log a write with the time it was made; a table's first one is its creation."""
+    catalog.log_write(spark, table, operation if existed else "CREATE", rows, batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+
+
 def load_sales_bronze(spark: SparkSession, folder_glob: str, table: str, data_source: str, batch_id: str, now: dt.datetime) -> None:
     """Append the landed files' raw text rows, with lineage, to the bronze table."""
     raw = files.read_csv_checked(spark, folder_glob, DATA_COLUMNS)
     stamped = cleaning.with_lineage(raw, data_source, batch_id, now, F.col("_metadata.file_path"))
+    existed = spark.catalog.tableExists(table)
     catalog.append(stamped, table)
-    catalog.log_write(spark, table, "APPEND", batch_id, now)
+    log_table_write(spark, table, existed, "APPEND", spark.table(table).where(F.col("batch_id") == batch_id).count(), batch_id)
 
 
 def publish_sales_silver(spark: SparkSession, bronze_table: str, silver_table: str, batch_id: str, now: dt.datetime) -> None:
     """Typed, cleaned and documented silver sales, rebuilt from bronze."""
     silver = silver_rows(spark.table(bronze_table))
+    existed = spark.catalog.tableExists(silver_table)
     catalog.overwrite(silver, silver_table, replace_schema=True)
     catalog.comment_table(spark, silver_table, "Sales, typed and cleaned from the bronze landing rows")
     for col, text in SILVER_COMMENTS.items():
         catalog.comment_column(spark, silver_table, col, text)
-    catalog.log_write(spark, silver_table, "OVERWRITE", batch_id, now)
+    log_table_write(spark, silver_table, existed, "OVERWRITE", spark.table(silver_table).count(), batch_id)
+
+
+def sales_silver_write_history(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
+    """The writes that several runs of the sales load leave in its log, with the number of the run.
+
+    New files arrive for every run in turn; a run without files writes nothing.
+    """
+    sales = read_sales(spark, tables_dir)
+    arrivals = rel.join_null_safe(sales, indexed(sales.select("file_name").distinct(), "file_name"), "file_name")
+    root, ns = work_dir(spark, "sales-runs"), catalog.scratch_namespace(spark, "salesruns")
+    bronze, silver = f"{ns}.sales_bronze", f"{ns}.sales_silver"
+    batches = []
+    for run in range(runs):
+        batch, now, folder = run_id(), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), f"{root}/landing/run={run}"
+        if land_sales(arrivals.where(F.col("_idx") % runs == run), folder):
+            load_sales_bronze(spark, folder, bronze, "sales_csv", batch, now)
+            publish_sales_silver(spark, bronze, silver, batch, now)
+            batches.append((batch, run + 1))
+    if not batches:
+        return spark.createDataFrame([], WRITE_HISTORY)
+    log = catalog.write_history(spark, bronze).unionByName(catalog.write_history(spark, silver))
+    named = log.join(F.broadcast(spark.createDataFrame(batches, "batch_id string, run int")), "batch_id")  # one row a run
+    return named.select(F.when(F.col("table_name") == bronze, "bronze").otherwise("silver").alias("table_name"), "version", "operation", "run", "rows_written", "written_at", "written_by")
 
 
 def csv_sales_to_silver(spark: SparkSession, tables_dir: str, data_source: str = "sales_csv") -> DataFrame:

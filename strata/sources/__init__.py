@@ -1 +1 @@
-"""Readers, writers and tables: files, catalog tables and versioned tables."""
+"""Readers, writers and tables: files and catalog tables that can record their changes."""
