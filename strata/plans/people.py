@@ -3,7 +3,7 @@ namespace names and column renaming."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,7 +13,7 @@ from strata.operators import access
 from strata.operators import mutations as mu
 from strata.operators import relational as rel
 from strata.functions import names
-from strata.session import prepare, read_table, work_dir
+from strata.session import prepare, read_table, shared_root, work_dir
 from strata.sources import catalog, fs
 from strata.streaming.runs import range_groups
 
@@ -262,8 +262,25 @@ def _sql_text(value: str) -> str:
 
 
 # -- names ------------------------------------------------------------------------------
-def user_schema_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each person's private namespace name: the login before '@' plus '_schema'."""
+def user_namespace(spark: SparkSession, user: str) -> str:
+    """The private namespace of a login, created under the shared folder if missing; ``catalog.drop_namespace`` removes it with its tables."""
+    name = spark.range(1).select(names.schema_name(F.lit(user))).first()[0]
+    if name is None:
+        raise ValueError(f"{user!r} gives no namespace name")
+    catalog.ensure_namespace(spark, name, f"{shared_root(spark)}/strata/warehouse/{name}.db")
+    return name
+
+
+def user_schema_names(spark: SparkSession, tables_dir: str, create_for: Sequence[str] = (), drop_for: Sequence[str] = ()) -> DataFrame:
+    """Each person's private namespace name: the login before '@' plus '_schema'.
+
+    The namespaces of the logins in ``create_for`` are created if missing; those of ``drop_for``
+    are dropped with their tables.
+    """
+    for user in create_for:
+        user_namespace(spark, user)
+    for user in drop_for:
+        catalog.drop_namespace(spark, user_namespace(spark, user))
     people = read_people(spark, tables_dir)
     return people.select("id_pessoa", names.schema_name("login").alias("schema_name"))
 

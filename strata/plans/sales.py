@@ -131,8 +131,8 @@ def log_table_write(spark: SparkSession, table: str, existed: bool, operation: s
 
 def load_sales_bronze(spark: SparkSession, folder_glob: str, table: str, data_source: str, batch_id: str, now: dt.datetime) -> None:
     """Append the landed files' raw text rows, with lineage, to the bronze table."""
-    raw = files.read_csv_checked(spark, folder_glob, DATA_COLUMNS)
-    stamped = cleaning.with_lineage(raw, data_source, batch_id, now, F.col("_metadata.file_path"))
+    raw = files.read_csv_checked(spark, folder_glob, DATA_COLUMNS, file_col="input_file_path")
+    stamped = cleaning.with_lineage(raw, data_source, batch_id, now)
     existed = spark.catalog.tableExists(table)
     catalog.append(stamped, table)
     log_table_write(spark, table, existed, "APPEND", spark.table(table).where(F.col("batch_id") == batch_id).count(), batch_id)

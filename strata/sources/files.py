@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from strata.session import shared_root
 from strata.sources import fs
 
 # Text written by Spark's CSV writer keeps surrounding spaces only with these.
@@ -212,9 +213,52 @@ def read_csv_raw(spark: SparkSession, path_or_glob: str) -> DataFrame:
     return spark.read.options(**CSV_READ).csv(path_or_glob)
 
 
-def read_csv_checked(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Headered CSV read as text under declared column names; a file whose header differs fails."""
-    return spark.read.options(**CSV_READ).option("enforceSchema", "false").schema(all_text(columns)).csv(path)
+def csv_headers(spark: SparkSession, path: str) -> DataFrame:
+    """(file, header) of every CSV file: its first line, read in tasks without the rest."""
+
+    def read(batches):
+        import csv
+        import io
+
+        import pandas as pd
+        from pyarrow import fs as pafs
+
+        for pdf in batches:
+            headers = []
+            for file in pdf["file"]:
+                f, place = pafs.FileSystem.from_uri(file)
+                with f.open_input_file(place) as source, io.TextIOWrapper(source, "utf-8", newline="") as text:
+                    headers.append(next(csv.reader(text), []))
+            yield pd.DataFrame({"file": pdf["file"], "header": headers})
+
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select(F.col("_metadata.file_path").alias("file"))
+    return listed.mapInPandas(read, "file string, header array<string>")
+
+
+class HeaderMismatchError(ValueError):
+    """A CSV file's columns are not the declared ones."""
+
+
+def read_csv_checked(spark: SparkSession, path: str, columns: Sequence[str], file_col: str | None = None) -> DataFrame:
+    """Headered CSV read as text under declared column names, which each file may have in its own order.
+
+    A file with other, missing or repeated columns fails before any row is read. ``file_col``
+    names a column for the path of each row's file.
+    """
+    file = [F.col("_metadata.file_path").alias(file_col)] if file_col else []
+    shared_root(spark)
+    headers = csv_headers(spark, path).where(F.size("header") > 0).checkpoint()
+    names = F.array_sort(F.array(*map(F.lit, columns)))
+    other = headers.where(F.array_sort("header") != names).first()
+    if other:
+        raise HeaderMismatchError(f"{other['file']} has the columns {other['header']}, not {list(columns)}")
+    orders = [r["header"] for r in headers.select("header").distinct().collect()]  # the few orders that occur
+    if len(orders) < 2:
+        return spark.read.options(**CSV_READ).schema(all_text(orders[0] if orders else columns)).csv(path).select(*columns, *file)
+    places = [f"_{i}" for i in range(len(columns))]
+    rows = spark.read.options(**CSV_READ).schema(all_text(places)).csv(path).select(F.array(*places).alias("row"), F.col("_metadata.file_path").alias("file")).join(headers, "file")
+    by_name = rows.select("file", F.map_from_arrays("header", "row").alias("row"))
+    return by_name.select(*(F.element_at("row", F.lit(c)).alias(c) for c in columns), *([F.col("file").alias(file_col)] if file_col else []))
 
 
 def export_csv(df: DataFrame, folder: str) -> None:

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import changes as ch
-from strata.sources.versioned import ExpiredVersionError, VersionedTable
-from strata.session import work_dir
+from strata.plans import orders
+from strata.sources import catalog
 from tests.feed_sim import FEED_DDL, simulate
 from tests.helpers import bag
 
@@ -105,14 +105,22 @@ def test_signed_measures_sum_to_current_counts(feed):
 
 
 def test_retention_keeps_later_states_and_expires_earlier(spark, feed):
-    table = VersionedTable(spark, work_dir(spark, "test-retention"), key="order_id", base_changes=feed)
+    table = orders.create_orders(spark, "expiry")
+    catalog.apply_changes(spark, table, orders.with_month(feed))
+    assert bag(spark.table(table).drop("order_month").collect()) == bag(STATES[LAST])
     with pytest.raises(ValueError):
-        table.expire(LAST - 1)  # younger than the safety period
-    table.expire(6, override=True)
+        catalog.expire_changes(spark, table, LAST - 1)  # younger than the safety period
+    catalog.expire_changes(spark, table, 6, override=True)
     for v in (6, 9, LAST):
-        assert bag(table.as_of(v).collect()) == bag(STATES[v])
-    with pytest.raises(ExpiredVersionError):
-        table.as_of(5)
-    kept = table.changes()
+        assert bag(catalog.as_of(spark, table, v).drop("order_month").collect()) == bag(STATES[v])
+    with pytest.raises(catalog.ExpiredVersionError):
+        catalog.as_of(spark, table, 5)
+    kept = catalog.read_changes(spark, table)
     assert kept.where(F.col("_commit_version") < 6).count() == 0
     assert kept.where((F.col("_commit_version") == 6) & (F.col("_change_type") != "insert")).count() == 0
+
+
+def test_row_periods_give_every_state(spark, feed):
+    periods = ch.row_periods(feed, "order_id").collect()
+    for v in range(1, LAST + 1):
+        assert bag(r[:5] for r in periods if r.from_version <= v and (r.to_version is None or v < r.to_version)) == bag(STATES[v])

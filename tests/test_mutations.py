@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -9,11 +11,12 @@ from pyspark.sql import functions as F
 
 from strata.operators import changes as ch
 from strata.operators import mutations as mu
+from strata.operators import writes
 from strata.session import work_dir
-from strata.sources.versioned import VersionedTable
+from strata.sources import catalog
 from tests.helpers import bag
 
-CLIENTS = "id_cliente bigint, nome string, sobrenome string, telefone string, update_date string"
+KEPT = "code bigint, label string"
 
 
 def test_upsert_replaces_matched_and_inserts_new(spark):
@@ -27,26 +30,23 @@ def test_upsert_replaces_matched_and_inserts_new(spark):
 
 
 def test_upsert_rejects_repeated_source_keys(spark):
-    target = spark.createDataFrame([(1, "a", None, None, None)], CLIENTS)
-    source = spark.createDataFrame([(2, "b", None, None, None), (2, "c", None, None, None)], CLIENTS)
+    target = spark.createDataFrame([(1, "a")], KEPT)
     with pytest.raises(mu.DuplicateKeyError):
-        mu.merge_upsert(target, source, ["id_cliente"])
+        mu.merge_upsert(target, spark.createDataFrame([(2, "b"), (2, "c")], KEPT), ["code"])
 
 
 def test_null_keys_never_match(spark):
-    target = spark.createDataFrame([(None, "t", None, None, None), (1, "a", None, None, None)], CLIENTS)
-    source = spark.createDataFrame([(None, "s", None, None, None), (1, "b", None, None, None)], CLIENTS)
-    state, changes = mu.merge_upsert(target, source, ["id_cliente"])
-    assert bag(state.select("id_cliente", "nome").collect()) == bag([(None, "t"), (None, "s"), (1, "b")])
+    target, source = spark.createDataFrame([(None, "t"), (1, "a")], KEPT), spark.createDataFrame([(None, "s"), (1, "b")], KEPT)
+    state, changes = mu.merge_upsert(target, source, ["code"])
+    assert bag(state.collect()) == bag([(None, "t"), (None, "s"), (1, "b")])
     assert sorted(r["_change_type"] for r in changes.collect()) == ["insert", "update_postimage", "update_preimage"]
 
 
 def test_full_sync_makes_target_equal_source_and_reports_changes(spark):
-    target = spark.createDataFrame([(1, "a", None, None, None), (2, "b", None, None, None)], CLIENTS)
-    source = spark.createDataFrame([(2, "b", None, None, None), (3, "c", None, None, None)], CLIENTS)
-    state, changes = mu.merge_upsert(target, source, ["id_cliente"], delete_missing=True)
+    target, source = spark.createDataFrame([(1, "a"), (2, "b")], KEPT), spark.createDataFrame([(2, "b"), (3, "c")], KEPT)
+    state, changes = mu.merge_upsert(target, source, ["code"], delete_missing=True)
     assert bag(state.collect()) == bag(source.collect())
-    kinds = sorted((r["id_cliente"], r["_change_type"]) for r in changes.collect())
+    kinds = sorted((r["code"], r["_change_type"]) for r in changes.collect())
     assert kinds == [(1, "delete"), (2, "update_postimage"), (2, "update_preimage"), (3, "insert")]
 
 
@@ -97,100 +97,132 @@ def test_additive_merge_matches_null_keys_and_keeps_types(spark):
     assert dict(out.dtypes)["v"] == "decimal(38,2)"
 
 
-def test_versioned_table_commits_state_changes_and_history(spark):
-    table = VersionedTable(spark, work_dir(spark, "test-versioned"), key="order_id", buckets=4)
-    df = spark.createDataFrame([("o1", 10), ("o2", 20), ("o3", 30)], "order_id string, v int")
-    table.commit(df, df.withColumn("_change_type", F.lit("insert")), "CREATE")
-    v2 = table.apply(lambda state: mu.delete_where(state, F.col("v") > 15), "DELETE")
-    assert v2 == 2
-    assert sorted(r["order_id"] for r in table.current().collect()) == ["o1"]
-    assert bag(table.as_of(1).collect()) == bag(df.collect())
-    hist = {r["version"]: r for r in table.history().collect()}
-    assert (hist[1]["inserts"], hist[2]["deletes"], hist[2]["live_rows"]) == (3, 2, 1)
-    assert bag(ch.snapshot(table.changes()).collect()) == bag(table.current().collect())
-    assert [r["operation"] for r in table.audit().orderBy("version").collect()] == ["CREATE", "DELETE"]
-
-
-def test_commits_rewrite_only_touched_buckets(spark):
-    table = VersionedTable(spark, work_dir(spark, "test-buckets"), key="order_id", buckets=16)
-    df = spark.range(2000).select(F.format_string("o%05d", "id").alias("order_id"), F.col("id").alias("v"))
-    table.commit(df, df.withColumn("_change_type", F.lit("insert")), "CREATE")
-    source = spark.createDataFrame([("o00007", -7), ("o99999", 1)], "order_id string, v bigint")
-    scope = [r[0] for r in source.select(table.bucket()).distinct().collect()]
-    v = table.apply(lambda t: mu.merge_upsert(t, source, ["order_id"]), "MERGE", scope=scope)
-    before, after = table._manifest(v - 1), table._manifest(v)
-    rewritten = {b for b in after if after[b] != before.get(b)}
-    assert rewritten == set(scope)
-    got = {r["order_id"]: r["v"] for r in table.current().collect()}
-    assert len(got) == 2001 and got["o00007"] == -7 and got["o99999"] == 1
-    assert bag(table.as_of(v - 1).collect()) == bag(df.collect())
-    assert bag(ch.snapshot(table.changes()).collect()) == bag(table.current().collect())
-
-
-def test_expiry_after_own_commits_keeps_every_change_once(spark):
-    table = VersionedTable(spark, work_dir(spark, "test-expire-own"), key="order_id", buckets=4)
-    df = spark.createDataFrame([("o1", 1), ("o2", 2)], "order_id string, v int")
-    table.commit(df, df.withColumn("_change_type", F.lit("insert")), "CREATE")
-    table.apply(lambda s: mu.update_where(s, {"v": F.col("v") + 1}, F.col("order_id") == "o1"), "UPDATE")
-    table.expire(1, override=True)
-    table.apply(lambda s: mu.delete_where(s, F.col("order_id") == "o2"), "DELETE")
-    reopened = VersionedTable(spark, table.root, key="order_id", buckets=4)
-    for t in (table, reopened):
-        assert bag(ch.snapshot(t.changes()).collect()) == bag([("o1", 2)])
-        assert bag(t.as_of(2).collect()) == bag([("o1", 2), ("o2", 2)])
-
-
-def test_write_history_lists_each_commit(spark, tables):
+STOCK = [("sku", "string", "article"), ("stock", "int", "pieces"), ("room", "string", "where it lies")]
+SHELF = "sku string, stock int, room string"
+
+
+def recording_table(spark, label, rows, partitioned_by=()):
+    table = f"{catalog.scratch_namespace(spark, label)}.stock"
+    catalog.define(spark, table, STOCK, properties={catalog.CHANGE_RECORDING: "true"}, partitioned_by=partitioned_by)
+    catalog.append(spark.createDataFrame(rows, SHELF), table)
+    return table
+
+
+@pytest.mark.parametrize("parts", [(), ("room",)])
+def test_stored_tables_take_row_changes(spark, parts):
+    table = recording_table(spark, "rows", [("bolt", 4, "a"), ("nut", 1, "b"), ("nut", 1, "b"), ("saw", None, "c")], parts)
+    catalog.change(spark, table, lambda rows: mu.update_where(rows, {"stock": F.lit(9)}, F.col("sku") == "bolt"))
+    catalog.change(spark, table, lambda rows: mu.delete_where(rows, F.col("room") == "b"))  # empties a partition
+    catalog.change(spark, table, lambda rows: mu.delete_where(rows, F.col("stock") > 100))  # changes nothing
+    assert bag(spark.table(table).collect()) == bag([("bolt", 9, "a"), ("saw", None, "c")])
+    kinds = bag(catalog.read_changes(spark, table, 2).select("_commit_version", "_change_type", "sku").collect())
+    assert kinds == bag([(2, "update_preimage", "bolt"), (2, "update_postimage", "bolt"), (3, "delete", "nut"), (3, "delete", "nut")])
+    assert bag(catalog.as_of(spark, table, 2).collect()) == bag([("bolt", 9, "a"), ("nut", 1, "b"), ("nut", 1, "b"), ("saw", None, "c")])
+
+
+def test_a_row_change_writes_only_its_partitions(spark):
+    table = recording_table(spark, "parts", [("bolt", 4, "a"), ("nut", 1, "b")], ["room"])
+    before = set(spark.table(table).where("room = 'b'").inputFiles())
+    source = spark.createDataFrame([("bolt", 5, "a"), ("awl", 2, "d")], SHELF)
+    catalog.change(spark, table, lambda rows: mu.merge_upsert(rows, source, ["sku"]))
+    assert before <= set(spark.table(table).inputFiles())
+    assert bag(spark.table(table).collect()) == bag([("bolt", 5, "a"), ("nut", 1, "b"), ("awl", 2, "d")])
+
+
+@pytest.mark.parametrize("parts", [(), ("room",)])
+@pytest.mark.parametrize("recording", ["true", "false"])
+def test_any_stored_table_replaces_by_any_predicate(spark, parts, recording):
+    table = f"{catalog.scratch_namespace(spark, 'replace')}.stock"
+    catalog.define(spark, table, STOCK, properties={catalog.CHANGE_RECORDING: recording}, partitioned_by=parts)
+    catalog.append(spark.createDataFrame([("bolt", 4, "a"), ("nut", 1, "b"), ("saw", None, "a")], SHELF), table)
+    few = F.col("stock") < 3
+    with pytest.raises(mu.PredicateViolation):
+        catalog.replace_where(spark, table, spark.createDataFrame([("awl", 2, "c"), ("axe", None, "c")], SHELF), few)
+    assert spark.table(table).count() == 3
+    catalog.replace_where(spark, table, spark.createDataFrame([("awl", 2, "c")], SHELF), few)
+    assert bag(spark.table(table).collect()) == bag([("bolt", 4, "a"), ("saw", None, "a"), ("awl", 2, "c")])
+
+
+def test_a_table_is_restored_from_its_changes(spark):
+    table = recording_table(spark, "crash", [("bolt", 4, "a")])
+    lost = spark.createDataFrame([("nut", 1, "b")], SHELF).withColumn("_change_type", F.lit("insert"))
+    catalog._record(spark, table, lost)  # a job that died before it wrote the table
+    assert spark.table(table).count() == 1
+    catalog.restore(spark, table)
+    assert bag(spark.table(table).collect()) == bag([("bolt", 4, "a"), ("nut", 1, "b")])
+    catalog.append(spark.createDataFrame([("saw", 2, "a")], SHELF), table)
+    assert catalog.last_version(spark, table) == 3 and spark.table(table).count() == 3
+
+
+def replayed(commits, rows):
+    """Change rows and counts of queued writes, one write and one row after the other."""
+    live, changes, counts = [], [], []
+    for version, operation in sorted(commits):
+        mine = {r[1]: r[1:] for r in rows if r[0] == version}
+        start, kept = len(changes), []
+        log = lambda kind, row: changes.append((*row, kind, version))
+        if operation == "OVERWRITE":
+            for row in live:
+                log("delete", row)
+            live = []
+        for row in live:
+            new = mine.get(row[0]) if operation in ("MERGE", "UPDATE", "DELETE") else None
+            if new is None:
+                kept.append(row)
+            elif operation == "DELETE":
+                log("delete", row)
+            else:
+                after = new if operation == "MERGE" else tuple(b if b is not None else a for a, b in zip(row, new))
+                log("update_preimage", row)
+                log("update_postimage", after)
+                kept.append(after)
+        there = {row[0] for row in live}
+        for key, row in mine.items():
+            if operation in ("APPEND", "OVERWRITE") or (operation == "MERGE" and key not in there):
+                log("insert", row)
+                kept.append(row)
+        live = kept
+        kinds = [c[-2] for c in changes[start:]]
+        counts.append((version, operation, kinds.count("insert"), kinds.count("update_postimage"), kinds.count("delete"), len(live)))
+    return live, changes, counts
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_queued_writes_equal_writes_one_by_one(spark, seed):
+    draw = random.Random(seed)
+    commits = [(v, draw.choice(["APPEND", "APPEND", "MERGE", "MERGE", "UPDATE", "DELETE", "OVERWRITE", "OPTIMIZE"])) for v in range(40)]
+    rows = [(v, k, draw.choice([None, 1, 2]), draw.choice([None, "x", "y"])) for v in range(42) for k in draw.sample("abcdef", draw.randint(0, 4))]
+    live, changes, counts = replayed(commits, rows)
+    log = spark.createDataFrame([(v, o, dt.datetime(2025, 1, 1)) for v, o in commits], "version bigint, operation string, committed_at timestamp")
+    carried = spark.createDataFrame(rows, "version bigint, k string, n int, t string")
+    assert bag(writes.change_rows(log, carried, "k").drop("_commit_timestamp").collect()) == bag(changes)
+    history = writes.write_history(log, carried, "k").select("version", "operation", "inserted", "updated", "deleted", "live_rows")
+    assert bag(history.collect()) == bag(counts)
+    # In two parts, the second one on top of the stored rows.
+    first = ch.snapshot(writes.change_rows(log.where("version < 17"), carried, "k"))
+    rest = writes.change_rows(log.where("version >= 17"), carried, "k", first).drop("_commit_timestamp")
+    assert bag(rest.collect()) == bag(c for c in changes if c[-1] >= 17)
+
+
+def test_queued_writes_stream_the_same_for_any_number_of_runs(spark, tables):
     from strata.plans import orders
-    from tests.feed_sim import FEED_DDL, simulate
-
-    feed_rows, states = simulate(seed=5, versions=10)
-    d = tables(order_feed=spark.createDataFrame(feed_rows, FEED_DDL))
-    hist = orders.orders_write_history(spark, d, restore_from=6).orderBy("version").collect()
-    assert [r["operation"] for r in hist] == ["DELETE", "UPDATE", "RESTORE"]
-    current = states[10]
-    doomed = [r for r in current if r[4] == "US" and r[2] is not None and r[2] < 50]
-    assert hist[0]["deletes"] == len(doomed) and hist[0]["inserts"] == 0
-    left = [r for r in current if r not in doomed]
-    assert hist[1]["updates"] == sum(r[0].endswith("1") for r in left)
-    assert hist[0]["live_rows"] == hist[1]["live_rows"] == len(left)
-    changed = {r[0] for r in feed_rows if r[6] > 6}
-    restored = [r for r in states[6] if r[0] in changed]
-    live = {r[0] for r in left}
-    assert hist[2]["updates"] == sum(r[0] in live for r in restored)
-    assert hist[2]["inserts"] == sum(r[0] not in live for r in restored)
-    assert hist[2]["live_rows"] == len(live | {r[0] for r in restored})
-
-
-def test_a_commit_that_died_half_way_is_ignored(spark):
-    from strata.sources import fs
-
-    table = VersionedTable(spark, work_dir(spark, "test-crash"), key="order_id", buckets=4)
-    df = spark.createDataFrame([("o1", 1), ("o2", 2)], "order_id string, v int")
-    table.commit(df, df.withColumn("_change_type", F.lit("insert")), "CREATE")
-    # leftovers of an attempt at version 2 whose log row was never written
-    junk = spark.createDataFrame([("o9", 9, "insert")], "order_id string, v int, _change_type string")
-    junk.withColumn("_commit_timestamp", F.current_timestamp()).write.parquet(f"{table.root}/_staging/dead/changes")
-    fs.rename(spark, f"{table.root}/_staging/dead/changes", f"{table.root}/changes/_commit_version=2/attempt=dead")
-    assert bag(ch.snapshot(table.changes()).collect()) == bag(df.collect())
-    v = table.apply(lambda s: mu.delete_where(s, F.col("order_id") == "o1"), "DELETE")
-    assert v == 2
-    assert bag(table.current().collect()) == bag([("o2", 2)])
-    assert bag(ch.snapshot(table.changes()).collect()) == bag([("o2", 2)])
-
-
-def test_a_reopened_table_keeps_its_buckets(spark):
-    table = VersionedTable(spark, work_dir(spark, "test-reopen"), key="k", buckets=4)
-    df = spark.range(40).select(F.col("id").cast("string").alias("k"), F.lit(0).alias("v"))
-    table.commit(df, df.withColumn("_change_type", F.lit("insert")), "CREATE")
-    reopened = VersionedTable(spark, table.root, key="k")
-    reopened.apply(lambda s: mu.update_where(s, {"v": F.lit(1)}, F.lit(True)), "UPDATE")
-    assert reopened.current().where("v = 1").count() == 40
+
+    at = dt.datetime(2025, 3, 1)
+    commits = [(0, "APPEND"), (1, "MERGE"), (2, "OVERWRITE"), (3, "UPDATE"), (4, "DELETE"), (5, "APPEND")]
+    rows = [(0, "p1", "c", Decimal(1), at, "BR"), (0, "p2", None, None, at, None), (1, "p1", None, Decimal(2), at, None), (2, "p1", "d", Decimal(3), at, "MX"),
+            (3, "p1", None, None, None, "US"), (4, "p9", None, None, None, None), (5, "p1", "e", Decimal(4), at, "UY")]
+    folder = tables(
+        order_commits=spark.createDataFrame([(v, o, None, at) for v, o in commits], "version bigint, operation string, user_name string, committed_at timestamp"),
+        order_commit_rows=spark.createDataFrame(rows, "version bigint, order_id string, client_id string, order_value decimal(18,2), order_date timestamp, country_code string"),
+    )
+    live, changes, _ = replayed(commits, rows)
+    for runs in (1, 4):
+        got = orders.written_table_change_stream(spark, folder, runs=runs)
+        assert bag(got.drop("_commit_timestamp").collect()) == bag(changes)
+        assert bag(ch.snapshot(got).collect()) == bag(live)
 
 
 def test_partitioned_writes_make_few_files(spark):
-    from strata.sources import catalog
-
     table = f"{catalog.scratch_namespace(spark, 'files')}.t"
     rows = spark.range(0, 4000, 1, 16).withColumn("part", F.col("id") % 8)
     catalog.create_partitioned(rows, table, "part")
@@ -198,8 +230,6 @@ def test_partitioned_writes_make_few_files(spark):
 
 
 def test_a_defined_table_records_and_streams_its_changes(spark):
-    from strata.sources import catalog
-
     table = f"{catalog.scratch_namespace(spark, 'recorded')}.stock"
     columns = [("sku", "string", "article"), ("stock", "int", "pieces")]
     catalog.define(spark, table, columns, properties={catalog.CHANGE_RECORDING: "true"})
@@ -215,8 +245,8 @@ def test_a_defined_table_records_and_streams_its_changes(spark):
     catalog.append(rows(("bolt", 4), ("nut", None)), table)
     first = [(1, "insert", "bolt", 4), (1, "insert", "nut", None)]
     assert streamed() == bag(first)
-    catalog.rewrite(spark, table, lambda t: mu.update_where(t, {"stock": F.lit(9)}, F.col("sku") == "bolt"))
-    catalog.rewrite(spark, table, lambda t: mu.replace_where(t, rows(("nut", 2)), F.col("sku") == "nut"))
+    catalog.change(spark, table, lambda t: mu.update_where(t, {"stock": F.lit(9)}, F.col("sku") == "bolt"))
+    catalog.change(spark, table, lambda t: mu.replace_where(t, rows(("nut", 2)), F.col("sku") == "nut"))
     catalog.overwrite(rows(("saw", 1)), table)
     later = [
         (2, "update_preimage", "bolt", 4), (2, "update_postimage", "bolt", 9), (3, "delete", "nut", None), (3, "insert", "nut", 2),

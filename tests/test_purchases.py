@@ -21,91 +21,85 @@ def line(cid, person, product, ts, valor, pais, loaded=None):
 
 @pytest.fixture()
 def shop(spark, tables):
+    """A made-up mountain shop: an evening sale, a late one, repeated lines, a refund and an anonymous line."""
+    evening, noon = T(2022, 6, 30, 23, 59, 59, 999999), T(2022, 7, 4, 12)
     rows = [
-        line("c1", 1, 10, T(2022, 1, 1, 0, 0), 7.0, "BR"),
-        line("c1", 1, 11, T(2022, 1, 1, 0, 0), 3.5, "BR"),
-        line("c2", 1, 10, T(2022, 1, 2, 23, 59, 59, 999999), 8.25, "MX"),
-        line("c3", 2, 12, T(2022, 1, 3, 0, 0), 6.0, "MX", T(2022, 3, 1)),
-        line("c3", 2, 12, T(2022, 1, 3, 0, 0), 6.0, "MX", T(2022, 3, 1)),  # a repeated line
-        line("c4", None, None, T(2022, 2, 1), None, " br\t"),
-        line("c5", 3, 99, T(2022, 2, 2), -3.0, "None"),  # a refund
-        line("c6", 3, 10, T(2022, 2, 3), 1.0, None),
+        line("ski", 501, 70, evening, 40.0, "UY"),
+        line("ski", 501, 71, evening, 2.25, "UY"),
+        line("sled", 502, 70, T(2022, 7, 1), 40.0, "CL", T(2022, 9, 15)),
+        *[line("rope", 502, 72, noon, 5.5, "CL")] * 3,
+        line("return", 501, 70, T(2022, 7, 9, 8, 30), -40.0, " uy "),
+        line("cash", None, None, T(2022, 7, 10), None, "None"),
+        line("gift", 503, 99, T(2022, 8, 2), 0.5, None),
     ]
-    people = spark.createDataFrame(
-        [(1, "Ana", "BR"), (2, "Bia", None)], "id_pessoa bigint, nome string, pais string"
-    )
+    people = spark.createDataFrame([(501, "Iara", "UY"), (502, "Caio", None)], "id_pessoa bigint, nome string, pais string")
     suppliers = spark.createDataFrame(
-        [(10, 100, "F100"), (10, 101, "F101"), (11, None, "sem id")], "id_product bigint, id_fornecedor bigint, fornecedor_nome string"
+        [(71, None, "unknown"), (70, 900, "Alpina"), (70, 901, "Neve")], "id_product bigint, id_fornecedor bigint, fornecedor_nome string"
     )
     return tables(purchase_lines=spark.createDataFrame(rows, LINES), people=people, product_suppliers=suppliers)
 
 
 def test_total_by_user_country(spark, shop):
     got = purchases.total_by_user_country(spark, shop).collect()
-    assert bag(got) == bag([(1, "BR", 10.5), (1, "MX", 8.25), (2, "MX", 12.0), (None, " br\t", None), (3, "None", -3.0), (3, None, 1.0)])
+    assert bag(got) == bag([(501, "UY", 42.25), (501, " uy ", -40.0), (502, "CL", 56.5), (503, None, 0.5), (None, "None", None)])
 
 
 def test_customer_totals_count_rows_not_purchases(spark, shop):
     got = {r["id_pessoa"]: (r["compras_qt"], r["valor_total"]) for r in purchases.customer_totals(spark, shop).collect()}
-    assert got == {1: (3, 18.75), 2: (2, 12.0), None: (1, None), 3: (2, -2.0)}
+    assert got == {501: (3, 2.25), 502: (4, 56.5), 503: (1, 0.5), None: (1, None)}
 
 
 def test_purchase_profile_and_value_summary(spark, shop):
-    prof = {r["id_pessoa"]: tuple(r)[1:] for r in purchases.purchase_profile(spark, shop).collect()}
-    assert prof[1] == (2, 3, 2, 8.25)
-    assert prof[2] == (1, 2, 1, 6.0)
-    assert prof[None] == (1, 1, 0, None)
-    summ = {r["id_pessoa"]: tuple(r)[1:] for r in purchases.person_value_summary(spark, shop).collect()}
-    assert summ[None] == (0, None, None, None, 0, None)
-    assert summ[3] == (2, 1.0, -3.0, -2.0, 2, -1.0)
+    profile = {r["id_pessoa"]: tuple(r)[1:] for r in purchases.purchase_profile(spark, shop).collect()}
+    assert (profile[501], profile[502], profile[None]) == ((2, 3, 2, 40.0), (2, 4, 2, 40.0), (1, 1, 0, None))
+    summary = {r["id_pessoa"]: tuple(r)[1:] for r in purchases.person_value_summary(spark, shop).collect()}
+    assert (summary[502], summary[None]) == ((2, 40.0, 5.5, 56.5, 4, 14.125), (0, None, None, None, 0, None))
 
 
 def test_country_parameter_is_a_value(spark, shop):
-    assert purchases.purchases_by_country(spark, shop, "BR").count() == 2
-    assert purchases.purchases_by_country(spark, shop, "BR' OR '1'='1").count() == 0
-    assert purchases.purchases_by_country(spark, shop, "br").count() == 0
+    counts = [purchases.purchases_by_country(spark, shop, country).count() for country in ("UY", "uy", "UY' OR 'a'='a")]
+    assert counts == [2, 0, 0]
 
 
 def test_date_range_includes_the_whole_last_day(spark, shop):
-    ids = sorted(r["compra_id"] for r in purchases.purchases_in_date_range(spark, shop, "2022-01-01", "2022-01-02").collect())
-    assert ids == ["c1", "c1", "c2"]
-    assert purchases.purchases_in_date_range(spark, shop, "2022-01-03", "2022-01-01").count() == 0
+    ids = lambda *days: sorted(r["compra_id"] for r in purchases.purchases_in_date_range(spark, shop, *days).collect())
+    assert ids("2022-06-29", "2022-06-30") == ["ski", "ski"]
+    assert ids("2022-07-01", "2022-07-01") == ["sled"]
+    assert ids("2022-07-01", "2022-06-30") == []
 
 
 def test_countries_and_columns_lists(spark, shop):
-    df = purchases.purchases_in_countries(spark, shop, "MX,None", "valor,compra_id")
+    df = purchases.purchases_in_countries(spark, shop, "CL,None", "valor,compra_id")
     assert df.columns == ["valor", "compra_id"]
-    assert sorted(r["compra_id"] for r in df.collect()) == ["c2", "c3", "c3", "c5"]
+    assert sorted(r["compra_id"] for r in df.collect()) == ["cash", "rope", "rope", "rope", "sled"]
     with pytest.raises(Exception):
-        purchases.purchases_in_countries(spark, shop, "BR", "compra_id,nope").collect()
+        purchases.purchases_in_countries(spark, shop, "CL", "compra_id,nope").collect()
 
 
 def test_revenue_sql_same_for_both_parameter_forms(spark, shop):
-    a = purchases.revenue_by_country_sql(spark, shop, "2022-01-01", "2022-01-31").collect()
-    b = purchases.revenue_by_country_sql(spark, shop, params_json='{"start": "2022-01-01", "end": "2022-01-31"}').collect()
-    assert bag(a) == bag(b) == bag([("BR", 2, 10.5), ("MX", 3, 20.25)])
+    apart = purchases.revenue_by_country_sql(spark, shop, "2022-06-01", "2022-07-04").collect()
+    together = purchases.revenue_by_country_sql(spark, shop, params_json='{"start": "2022-06-01", "end": "2022-07-04"}').collect()
+    assert bag(apart) == bag(together) == bag([("UY", 2, 42.25), ("CL", 4, 56.5)])
 
 
 def test_joins_keep_every_line(spark, shop):
     buyers = purchases.lines_with_buyer(spark, shop).collect()
-    assert len(buyers) == 8
-    assert {r["compra_id"]: (r["nome"], r["pais_cadastro"]) for r in buyers}["c3"] == ("Bia", None)
-    sup = purchases.lines_with_supplier(spark, shop).collect()
-    # product 10 has two suppliers: its three lines double
-    assert len(sup) == 11
-    assert sorted(r["id_fornecedor"] for r in sup if r["id_product"] == 10) == [100, 100, 100, 101, 101, 101]
+    assert len(buyers) == 9
+    names = {r["compra_id"]: (r["nome"], r["pais_cadastro"]) for r in buyers}
+    assert (names["rope"], names["gift"]) == (("Caio", None), (None, None))
+    supplied = purchases.lines_with_supplier(spark, shop).collect()
+    assert len(supplied) == 12  # product 70 has two suppliers, so its three lines count twice
+    assert sorted(r["id_fornecedor"] for r in supplied if r["id_product"] == 70) == [900] * 3 + [901] * 3
 
 
 def test_monthly_revenue_cleans_country(spark, shop):
     got = {(r["year_month"], r["country"]): (r["lines"], r["buyers"], r["revenue"]) for r in purchases.monthly_revenue_by_country(spark, shop).collect()}
-    assert got[("2022_02", None)] == (2, 1, -2.0)
-    assert got[("2022_02", "BR")] == (1, 0, None)
-    assert got[("2022_01", "BR")] == (2, 1, 10.5)
+    assert got == {("2022_06", "UY"): (2, 1, 42.25), ("2022_07", "UY"): (1, 1, -40.0), ("2022_07", "CL"): (4, 1, 56.5), ("2022_07", None): (1, 0, None), ("2022_08", None): (1, 1, 0.5)}
 
 
 def test_late_lines(spark, shop):
     got = {r["year_month"]: tuple(r)[1:] for r in purchases.late_lines_by_month(spark, shop).collect()}
-    assert got["2022_01"] == (5, 2, 57)
+    assert got["2022_07"] == (6, 1, 76)
 
 
 def test_approximate_distinct_within_bounds(spark, tables):
@@ -131,7 +125,7 @@ def test_format_roundtrip_keeps_values(spark, shop):
     rows = purchases.purchase_format_roundtrip(spark, shop).collect()
     assert [r["format"] for r in rows] == ["parquet", "orc", "json", "csv"]
     assert len({tuple(r)[1:] for r in rows}) == 1
-    assert rows[0]["row_count"] == 8 and rows[0]["null_count"] == 4
+    assert rows[0]["row_count"] == 9 and rows[0]["null_count"] == 4
 
 
 def test_csv_export_survives_awkward_text(spark, tables):

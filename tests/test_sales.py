@@ -100,8 +100,37 @@ def test_silver_is_documented_and_writes_are_logged(spark, sold):
     desc = {r["col_name"]: r["comment"] for r in catalog.describe(spark, f"{ns}.silver").collect()}
     assert desc["value"] == sales.SILVER_COMMENTS["value"]
     hist = [(r["table_name"], r["operation"]) for r in catalog.write_history(spark, f"{ns}.silver").collect()]
-    assert hist == [(f"{ns}.silver", "OVERWRITE")]
-    assert [r["rows"] for r in catalog.write_history(spark, f"{ns}.bronze").collect()] == [len(SALES)]
+    assert hist == [(f"{ns}.silver", "CREATE")]
+    assert [r["rows_written"] for r in catalog.write_history(spark, f"{ns}.bronze").collect()] == [len(SALES)]
+
+
+def test_every_run_is_in_the_write_history(spark, sold):
+    got = sales.sales_silver_write_history(spark, sold, runs=4).collect()  # three files, so the last run has none
+    sizes = [sum(s[0] == f"compras/f{i}.csv" for s in SALES) for i in (1, 2, 3)]
+    want = [("bronze", i, "APPEND" if i else "CREATE", i + 1, n) for i, n in enumerate(sizes)]
+    want += [("silver", i, "OVERWRITE" if i else "CREATE", i + 1, sum(sizes[: i + 1])) for i in range(3)]
+    assert bag(r[:5] for r in got) == bag(want) and all(r.written_at and r.written_by for r in got)
+
+
+def test_columns_are_read_by_name(spark, tmp_path):
+    for name, text in {"a.csv": "id,country\n1,BR\n", "b 2.csv": 'country,id\n"M,X",2\n', "c.csv": ""}.items():
+        (tmp_path / name).write_text(text)
+    rows = files.read_csv_checked(spark, str(tmp_path), ["id", "country"], file_col="file").collect()
+    assert bag(r[:2] for r in rows) == bag([("1", "BR"), ("2", "M,X")])
+    assert {r.file[-5:] for r in rows} == {"a.csv", "2.csv"}
+    (tmp_path / "d.csv").write_text("id,city\n3,Lima\n")
+    with pytest.raises(files.HeaderMismatchError):
+        files.read_csv_checked(spark, str(tmp_path), ["id", "country"])
+
+
+def test_a_stream_stops_at_another_column_order(spark, tmp_path):
+    from strata.session import run_id, work_dir
+    from strata.sources import catalog
+
+    other = sales.DATA_COLUMNS[::-1]
+    (tmp_path / "a.csv").write_text(",".join(other) + "\nBR,1,2,3,4,5\n")
+    with pytest.raises(Exception):
+        streams.csv_bronze_stream(spark, str(tmp_path), work_dir(spark, "swapped"), f"{catalog.scratch_namespace(spark, run_id()[:6])}.bronze")
 
 
 def test_country_product_totals(spark, sold):
