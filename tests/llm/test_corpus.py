@@ -179,6 +179,28 @@ def test_repeated_line_runs(spark):
     assert got == {1: (f"{run}\nown", 4, 0, 7), 2: ("other\nno", 5, 3, 7), 3: ("no", 1, 0, 7), 4: (None, 0, 0, 7), 5: ("", 1, 0, 7), 6: ("", 3, 3, 7), None: (run, 3, 0, 7)}
 
 
+def test_line_dedup_equals_a_look_at_every_run(spark):
+    draw = random.Random(4)
+    words = ["a line of text", "Yes.", "", "No, never.", "another one here", "x"]
+    texts = ["\n".join(draw.choices(words, k=draw.randint(1, 14))) for _ in range(30)] + ["a line that is long\nYes.\nNo."] * 2 + ["\n" * 40, None]
+    rows = [(i // 2, t) for i, t in enumerate(texts)]  # two texts for each doc_id
+    known, want = set(), []
+    order = spark.createDataFrame(rows, "doc_id long, text string").where("text is not null").distinct().select("doc_id", "text", line_runs.document().alias("d")).orderBy("d").collect()
+    for r in order:
+        lines = r.text.split("\n")
+        kept = [True] * len(lines)
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                run = tuple(lines[a:b])
+                if sum(map(len, run)) >= 12:
+                    if run in known:
+                        kept[a:b] = [False] * (b - a)
+                    known.add(run)
+        want += [(r.doc_id, "\n".join(x for x, k in zip(lines, kept) if k), len(lines), kept.count(False))] * rows.count((r.doc_id, r.text))
+    got = line_runs.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_chars=12).where("n_lines > 0").collect()
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
 def test_url_rules(spark):
     urls = [
         ("http://A.example.net/en/1?x", "example.net/en/", "allow"), ("http://a.net/x#y", "net/", "block"), ("http://a.net", None, "allow"), ("x.net/", None, "allow"), (None, None, "allow"),
