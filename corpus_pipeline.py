@@ -20,7 +20,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the lines that repeat an earlier run; those with nothing else go."""
-    kept = line_runs.drop_repeated_lines(docs).where("n_removed = 0 or n_removed < n_lines").drop("n_lines", "n_removed")
+    counts = ("_lines_before", "_lines_removed")
+    kept = line_runs.drop_repeated_lines(docs, counts=counts).where(F.col(counts[1]) < F.greatest(F.lit(1), F.col(counts[0]))).drop(*counts)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept
 
 
