@@ -294,7 +294,8 @@ def define(
         spark.sql(f"CREATE TABLE {quote(changes_table(table))} ({payload}, {ch.CHANGE} string, {ch.VERSION} bigint, {ch.TIMESTAMP} timestamp) USING parquet")
 
 
-def _literal(value: Any) -> str:
+def text_literal(value: Any) -> str:
+    """A value as SQL text, or null."""
     return "null" if value is None else f"'{_esc(str(value))}'"
 
 
@@ -399,7 +400,7 @@ def _insert_partitions(spark: SparkSession, table: str, rows: DataFrame, parts:
 
 def _drop_partitions(spark: SparkSession, table: str, parts: Sequence[Row]) -> None:
     for part in parts:
-        values = ", ".join(f"`{c}` = {_literal(v)}" for c, v in part.asDict().items())
+        values = ", ".join(f"`{c}` = {text_literal(v)}" for c, v in part.asDict().items())
         spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS PARTITION ({values})")
 
 
