@@ -8,8 +8,9 @@ nothing per file passes through the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -66,7 +67,6 @@ def land_named_csv(
         import io
         import uuid as _uuid
 
-        import pandas as pd
         from pyarrow import fs as pafs
 
         state = {"name": None, "out": None, "tmp": None, "final": None, "fs": None, "done": 0}
@@ -121,7 +121,6 @@ def land_named_text(df: DataFrame, root: str, name_col: str, text_col: str, late
     def write(batches):
         import uuid as _uuid
 
-        import pandas as pd
         from pyarrow import fs as pafs
 
         n = 0
@@ -159,7 +158,6 @@ def land_json_arrays(docs: DataFrame, root: str, file_col: str, doc_col: str) ->
     def write(batches):
         import uuid as _uuid
 
-        import pandas as pd
         from pyarrow import fs as pafs
 
         current, out, tmp, final, f = None, None, None, None, None
@@ -213,32 +211,33 @@ def read_csv_raw(spark: SparkSession, path_or_glob: str) -> DataFrame:
     return spark.read.options(**CSV_READ).csv(path_or_glob)
 
 
+class HeaderMismatchError(ValueError):
+    """A CSV file's columns are not the declared ones."""
+
+
+def first_line(file: str) -> list[str]:
+    """The column names of a headered CSV file, read without the rest of it."""
+    import csv
+    import io
+
+    from pyarrow import fs as pafs
+
+    system, place = pafs.FileSystem.from_uri(file)
+    with system.open_input_file(place) as source, io.TextIOWrapper(source, "utf-8", newline="") as text:
+        return next(csv.reader(text), [])
+
+
 def csv_headers(spark: SparkSession, path: str) -> DataFrame:
     """(file, header) of every CSV file: its first line, read in tasks without the rest."""
 
     def read(batches):
-        import csv
-        import io
-
-        import pandas as pd
-        from pyarrow import fs as pafs
-
         for pdf in batches:
-            headers = []
-            for file in pdf["file"]:
-                f, place = pafs.FileSystem.from_uri(file)
-                with f.open_input_file(place) as source, io.TextIOWrapper(source, "utf-8", newline="") as text:
-                    headers.append(next(csv.reader(text), []))
-            yield pd.DataFrame({"file": pdf["file"], "header": headers})
+            yield pd.DataFrame({"file": pdf["file"], "header": [first_line(f) for f in pdf["file"]]})
 
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select(F.col("_metadata.file_path").alias("file"))
     return listed.mapInPandas(read, "file string, header array<string>")
 
 
-class HeaderMismatchError(ValueError):
-    """A CSV file's columns are not the declared ones."""
-
-
 def read_csv_checked(spark: SparkSession, path: str, columns: Sequence[str], file_col: str | None = None) -> DataFrame:
     """Headered CSV read as text under declared column names, which each file may have in its own order.
 
@@ -261,6 +260,33 @@ def read_csv_checked(spark: SparkSession, path: str, columns: Sequence[str], fil
     return by_name.select(*(F.element_at("row", F.lit(c)).alias(c) for c in columns), *([F.col("file").alias(file_col)] if file_col else []))
 
 
+def stream_csv_by_name(spark: SparkSession, path: str, columns: Sequence[str], file_col: str) -> DataFrame:
+    """A stream of headered CSV files as text under declared column names, which each file may have in its own order.
+
+    Only the rows' file paths go through Python, which reads every file's header once a task.
+    A file with other, missing or repeated columns stops the stream. ``file_col`` has each row's file.
+    """
+    declared = list(columns)
+
+    @F.pandas_udf("array<int>")
+    def places(paths: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known: dict[str, list[int]] = {}
+        for batch in paths:
+            for file in batch.unique():
+                if file not in known:
+                    header = first_line(file)
+                    if sorted(header) != sorted(declared):
+                        raise HeaderMismatchError(f"{file} has the columns {header}, not {declared}")
+                    known[file] = [header.index(c) for c in declared]
+            yield pd.Series([known[f] for f in batch])
+
+    by_place = [f"_{i}" for i in range(len(declared))]
+    rows = spark.readStream.options(**CSV_READ).schema(all_text(by_place)).csv(path)
+    rows = rows.select(F.array(*by_place).alias("row"), F.col("_metadata.file_path").alias(file_col))
+    rows = rows.withColumn("place", places(file_col))
+    return rows.select(*(F.get("row", F.get("place", F.lit(i))).alias(c) for i, c in enumerate(declared)), file_col)
+
+
 def export_csv(df: DataFrame, folder: str) -> None:
     """A headered CSV folder for outside tools, replacing any earlier export."""
     df.write.mode("overwrite").options(**CSV_WRITE).csv(folder)

@@ -193,3 +193,19 @@ def test_a_price_that_is_no_number_is_null_on_both_routes(spark, tables):
     for job in (pf.flatten_purchases_by_variant, pf.json_purchases_to_silver):
         prices = {r["item_position"]: r["preco"] for r in job(spark, d).collect()}
         assert prices == {0: None, 1: None, 2: Decimal("2.50"), 3: Decimal("100.00")}
+
+
+def test_ids_written_as_numbers_read_alike_on_both_routes(spark, tables):
+    items = '[{"id_product": 7.0, "preço": 1}, {"id_product": 8}, {"id_product": "9.50"}]'  # made up
+    doc = f'[{{"compra_id": 1.0, "id_pessoa": 12345678901234567890, "nome": null, "compras": {items}}}, {{"compra_id": "x", "compras": "none"}}]'
+    d = tables(purchase_files=spark.createDataFrame([("/x/a.json", doc, T(2024, 1, 1), "app")], FILES))
+    for job in (pf.flatten_purchases_by_variant, pf.json_purchases_to_silver):
+        got = bag((r.compra_id, r.id_pessoa, r.nome, r.item_position, r.id_product) for r in job(spark, d).collect())
+        assert got == bag([("1.0", "12345678901234567890", None, i, p) for i, p in enumerate(["7.0", "8", "9.50"])])
+
+
+def test_a_stray_number_among_purchases_loses_no_item(spark, tables):
+    doc = '[5, {"compra_id": 3, "compras": [{"id_product": "a"}, 6]}]'  # made up
+    d = tables(purchase_files=spark.createDataFrame([("/x/a.json", doc, T(2024, 1, 1), "app")], FILES))
+    got = [(r.compra_id, r.item_position, r.id_product) for r in pf.flatten_purchases_by_variant(spark, d).collect()]
+    assert bag(got) == bag([("3", 0, "a"), ("3", 1, None)])

@@ -123,14 +123,23 @@ def test_columns_are_read_by_name(spark, tmp_path):
         files.read_csv_checked(spark, str(tmp_path), ["id", "country"])
 
 
-def test_a_stream_stops_at_another_column_order(spark, tmp_path):
+def test_a_stream_reads_columns_by_name_and_stops_at_other_names(spark, tmp_path):
     from strata.session import run_id, work_dir
     from strata.sources import catalog
 
-    other = sales.DATA_COLUMNS[::-1]
-    (tmp_path / "a.csv").write_text(",".join(other) + "\nBR,1,2,3,4,5\n")
-    with pytest.raises(Exception):
-        streams.csv_bronze_stream(spark, str(tmp_path), work_dir(spark, "swapped"), f"{catalog.scratch_namespace(spark, run_id()[:6])}.bronze")
+    names, values = sales.DATA_COLUMNS, [f"v{i}" for i in range(len(sales.DATA_COLUMNS))]
+    checkpoint, table = work_dir(spark, "by-name"), f"{catalog.scratch_namespace(spark, run_id()[:6])}.bronze"
+    (tmp_path / "a.csv").write_text(",".join(names) + "\n" + ",".join(values) + "\n")
+    (tmp_path / "b 2.csv").write_text(",".join(names[::-1]) + "\n" + ",".join(values[::-1]) + "\n")
+    (tmp_path / "empty.csv").write_text("")
+    streams.csv_bronze_stream(spark, str(tmp_path), checkpoint, table)
+    rows = spark.table(table).collect()
+    assert [[r[c] for c in names] for r in rows] == [values, values]
+    assert {r.input_file_path[-5:] for r in rows} == {"a.csv", "2.csv"}
+    (tmp_path / "c.csv").write_text(",".join(["other", *names[1:]]) + "\n" + ",".join(values) + "\n")
+    with pytest.raises(Exception, match="HeaderMismatchError"):
+        streams.csv_bronze_stream(spark, str(tmp_path), checkpoint, table)
+    assert spark.table(table).count() == 2
 
 
 def test_country_product_totals(spark, sold):
