@@ -15,16 +15,18 @@ from pyspark.sql import functions as F
 from strata.llm import vectors as V
 from strata.session import read_table
 
+AT_ONCE = 1024  # queries of a block whose products a task holds at a time
 FOUND = "query_id long, vec_id long, score long, shard int"
 
 
 def products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Exact inner products of whole-number vectors as 64-bit integers (OverflowError beyond them)."""
+    """Exact inner products of whole-number vectors as 64-bit integers; those beyond them count as the last one."""
     bound = float(np.abs(queries).max(initial=0)) * float(np.abs(rows).max(initial=0)) * queries.shape[1]
     if bound < 2**53:  # doubles add such whole numbers without rounding
         return (queries @ rows.T).astype(np.int64)
     whole = np.array([[int(x) for x in q] for q in queries], object) @ np.array([[int(x) for x in r] for r in rows], object).T
-    return np.array(whole.tolist(), np.int64).reshape(len(queries), len(rows))
+    last = 2**63 - 1
+    return np.array(np.clip(whole, -last, last).tolist(), np.int64).reshape(len(queries), len(rows))
 
 
 def top_of_tile(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +57,8 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int
     numbers and equal on every machine. Returns query_id, rank (from 1), vec_id and
     score, ties to the smaller vec_id. Rows without an id, without a vector, or with
     a null or non-finite component take no part; only vectors of equal length are
-    compared; repeated rows each count; an empty table gives no rows.
+    compared; repeated rows each count; an empty table gives no rows. Scores that
+    64 bits can't hold count as the largest or smallest number that they can.
     """
     whole = F.transform("vector", lambda x: F.floor(x.cast("double") * scale).cast("double"))
     prepare = lambda df: V.usable(df, id_col, vector_col).withColumn("vector", whole).withColumn("length", F.size("vector"))
@@ -68,10 +71,14 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int
             return pa.table({c: pa.array([], pa.int64() if c != "shard" else pa.int32()) for c in ("query_id", "vec_id", "score", "shard")})
         shard = shard.sort_by("vec_id")
         ids, own = shard["vec_id"].to_numpy(), block["vec_id"].to_numpy()
-        scores = products(V.matrix(block), V.matrix(shard))
-        row, col = top_of_tile(own, ids, scores, k)
-        at = np.full(len(row), shard["shard"][0].as_py(), np.int32)
-        return pa.table({"query_id": own[row], "vec_id": ids[col], "score": scores[row, col], "shard": at})
+        asking, candidates, found = V.matrix(block), V.matrix(shard), []
+        for at in range(0, len(own), AT_ONCE):
+            some = own[at : at + AT_ONCE]
+            scores = products(asking[at : at + AT_ONCE], candidates)
+            row, col = top_of_tile(some, ids, scores, k)
+            found.append((some[row], ids[col], scores[row, col]))
+        query_id, vec_id, score = map(np.concatenate, zip(*found, strict=True))
+        return pa.table({"query_id": query_id, "vec_id": vec_id, "score": score, "shard": np.full(len(score), shard["shard"][0].as_py(), np.int32)})
 
     found = (
         V.for_each_group(rows, "block", blocks).groupBy(*key)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SHARD_ROWS = 8192  # vectors per shard: with 1,000 dimensions 64 MB as doubles
-BLOCK_ROWS = 2048  # queries that meet a shard in one task
+BLOCK_ROWS = 16384  # queries that meet a shard in one task; every vector is sent once for each block
 
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:

@@ -134,6 +134,19 @@ def test_exact_search_equals_all_products(spark):
     assert [tuple(r) for r in got] == expected
 
 
+def test_a_huge_component_stops_no_search(spark):
+    rows = spark.createDataFrame([(0, [1.0, 1.0]), (1, [1e30, 0.0]), (2, [-1e30, 1.0]), (3, [2.0, 0.0])], "vec_id long, embedding array<double>")
+    got = exact_search.exact_top_k(rows, rows.where("vec_id in (0, 1)")).collect()
+    assert {q: [r.vec_id for r in sorted(got, key=lambda r: (r.query_id, r.rank)) if r.query_id == q] for q in (0, 1)} == {0: [1, 3, 2], 1: [0, 3, 2]}
+
+
+def test_many_queries_of_a_block_are_searched_in_parts(spark, monkeypatch):
+    _, rows = vectors(spark)
+    whole = exact_search.exact_top_k(rows, rows).collect()
+    monkeypatch.setattr(exact_search, "AT_ONCE", 7)
+    assert sorted(exact_search.exact_top_k(rows, rows).collect()) == sorted(whole)
+
+
 def test_graph_search_finds_nine_of_ten(spark, monkeypatch):
     x, rows = vectors(spark, 1500)
     monkeypatch.setattr(graph_search, "SHARD_ROWS", 700)
