@@ -33,7 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in training order, repeated or left out as their source's weight asks."""
-    return curriculum.in_training_order(docs, curriculum.mix_sources(docs, curriculum.rotating_schedule(docs)))
+    return curriculum.in_training_order(docs, curriculum.rotating_schedule(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

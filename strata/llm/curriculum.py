@@ -70,8 +70,14 @@ def mix_sources(docs: DataFrame, schedule: DataFrame, share: float = 1.5, most:
     Null text has size 0, and null is a source of its own. Repeated rows count each.
     Sources are taken in a seeded hash order, so reruns agree.
     """
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    sized = sized.withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
+    columns = ["doc_id", "source", "size", "source_size", "target", "positions", "position"]
+    return with_positions(docs, schedule, share, most, seed).select(columns).orderBy("position", "doc_id")
+
+
+def with_positions(docs: DataFrame, schedule: DataFrame, share: float, most: float, seed: int) -> DataFrame:
+    """The columns of ``mix_sources``, unsorted, and each document's whole row as the struct ``row``."""
+    draw = F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(seed))).otherwise(F.xxhash64("doc_id", F.lit(seed)))
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), draw.alias("draw"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     parts = F.greatest(F.lit(1), F.ceil(F.col("rows") / ROWS_EACH))
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     targets = source_targets(totals, schedule, share, most).join(totals.select(F.col("source").alias("of"), parts.alias("parts")), F.col("source").eqNullSafe(F.col("of"))).drop("of")
@@ -96,18 +102,19 @@ def mix_sources(docs: DataFrame, schedule: DataFrame, share: float = 1.5, most:
         .withColumn("times", F.when(F.col("source_size") > 0, F.greatest(F.lit(0), F.least(times, F.lit(int(most))))).otherwise(0).cast("int"))
         .withColumn("positions", F.when(F.col("times") > 0, F.transform(F.sequence(F.lit(0), F.col("times") - 1), lambda turn: moment(reached(turn)))).otherwise(F.array().cast("array<double>")))
         .withColumn("position", F.when(F.col("times") > 0, F.col("positions")[0]).otherwise(1 + F.col("draw") / 2.0**64 + 0.5))
-        .select("doc_id", "source", "size", "source_size", "target", "positions", "position")
-        .orderBy("position", "doc_id")
     )
 
 
-def in_training_order(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The documents' rows as training takes them: repeated and range-sorted by position, then doc_id, which must be unique.
+def in_training_order(docs: DataFrame, schedule: DataFrame, share: float = 1.5, most: float = 2.0, seed: int = 7) -> DataFrame:
+    """The documents' rows as training takes them: repeated and range-sorted by position, then doc_id.
 
-    The column position is added, as files written from these rows may be read in another order.
+    The column position is added, in place of any that ``docs`` has, as files written from
+    these rows may be read in another order. Every row keeps its own turns, also where
+    several share a doc_id or have none. Arguments are those of ``mix_sources``.
     """
-    turns = mix.select(F.col("doc_id").alias("_id"), F.explode("positions").alias("_position"))
-    return docs.join(turns, F.col("doc_id").eqNullSafe(F.col("_id"))).orderBy("_position", "doc_id").select(*[docs[c] for c in docs.columns], F.col("_position").alias("position"))
+    turns = with_positions(docs, schedule, share, most, seed).select("row", F.explode("positions").alias("at"))
+    own = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() != "position"]
+    return turns.select(*own, F.col("at").alias("position")).orderBy("position", "doc_id")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -172,7 +172,7 @@ def test_mix_meets_targets_and_repeats_itself(docs):
         assert own[0].source_size == sum(r.size for r in own)
         assert abs(sum(r.size * len(r.positions) for r in own) - own[0].target) <= largest
         assert all(len(r.positions) <= 2 and all(0 <= p <= 1 for p in r.positions) for r in own)
-    assert curriculum.in_training_order(docs, mix).count() == sum(len(r.positions) for r in rows)
+    assert curriculum.in_training_order(docs, schedule).count() == sum(len(r.positions) for r in rows)
 
 
 def test_training_order_outlives_files(spark, docs, tmp_path):
@@ -184,6 +184,18 @@ def test_training_order_outlives_files(spark, docs, tmp_path):
     assert [r.doc_id for r in tokens.orderBy("position", "doc_id").collect()] == order
 
 
+def test_rows_without_an_id_keep_their_own_turns(spark):
+    rows = [(None, "one two three", "a", 5, 1), (None, "four five", "a", 6, 2), (None, "four five", "a", 6, 2), (7, "six", None, 7, 3), (7, "seven", "b", 8, 4), (8, None, "b", 9, 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, position int, size int")
+    schedule = curriculum.rotating_schedule(docs)
+    taken = sorted((r.source or "", r.size) for r in curriculum.mix_sources(docs, schedule).collect() for _ in r.positions)
+    order = curriculum.in_training_order(docs, schedule)
+    got = order.collect()
+    assert sorted((r.source or "", len((r.text or "").split())) for r in got) == taken
+    assert set(order.columns) == set(docs.columns) and [r.position for r in got] == sorted(r.position for r in got)
+    assert {(r.doc_id, r.text, r.source, r["size"]) for r in got} <= {(i, t, s, n) for i, t, s, _, n in rows}
+
+
 def test_repeated_line_runs(spark):
     run = "the first line of a run\nno\nthe second line of the run"
     texts = {1: f"{run}\nown", 2: f"other\n{run}\nno", 3: "no", 4: None, 5: "", 6: run}
