@@ -53,6 +53,10 @@ OTHERS = [
 ]
 NONE = "none"
 FOLDS = 3  # each holds back a third of the families, and one form of every other notice
+#: A line break with the spaces before it and the comment mark after it.
+BREAK = r"(?<![ \t\r])[ \t\r]*\n[ \t]*(?:/?\*+/?|//+|#+|;+|--+|%+|>+)?[ \t]*"
+#: A line as long as wrapped text has them that ends within a sentence, before a line that isn't blank.
+WRAPPED = r"(?md)^([^\n]{30,120})(?<![.!?:;。！？])\n(?!\n|\z)"
 WORDS = r"[^\p{L}\p{N}.-]+|\.(?=\s|$)"
 
 
@@ -65,6 +69,11 @@ def training_rows(spark: SparkSession) -> DataFrame:
     return rows.select("family", F.posexplode(forms).alias("form", "w")).groupBy("family", F.array_join("w", " ").alias("paragraph")).agg(F.min("form").alias("form"))
 
 
+def paragraphs(text: Column) -> Column:
+    """The paragraphs of a text: its lines, where those that were wrapped, also inside comments, are one again."""
+    return F.split(F.regexp_replace(F.regexp_replace(text, BREAK, "\n"), WRAPPED, "$1 "), "\n")
+
+
 class LicenceModel(NamedTuple):
     classifier: PipelineModel
     slope: float  # calibrated log-odds are slope * log-odds + shift
@@ -114,7 +123,7 @@ def log_odds(probability: str) -> Column:
 def scan_licences(docs: DataFrame, model: LicenceModel, least: float = 0.5, alike: float = 0.5) -> DataFrame:
     """The licences of every document: doc_id, licence, probability, notices, licences, unknown_notices.
 
-    Each line is a paragraph. A paragraph names a licence if its family has a calibrated
+    A notice may be wrapped over several lines. A paragraph names a licence if its family has a calibrated
     probability of at least ``least`` and the paragraph holds at least the share ``alike`` of the word
     pairs of one of the family's templates; notice-like paragraphs that fail either test
     are 'unknown'. ``licences`` has every named licence of the document with its best
@@ -123,7 +132,7 @@ def scan_licences(docs: DataFrame, model: LicenceModel, least: float = 0.5, alik
     Null and empty texts have none; rows that share a doc_id are taken for one document.
     """
     spark = docs.sparkSession
-    scored = docs.select("doc_id", F.explode_outer(F.split("text", "\n")).alias("paragraph")).withColumn("paragraph", F.coalesce("paragraph", F.lit("")))
+    scored = docs.select("doc_id", F.explode_outer(paragraphs(F.col("text"))).alias("paragraph")).withColumn("paragraph", F.coalesce("paragraph", F.lit("")))
     scored = classify(model.classifier, scored)
     templates = spark.createDataFrame([(f, t) for f, ts in TEMPLATES.items() for t in ts], "family string, paragraph string")
     for step in model.classifier.stages[:2]:

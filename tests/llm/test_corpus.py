@@ -266,6 +266,17 @@ def test_every_licence_of_a_document_is_found(spark):
     assert got[1].notices == 3 and (got[1].licence, got[1].probability) == tuple(got[1].licences[0])
 
 
+def test_wrapped_notices_are_judged_whole(spark):
+    """Files made up around the usual notices."""
+    gpl = ["This program is free software: you can redistribute it and/or modify", "it under the terms of the GNU General Public License as published by", "the Free Software Foundation, either version 3 of the License."]
+    mit = ["Permission is hereby granted, free of charge, to any person", "obtaining a copy of this software and associated documentation", "files, to deal in the Software without restriction."]
+    verse = "\n".join(f"the river runs below the old bridge and the {w} stands by it" for w in "mill tree house barn gate wall farm lamp".split())
+    texts = ["/*\n * " + "\n * ".join(gpl) + "\n */\nint x;", "# Copyright Example\n#\n# " + "\r\n# ".join(mit), "  " + "\n  ".join(gpl), verse + "\nReleased under the MIT License.", verse, " " * 100_000 + "\n"]
+    got = licences.scan_licences(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), licences.train(spark)).orderBy("doc_id").collect()
+    assert [(r.licence, r.notices, r.unknown_notices) for r in got] == [("gpl", 1, 0), ("mit", 1, 0), ("gpl", 1, 0), ("mit", 1, 0), (None, 0, 0), (None, 0, 0)]
+    assert licences.scan_licences(spark.createDataFrame([], "doc_id long, text string"), licences.train(spark)).count() == 0
+
+
 def test_licences_without_templates_are_not_named(spark):
     unknown = ["Distributed under the Eclipse Public License 2.0.", "Released under the zlib License.", "This software is licensed under the Artistic License 2.0.", "Licensed under the Academic Free License version 3.0."]
     known = [(f, t) for f, ts in licences.TEMPLATES.items() for t in ts]
