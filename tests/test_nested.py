@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
+from strata.operators import nested
 from strata.plans import purchase_files as pf
 from strata.plans import streams
 from tests.helpers import bag
@@ -209,3 +211,12 @@ def test_a_stray_number_among_purchases_loses_no_item(spark, tables):
     d = tables(purchase_files=spark.createDataFrame([("/x/a.json", doc, T(2024, 1, 1), "app")], FILES))
     got = [(r.compra_id, r.item_position, r.id_product) for r in pf.flatten_purchases_by_variant(spark, d).collect()]
     assert bag(got) == bag([("3", 0, "a"), ("3", 1, None)])
+
+
+def test_inference_reads_many_small_files_without_a_cost_that_grows_with_their_number(spark, tmp_path):
+    for i in range(4000):
+        (tmp_path / f"{i}.json").write_text('[{"a": 1}, {"b": {"c": 0.5}}]')  # made up
+    start = time.monotonic()
+    schema = nested.infer_json_schema(spark, str(tmp_path))
+    assert nested.leaf_paths(schema) == [("a", "bigint"), ("b.c", "double")]
+    assert time.monotonic() - start < 25
