@@ -105,3 +105,12 @@ def test_broken_references_and_their_missing_keys(spark, landed):
         ("group_members", "group_name"): (2, 0, 1, 1), ("order_commit_rows", "version"): (3, 0, 2, 1),
     }
     assert ("purchase_lines", "id_pessoa", "9", 2) in [tuple(r) for r in spark.table(missing).collect()]
+
+
+def test_only_flags_of_the_paths_meet_the_landing_times(spark, tmp_path, capsys):
+    (tmp_path / "a.json").write_text('[{"x": null, "y": [{"z": 1}]}, {"x": 2}]')  # made up
+    landed = spark.createDataFrame([("/a.json", T(2024, 1, 5))], "file_path string, landed_at timestamp")
+    seen = streams.paths_first_seen(spark, str(tmp_path), landed)
+    assert bag(seen.collect()) == bag([("x", T(2024, 1, 5)), ("y.z", T(2024, 1, 5))])
+    seen.explain()
+    assert "FileScan text" in (plan := capsys.readouterr().out) and "FileScan json" not in plan
