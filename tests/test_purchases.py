@@ -141,8 +141,7 @@ def test_csv_export_survives_awkward_text(spark, tables):
 
 def test_path_table_overwrite_and_append(spark, shop):
     from strata.session import read_table, work_dir
-    from strata.sources import files
-
+    
     lines = read_table(spark, shop, "purchase_lines")
     folder = work_dir(spark, "test-path")
     for _ in range(2):
@@ -162,3 +161,12 @@ def test_preview_returns_whole_rows_without_reuse(spark, shop):
         got = Counter(tuple(r) for r in purchases.first_purchase_lines(spark, shop, n).collect())
         assert sum(got.values()) == min(n, sum(table.values()))
         assert all(table[k] >= v for k, v in got.items())
+
+
+def test_lines_meet_their_buyers_without_a_sort(spark, tables, capsys):
+    lines = [line("a", 1, 5, T(2023, 1, 1), 1.0, "BR"), line("b", None, 5, T(2023, 1, 1), 2.0, "BR"), line("c", 9, 5, T(2023, 1, 1), 3.0, "BR")]
+    people = spark.createDataFrame([(1, "Ana", "PT")], "id_pessoa bigint, nome string, pais string")
+    got = purchases.lines_with_buyer(spark, tables(purchase_lines=spark.createDataFrame(lines, LINES), people=people))
+    assert {(r.compra_id, r.nome, r.pais_cadastro) for r in got.collect()} == {("a", "Ana", "PT"), ("b", None, None), ("c", None, None)}
+    got.explain()
+    assert "ShuffledHashJoin" in (plan := capsys.readouterr().out) and "Sort " not in plan
