@@ -170,3 +170,11 @@ def test_lines_meet_their_buyers_without_a_sort(spark, tables, capsys):
     assert {(r.compra_id, r.nome, r.pais_cadastro) for r in got.collect()} == {("a", "Ana", "PT"), ("b", None, None), ("c", None, None)}
     got.explain()
     assert "ShuffledHashJoin" in (plan := capsys.readouterr().out) and "Sort " not in plan
+
+
+def test_sketches_of_small_buyers_are_small(spark, tables, capsys):
+    rows = [line("a", 1, 5, T(2023, 1, 1), 1.0, "BR"), line("b", 1, 6, T(2023, 1, 1), 1.0, "BR"), line("c", None, None, T(2023, 1, 1), 1.0, "BR")]
+    got = purchases.approx_distinct_products_per_person(spark, tables(purchase_lines=spark.createDataFrame(rows, LINES)))
+    assert bag(got.collect()) == bag([(1, 2), (None, 0)])
+    got.explain()
+    assert "hll_sketch_agg" in capsys.readouterr().out  # lists few values instead of keeping all registers
