@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from strata.plans import purchases
+from strata.sources import files
 from tests.helpers import bag, close_rows
 
 LINES = (
@@ -141,7 +142,8 @@ def test_csv_export_survives_awkward_text(spark, tables):
 
 def test_path_table_overwrite_and_append(spark, shop):
     from strata.session import read_table, work_dir
-    
+    from strata.sources import files
+
     lines = read_table(spark, shop, "purchase_lines")
     folder = work_dir(spark, "test-path")
     for _ in range(2):
@@ -178,3 +180,11 @@ def test_sketches_of_small_buyers_are_small(spark, tables, capsys):
     assert bag(got.collect()) == bag([(1, 2), (None, 0)])
     got.explain()
     assert "hll_sketch_agg" in capsys.readouterr().out  # lists few values instead of keeping all registers
+
+
+def test_exported_csv_files_hold_a_bounded_number_of_rows(spark, tmp_path):
+    rows = spark.range(0, 35, 1, 1).selectExpr("id", "concat('a\\n', id) AS text")
+    files.export_csv(rows, str(tmp_path / "out"), rows_per_file=10)
+    parts = list((tmp_path / "out").glob("*.csv"))
+    assert sorted(spark.read.options(**files.CSV_READ).csv(str(p)).count() for p in parts) == [5, 10, 10, 10]
+    assert bag(files.read_csv_as(spark, str(tmp_path / "out"), rows.schema).collect()) == bag(rows.collect())
