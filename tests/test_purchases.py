@@ -188,3 +188,10 @@ def test_exported_csv_files_hold_a_bounded_number_of_rows(spark, tmp_path):
     parts = list((tmp_path / "out").glob("*.csv"))
     assert sorted(spark.read.options(**files.CSV_READ).csv(str(p)).count() for p in parts) == [5, 10, 10, 10]
     assert bag(files.read_csv_as(spark, str(tmp_path / "out"), rows.schema).collect()) == bag(rows.collect())
+
+
+@pytest.mark.parametrize("fmt", ["json", "csv"])
+def test_text_formats_of_a_round_trip_are_compressed(spark, tmp_path, fmt):
+    rows = spark.range(1000).selectExpr("id", "'the same text' AS text")
+    assert bag(files.roundtrip(rows, str(tmp_path / "out"), fmt).collect()) == bag(rows.collect())
+    assert sum(p.stat().st_size for p in (tmp_path / "out").glob("part-*")) < 10_000
