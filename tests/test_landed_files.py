@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from strata.operators import nested
 from strata.plans import purchase_files as pf
 from strata.plans import references, streams
-from strata.sources import catalog
+from strata.sources import catalog, files
+from strata.streaming.runs import drain
 from tests.helpers import bag
 
 FILES = "file_path string, payload string, landed_at timestamp, data_source string"
@@ -74,6 +76,19 @@ def test_bronze_grows_columns_and_reads_a_path_once(spark, landed, runs):
     assert bag(got) == bag([("k1", "1.0", None, "Rua A", None, items, "/a.json"), ("k2", None, None, None, None, "[7]", "/b.json")])
 
 
+def test_bronze_takes_a_bounded_number_of_files_at_once(spark, tmp_path):
+    table = f"{catalog.scratch_namespace(spark, 'bounded')}.purchases"
+    catalog.define(spark, table, [("input_file_path", "string", ""), (streams.LOAD, "string", "")], partitioned_by=[streams.LOAD])
+    texts = files.stream_whole_text(spark, str(tmp_path / "landing"), files_per_batch=2)
+    for names in ("abc", "de"):
+        for name in names:
+            (tmp_path / f"landing/{name}.json").write_text(f'[{{"{name}": 1}}]')
+        drain(texts.writeStream.foreachBatch(lambda batch, number: streams.add_purchases(spark, table, batch, str(number))), str(tmp_path / "checkpoint"))
+    rows = spark.table(table).collect()
+    assert bag((r.input_file_path, *(r[c] for c in "abcde")) for r in rows) == bag((f"/{n}.json", *("1" if c == n else None for c in "abcde")) for n in "abcde")
+    assert sorted(Counter(r[streams.LOAD] for r in rows).values()) == [1, 2, 2]
+
+
 def test_a_redelivered_batch_replaces_its_rows(spark):
     table = f"{catalog.scratch_namespace(spark, 'again')}.purchases"
     catalog.define(spark, table, [("input_file_path", "string", ""), (streams.LOAD, "string", "")], partitioned_by=[streams.LOAD])
