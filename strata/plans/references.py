broken_references_report: parse purchase files once and without searches

Symptom: broken_references_report spent nearly all its time parsing purchase files, 1,132 CPU seconds a GB.
Evidence: on 0.11 GB two stages took 50 and 64 CPU seconds, each parsing every file again, one for the buyers and one for the products. For each purchase the whole text of its file was searched to tell objects from quoted texts.
Fix: the search runs only where a text in the file's array begins with a brace; one reading of the files gives both keys, and a purchase is parsed once for its basket instead of three times.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1756 -> 605 s, shuffle 0.80 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 164 -> 58 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 9009 -> 2941 s, shuffle 4.89 -> 4.91 GB, spill 0.05 -> 0.00 GB, read 2.97 -> 2.97 GB, longest task 156 -> 73 s, peak JVM execution memory of a task 1275 -> 1242 MB; with hot keys, at 1 GB of input CPU 1803 -> 758 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 172 -> 72 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -24,13 +24,20 @@ REFERENCES = [  # table, column, table that the column refers to
 KEYS = {"people": "id_pessoa", "products": "id_product", "group_countries": "group_name", "order_commits": "version"}
 
 
-def purchase_file_keys(files: DataFrame) -> dict[str, DataFrame]:
-    """The buyers of all purchases and the products of all items in the valid files, each text of a path once."""
+def purchase_file_keys(files: DataFrame) -> DataFrame:
+    """The buyers of all purchases and the products of all items in the valid files, each text of a path once.
+
+    The texts are parsed once for both: a purchase gives its buyer at place 0, then its items.
+    """
     texts = files.select("file_path", "payload").distinct().select(nested.json_array("payload").alias("array"))
-    purchases = nested.explode_parsed(texts, [], pf.purchase_texts("array"), "p")
-    items = nested.explode_parsed(purchases, [], pf.item_texts(F.col("p")), "i")
     field = lambda record, name: strip_space(F.element_at(nested.fields(record), F.lit(name)))
-    return {"id_pessoa": purchases.select(field("p", "id_pessoa").alias("key")), "id_product": items.select(field("i", "id_product").alias("key"))}
+    purchases = nested.explode_parsed(texts, [], pf.purchase_texts("array"), "p")
+    purchases = purchases.select(field("p", "id_pessoa").alias("buyer"), pf.item_texts(F.col("p")).alias("items"))
+    found = purchases.select(F.posexplode_outer(F.concat(F.array("buyer"), "items")).alias("place", "value"))
+    either = lambda buyer, item: F.when(F.col("place") == 0, buyer).otherwise(item)
+    return found.select(
+        either("id_pessoa", "id_product").alias("column_name"), either("people", "products").alias("target_table"), either(F.col("value"), field("value", "id_product")).alias("key")
+    )
 
 
 def broken_references(spark: SparkSession, tables_dir: str, missing_table: str) -> DataFrame:
@@ -42,15 +49,15 @@ def broken_references(spark: SparkSession, tables_dir: str, missing_table: str)
     in_files = purchase_file_keys(read_table(spark, tables_dir, "purchase_files"))
 
     def keys(table: str, column: str) -> DataFrame:
-        if table == "purchase_files":
-            return in_files[column]
         key: Column = F.col(column).cast("string")
         return read_table(spark, tables_dir, table).select((strip_space(key) if table == "sale_csv" else key).alias("key"))
 
-    counted, known = None, None
+    names = ["column_name", "target_table", "key"]
+    counted, known = in_files.groupBy(names).agg(F.count("*").alias("n")).select(F.lit("purchase_files").alias("table_name"), *names, "n"), None
     for table, column, target in REFERENCES:
-        part = keys(table, column).groupBy("key").agg(F.count("*").alias("n")).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(target).alias("target_table"), "key", "n")
-        counted = part if counted is None else counted.unionByName(part)
+        if table != "purchase_files":
+            part = keys(table, column).groupBy("key").agg(F.count("*").alias("n")).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(target).alias("target_table"), "key", "n")
+            counted = counted.unionByName(part)
     for target, column in KEYS.items():
         part = read_table(spark, tables_dir, target).select(F.lit(target).alias("target_table"), F.col(column).cast("string").alias("key")).distinct()
         known = part if known is None else known.unionByName(part)

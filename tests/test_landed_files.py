@@ -37,6 +37,18 @@ def test_texts_that_look_like_objects_are_none(spark):
     assert sorted(r[0] for r in purchases.select(F.size(pf.item_texts(F.col("p")))).collect()) == [0, 0, 0, 2]
 
 
+@pytest.mark.parametrize("array,found", [(['{"a":1}', {"a": 2}], 1), ([{"a": 1}, '{"a":2}', None], 1), ([{"a": ["{b", '{"c":1}']}, {"{d": 1}, {}], 3), (["x", None, 1, [{}]], 0), ([], 0)])
+def test_only_objects_of_an_array_are_found(spark, array, found):
+    compact = json.dumps(array, separators=(",", ":"))
+    want = [json.dumps(e, separators=(",", ":")) for e in array if isinstance(e, dict)]
+    assert len(want) == found and spark.createDataFrame([(compact,)], "t string").select(nested.objects(F.col("t"))).first()[0] == want
+
+
+def test_an_object_is_parsed_once_for_its_array(spark, capsys):
+    spark.createDataFrame([('{"a":[1]}',)], "t string").select(nested.nested_array(F.col("t"), "a")).explain()
+    assert capsys.readouterr().out.count("from_json") == 1
+
+
 @pytest.fixture()
 def landed(spark, tables):
     """Made-up landings: a path whose second text has another field, a repeated one, a broken one and odd baskets."""
@@ -122,6 +134,11 @@ def test_broken_references_and_their_missing_keys(spark, landed):
     assert ("purchase_lines", "id_pessoa", "9", 2) in [tuple(r) for r in spark.table(missing).collect()]
 
 
+def test_one_reading_of_the_files_gives_both_keys(spark, landed):
+    keys = references.purchase_file_keys(pf.read_files(spark, landed))
+    assert bag(keys.collect()) == bag([("id_pessoa", "people", k) for k in ("1.0", None, None)] + [("id_product", "products", k) for k in ("5", "6", None)])
+
+
 def test_only_flags_of_the_paths_meet_the_landing_times(spark, tmp_path, capsys):
     (tmp_path / "a.json").write_text('[{"x": null, "y": [{"z": 1}]}, {"x": 2}]')  # made up
     landed = spark.createDataFrame([("/a.json", T(2024, 1, 5))], "file_path string, landed_at timestamp")
