@@ -112,6 +112,24 @@ def test_a_redelivered_batch_replaces_its_rows(spark):
     assert bag(spark.table(table).select("a", "b").collect()) == bag([("1", None), (None, "2"), ("3", None)])
 
 
+def test_rows_of_a_new_partition_are_read_once(spark):
+    table, read = f"{catalog.scratch_namespace(spark, 'once')}.purchases", spark.sparkContext.accumulator(0)
+    catalog.define(spark, table, [("a", "string", ""), (streams.LOAD, "string", "")], partitioned_by=[streams.LOAD])
+
+    @F.udf("string")
+    def load(a):
+        read.add(1)
+        return "it's 0"
+
+    rows = spark.createDataFrame([("x",), (None,)], "a string").select("a", load("a").alias(streams.LOAD))
+    catalog.replace_partitions(spark, table, rows, streams.LOAD, ["it's 0", "1"])
+    assert read.value == 2 and spark.table(table).count() == 2
+    catalog.replace_partitions(spark, table, rows.where("a = 'x'"), streams.LOAD, ["1", "it's 0"])
+    assert spark.table(table).count() == 1
+    catalog.replace_partitions(spark, table, rows.limit(0), streams.LOAD, ["1", "it's 0"])
+    assert spark.table(table).count() == 0 and not spark.sql(f"SHOW PARTITIONS {table}").collect()
+
+
 @pytest.mark.parametrize("runs", [1, 3])
 def test_fields_are_dated_by_the_text_that_has_them(spark, landed, runs):
     got = {r.path: r.first_landed_at for r in streams.purchase_schema_drift(spark, landed, runs=runs).collect()}
